@@ -1,0 +1,33 @@
+"""Reports for people who read files rather than tables: one CSV report per key.
+
+Rows are hash-partitioned on the report keys before the write, so each report
+is written by one task as one file, named by its keys' folder.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ALL_SECTION = "All"
+
+
+def write_reports(df: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str] = ()) -> None:
+    """Replace the reports under ``path``: one CSV with a header per distinct
+    value of ``keys`` (``key=value`` folders), rows sorted by ``order_by``."""
+    out = df.repartition(*keys)
+    if order_by:
+        out = out.sortWithinPartitions(*keys, *order_by)
+    (out.write.mode("overwrite").option("header", True)
+     .partitionBy(*keys).csv(path))
+
+
+def write_sections(df: DataFrame, path: str, keys: Sequence[str], section_col: str,
+                   order_by: Sequence[str] = ()) -> None:
+    """Reports with one section per value of ``section_col`` plus an ``All``
+    section holding every row (``section=...`` folders under each key)."""
+    sections = df.withColumn("section", F.col(section_col)).unionByName(
+        df.withColumn("section", F.lit(ALL_SECTION)))
+    write_reports(sections, path, [*keys, "section"], order_by)
