@@ -218,3 +218,92 @@ distinct_visitors_approx_from = _from(distinct_visitors_approx)
 parse_visit_times_from = _from(parse_visit_times)
 valid_visit_durations_from = _from(valid_visit_durations)
 visit_data_quality_from = _from(visit_data_quality)
+
+
+# Reference SQL (DuckDB) of the dashboard measures, over the visit table.
+def _dashboard_sql() -> dict[str, str]:
+    from regdesk.functions.sql import fold_text_sql, quoted_list, strip_space_sql, usable_sql, visit_time_sql
+
+    feed = f"(SELECT * FROM walkin_visits WHERE username IN ({quoted_list(AGENT_ALLOWLIST)}))"
+    t = visit_time_sql()
+    valid = f"({usable_sql('wait_min')} AND {usable_sql('serve_min')})"
+
+    def top(key_sql: str, name: str, k: int) -> str:
+        return f"""
+SELECT CAST(row_number() OVER (ORDER BY visits DESC, {name}) AS INTEGER) AS rank, {name}, visits
+FROM (SELECT {key_sql} AS {name}, count(*) AS visits FROM {feed} WHERE {key_sql} IS NOT NULL
+      GROUP BY 1 ORDER BY visits DESC, {name} LIMIT {k})"""
+
+    def mean(col: str, name: str) -> str:
+        return f"""
+SELECT username, avg({col}) AS {name}, count(*) AS visits FROM {feed} WHERE {usable_sql(col)}
+GROUP BY ROLLUP (username)"""
+
+    issuers = " UNION ALL ".join(
+        [f"SELECT '{c}' AS issuer, count(*) FILTER (WHERE {c} = 1) AS visits FROM walkin_visits"
+         for c in ISSUER_COLUMNS]
+        + [f"SELECT 'others', count(*) FILTER (WHERE {strip_space_sql('others')} <> '') FROM walkin_visits"])
+    month = "CAST(date_trunc('month', daily_date) AS DATE)"
+    return {
+        "busiest_counters": top("counter_no", "counter_no", 5),
+        "frequent_visitors": top(fold_text_sql("visitor_name"), "visitor", 10),
+        "common_issues": top(fold_text_sql("details"), "issue", 10),
+        "busiest_hours": f"""
+SELECT CAST(hour(t) AS INTEGER) AS hour, count(*) AS visits
+FROM (SELECT {t} AS t FROM {feed}) WHERE t IS NOT NULL GROUP BY 1""",
+        "avg_wait": mean("wait_min", "avg_wait"),
+        "avg_service": mean("serve_min", "avg_serve"),
+        "avg_service_per_agent": f"""
+SELECT avg(m) AS mean_of_agent_means, sum(total) / sum(n) AS pooled_mean
+FROM (SELECT username, avg(serve_min) AS m, sum(serve_min) AS total, count(*) AS n
+      FROM {feed} WHERE {usable_sql('serve_min')} GROUP BY username)""",
+        "issuer_visit_counts": issuers,
+        "wait_by_weekday_hour": f"""
+SELECT CAST(isodow(t) AS INTEGER) AS weekday, CAST(hour(t) AS INTEGER) AS hour, count(*) AS visits,
+       avg(wait_min) AS avg_wait
+FROM (SELECT {t} AS t, wait_min FROM walkin_visits WHERE {usable_sql('wait_min')})
+WHERE t IS NOT NULL GROUP BY 1, 2""",
+        "counter_daily_load": f"""
+SELECT CAST(daily_date AS DATE) AS visit_date, counter_no, count(*) AS visits,
+       coalesce(sum(serve_min) FILTER (WHERE {usable_sql('serve_min')}), 0) AS serve_total
+FROM walkin_visits WHERE counter_no IS NOT NULL GROUP BY 1, 2""",
+        "repeat_visitors": f"""
+SELECT visitor, count(*) AS visits, count(DISTINCT d) AS days, min(d) AS first_day, max(d) AS last_day
+FROM (SELECT {fold_text_sql('visitor_name')} AS visitor, CAST(daily_date AS DATE) AS d FROM walkin_visits)
+WHERE visitor IS NOT NULL GROUP BY visitor HAVING count(DISTINCT d) >= 2""",
+        "monthly_visit_summary": f"""
+SELECT {month} AS month, count(*) AS visits, count(*) FILTER (WHERE {valid}) AS valid_visits,
+       avg(wait_min) FILTER (WHERE {valid}) AS avg_wait, avg(serve_min) FILTER (WHERE {valid}) AS avg_serve,
+       count(DISTINCT {fold_text_sql('visitor_name')}) AS visitors
+FROM walkin_visits GROUP BY 1""",
+        "parse_visit_times": f"""
+SELECT visit_id, visit_ts, {t} AS visit_time, CAST({t} AS DATE) AS visit_date FROM walkin_visits""",
+        "valid_visit_durations": f"""
+SELECT visit_id, username, wait_min, serve_min FROM walkin_visits WHERE {valid}""",
+        "visit_data_quality": f"""
+SELECT {month} AS month, count(*) AS visits, count(*) FILTER (WHERE t IS NULL) AS bad_time,
+       count(*) FILTER (WHERE wait_min IS NULL OR isnan(wait_min) OR serve_min IS NULL OR isnan(serve_min)) AS missing_duration,
+       count(*) FILTER (WHERE coalesce(wait_min < 0 AND NOT isnan(wait_min), FALSE)
+                           OR coalesce(serve_min < 0 AND NOT isnan(serve_min), FALSE)) AS negative_duration,
+       count(*) FILTER (WHERE username IS NULL OR agent_id IS NULL) AS no_agent,
+       count(*) FILTER (WHERE t IS NOT NULL AND CAST(t AS DATE) <> CAST(daily_date AS DATE)) AS time_off_day
+FROM (SELECT *, {t} AS t FROM walkin_visits) GROUP BY 1""",
+    }
+
+
+DASHBOARD_SQL = _dashboard_sql()
+BUSIEST_COUNTERS_SQL = DASHBOARD_SQL["busiest_counters"]
+FREQUENT_VISITORS_SQL = DASHBOARD_SQL["frequent_visitors"]
+COMMON_ISSUES_SQL = DASHBOARD_SQL["common_issues"]
+BUSIEST_HOURS_SQL = DASHBOARD_SQL["busiest_hours"]
+AVG_WAIT_SQL = DASHBOARD_SQL["avg_wait"]
+AVG_SERVICE_SQL = DASHBOARD_SQL["avg_service"]
+AVG_SERVICE_PER_AGENT_SQL = DASHBOARD_SQL["avg_service_per_agent"]
+ISSUER_VISIT_COUNTS_SQL = DASHBOARD_SQL["issuer_visit_counts"]
+WAIT_BY_WEEKDAY_HOUR_SQL = DASHBOARD_SQL["wait_by_weekday_hour"]
+COUNTER_DAILY_LOAD_SQL = DASHBOARD_SQL["counter_daily_load"]
+REPEAT_VISITORS_SQL = DASHBOARD_SQL["repeat_visitors"]
+MONTHLY_VISIT_SUMMARY_SQL = DASHBOARD_SQL["monthly_visit_summary"]
+PARSE_VISIT_TIMES_SQL = DASHBOARD_SQL["parse_visit_times"]
+VALID_VISIT_DURATIONS_SQL = DASHBOARD_SQL["valid_visit_durations"]
+VISIT_DATA_QUALITY_SQL = DASHBOARD_SQL["visit_data_quality"]

@@ -182,3 +182,86 @@ def agent_daily_activity_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def wait_time_quantiles_from(spark: SparkSession, folder: str) -> DataFrame:
     return wait_time_quantiles(read_table(spark, folder, WALKIN_VISITS))
+
+
+# Reference SQL (DuckDB) of the scorecard jobs, over the visit table.
+def _scored_sql(stats: str, by: str | None) -> str:
+    """Score a ``stats`` CTE (``[by,] username, w, s, c``) as ``score_agents`` does."""
+    part = f"PARTITION BY {by}" if by else ""
+    lead = f"{by}, " if by else ""
+
+    def norm(x: str, invert: bool) -> str:
+        lo, hi = f"min({x}) OVER ({part})", f"max({x}) OVER ({part})"
+        n = f"({x} - {lo}) / ({hi} - {lo})"
+        return f"CASE WHEN {hi} = {lo} THEN 1.0 ELSE {'1.0 - ' + n if invert else n} END"
+
+    return f"""
+WITH stats AS ({stats}),
+normed AS (
+  SELECT {lead}username, w, s, c,
+         round_even((0.2 * ({norm('w', True)}) + 0.3 * ({norm('s', True)})
+                     + 0.5 * ({norm('CAST(c AS DOUBLE)', False)})) * 100, 2) AS score
+  FROM stats)
+SELECT {lead}username, round_even(w, 2) AS avg_waiting_time, round_even(s, 2) AS avg_serving_time,
+       CAST(c AS BIGINT) AS resolved_cases, score,
+       CAST(row_number() OVER ({part} ORDER BY score DESC, username) AS INTEGER) AS rank
+FROM normed"""
+
+
+def _kept_sql() -> str:
+    from regdesk.functions.sql import quoted_list, usable_sql
+
+    return (f"SELECT * FROM walkin_visits WHERE username IN ({quoted_list(AGENT_ALLOWLIST)}) "
+            f"AND {usable_sql('wait_min')} AND {usable_sql('serve_min')}")
+
+
+def _agent_scorecards_sql() -> str:
+    from regdesk.functions.sql import visit_time_sql
+
+    kept = f"SELECT *, {visit_time_sql()} AS t FROM ({_kept_sql()})"
+    periods = {
+        "yesterday": "t >= TIMESTAMP '2025-06-26 00:00:00' AND t < TIMESTAMP '2025-06-27 00:00:00'",
+        "ytd": "t >= TIMESTAMP '2025-01-01 00:00:00'",
+        "w1": "t >= TIMESTAMP '2025-06-20 12:00:00'",
+        "w4": "t >= TIMESTAMP '2025-05-30 12:00:00'",
+        "all": "TRUE",
+    }
+    per = " UNION ALL ".join(
+        f"SELECT '{p}' AS period, username, wait_min, serve_min, agent_id FROM ({kept}) WHERE {cond}"
+        for p, cond in periods.items())
+    stats = (f"SELECT period, username, avg(wait_min) AS w, avg(serve_min) AS s, count(agent_id) AS c "
+             f"FROM ({per}) GROUP BY period, username")
+    return _scored_sql(stats, "period")
+
+
+def _weekly_sql() -> str:
+    from regdesk.functions.sql import visit_time_sql
+
+    timed = f"SELECT *, {visit_time_sql()} AS t FROM ({_kept_sql()})"
+    stats = (f"SELECT CAST(date_trunc('week', t) AS DATE) AS week_start, username, avg(wait_min) AS w, "
+             f"avg(serve_min) AS s, count(agent_id) AS c FROM ({timed}) WHERE t IS NOT NULL "
+             f"GROUP BY week_start, username")
+    return _scored_sql(stats, "week_start")
+
+
+def _daily_activity_sql() -> str:
+    from regdesk.functions.sql import usable_sql, visit_time_sql
+
+    valid = f"({usable_sql('wait_min')} AND {usable_sql('serve_min')})"
+    return f"""
+SELECT username, CAST(t AS DATE) AS visit_date, count(*) AS visits,
+       count(*) FILTER (WHERE {valid}) AS valid_visits,
+       coalesce(sum(wait_min) FILTER (WHERE {valid}), 0) AS wait_total,
+       coalesce(sum(serve_min) FILTER (WHERE {valid}), 0) AS serve_total,
+       count(*) FILTER (WHERE {valid} AND agent_id IS NOT NULL) AS resolved_cases
+FROM (SELECT *, {visit_time_sql()} AS t FROM walkin_visits)
+WHERE username IS NOT NULL AND t IS NOT NULL
+GROUP BY username, visit_date"""
+
+
+AGENT_SCORECARD_SQL = _scored_sql(
+    f"SELECT username, avg(wait_min) AS w, avg(serve_min) AS s, count(agent_id) AS c "
+    f"FROM ({_kept_sql()}) GROUP BY username", None)
+AGENT_SCORECARDS_SQL = _agent_scorecards_sql()
+WEEKLY_SCORECARD_HISTORY_SQL = _weekly_sql()
+AGENT_DAILY_ACTIVITY_SQL = _daily_activity_sql()

@@ -19,7 +19,12 @@ def write_files(files: DataFrame, root: str, folder_col: str = "folder",
     def write_partition(rows):
         from pyarrow import fs
 
-        filesystem, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
+        if root.startswith("file:"):
+            filesystem, base = fs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
+        elif "://" in root:
+            filesystem, base = fs.FileSystem.from_uri(root)
+        else:
+            filesystem, base = fs.LocalFileSystem(), root
         made = set()
         for row in rows:
             folder = f"{base}/{row[folder_col]}"
