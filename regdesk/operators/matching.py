@@ -2,8 +2,8 @@
 
 A staging row matches a ledger row when ``sno = shareholder_no`` and its parsed
 dividend number equals ``dividend_no``; a NULL ``sno`` or no dividend number
-never matches. The ledger is sharded by ``shard_no``: a run reads only the
-shards that the staged dividend numbers name, and joins on ``dividend_no``.
+never matches. Matching is on ``dividend_no``; ``shard_no`` only says where a
+row is stored, and is used to decide which shards a run rewrites.
 
 Every step joins staging against a pre-aggregated, unique-keyed view of the
 ledger (the staged keys it holds, with their number of ledger rows), so the
@@ -21,7 +21,7 @@ from regdesk.functions.dividends import dividend_number
 
 MATCHED = "Matched"
 UNMATCHED = "Unmatched"
-# Most named shards turned into a literal filter; beyond it, joins do the pruning.
+# Most staged dividend numbers turned into a literal filter; beyond it, joins do the pruning.
 MAX_LITERAL_SHARDS = 10_000
 
 STAGING_KEY = ["sno", "dividend_no"]
@@ -41,8 +41,8 @@ def staged_dividends(keyed: DataFrame) -> DataFrame:
     return keyed.where(F.col("dividend_no").isNotNull()).select("dividend_no").distinct()
 
 
-def named_shard_list(keyed: DataFrame, limit: int = MAX_LITERAL_SHARDS) -> list[int] | None:
-    """The named shard numbers as a driver-side list when there are at most
+def named_dividend_list(keyed: DataFrame, limit: int = MAX_LITERAL_SHARDS) -> list[int] | None:
+    """The staged dividend numbers as a driver-side list when there are at most
     ``limit`` of them (the usual case: a payment file names a few dividends),
     else ``None``. Only this short list ever reaches the driver."""
     rows = staged_dividends(keyed).limit(limit + 1).collect()
@@ -51,30 +51,34 @@ def named_shard_list(keyed: DataFrame, limit: int = MAX_LITERAL_SHARDS) -> list[
     return sorted(r["dividend_no"] for r in rows)
 
 
-def named_shards_split(ledger: DataFrame, keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows of named shards, rows of all other shards). With a short list the
-    split is a literal ``shard_no IN (...)`` filter that reaches the scan and
-    prunes partitions; otherwise a semi and an anti join on ``shard_no``."""
-    shards = named_shard_list(keyed)
-    if shards is not None:
-        inside = F.col("shard_no").isin(shards) if shards else F.lit(False)
+def split_by_staged_dividends(ledger: DataFrame, keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(ledger rows of the staged dividend numbers, all other rows). With a short
+    list the split is a literal ``dividend_no IN (...)`` filter that reaches the
+    parquet scan and skips row groups of other dividends; otherwise a semi and
+    an anti join."""
+    numbers = named_dividend_list(keyed)
+    if numbers is not None:
+        inside = F.col("dividend_no").isin(numbers) if numbers else F.lit(False)
         return ledger.where(inside), ledger.where(~F.coalesce(inside, F.lit(False)))
-    named = staged_dividends(keyed).withColumnRenamed("dividend_no", "shard_no")
-    return ledger.join(named, "shard_no", "left_semi"), ledger.join(named, "shard_no", "left_anti")
+    named = staged_dividends(keyed)
+    return ledger.join(named, "dividend_no", "left_semi"), ledger.join(named, "dividend_no", "left_anti")
 
 
 def staged_ledger_rows(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Ledger rows of the shards named by staging (semi join on ``shard_no``;
-    on a table partitioned by ``shard_no`` this prunes partitions at run time)."""
+    """Ledger rows of the shards that staged dividend numbers name (semi join on
+    ``shard_no``; on a table partitioned by ``shard_no`` this prunes partitions
+    at run time)."""
     named = staged_dividends(keyed).withColumnRenamed("dividend_no", "shard_no")
     return ledger.join(named, "shard_no", "left_semi")
 
 
 def ledger_hits(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Ledger rows (repeats kept) that match at least one staging row."""
+    """Ledger rows (repeats kept) that match at least one staging row. The
+    distinct staged keys are the small side of a semi join, so the ledger is
+    only filtered, never grouped."""
     keys = (keyed.where(_joinable(keyed))
             .select(F.col("sno").alias("shareholder_no"), "dividend_no").distinct())
-    return staged_ledger_rows(ledger, keyed).join(keys, ["shareholder_no", "dividend_no"], "left_semi")
+    return ledger.join(keys, ["shareholder_no", "dividend_no"], "left_semi")
 
 
 def matched_key_counts(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
@@ -126,8 +130,9 @@ def apply_payments(ledger: DataFrame, staging: DataFrame, method_code: int | Non
     the latest staged ``pay_date`` (NULL only when all are NULL) and, as the
     profile says, ``method_code`` and ``paid = 1``. Other rows are unchanged.
 
-    Staging is first reduced to one row per key. Only named shards take part in
-    the join; the other shards pass through untouched.
+    Staging is first reduced to one row per key. Only ledger rows of the staged
+    dividend numbers take part in the join; all other rows pass through
+    untouched, without a shuffle.
     """
     if profile not in PROFILES:
         raise ValueError(f"unknown profile {profile!r}; expected one of {sorted(PROFILES)}")
@@ -139,7 +144,7 @@ def apply_payments(ledger: DataFrame, staging: DataFrame, method_code: int | Non
                .groupBy(F.col("sno").alias("shareholder_no"), "dividend_no")
                .agg(F.max("pay_date").alias("_new_date"))
                .withColumn("_hit", F.lit(True)))
-    touched, untouched = named_shards_split(ledger, keyed)
+    touched, untouched = split_by_staged_dividends(ledger, keyed)
     joined = touched.join(updates, ["shareholder_no", "dividend_no"], "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     new_values = {

@@ -231,3 +231,81 @@ def call_report_audit_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_daily_call_report_from(spark: SparkSession, folder: str) -> DataFrame:
     return load_daily_call_report(_legs(spark, folder), DEFAULT_AS_OF)
+
+
+# Reference SQL (DuckDB) of the call jobs, over the raw call legs.
+def _calls_sql() -> dict[str, str]:
+    from regdesk.functions.sql import WHITE_SPACE as WS
+    from regdesk.functions.sql import call_time_sql, duration_seconds_sql
+
+    ext = f"coalesce(regexp_full_match(caller, '.+{WS}\\([0-9]{{4}}\\)|[0-9]{{4}}'), FALSE)"
+    routes = [
+        f".\\([0-9]{{4}}\\){WS}→{WS}Via trunk: .+{WS}→{WS}Ended by .+\\([0-9]{{4}}\\)",
+        f"^Dialed: .+?\\([0-9]{{4}}\\)(?:{WS}?\\?| →)",
+        "^[0-9]{4}$",
+        f"Inbound: .+?\\([0-9]{{4}}\\)(?:{WS}?\\?| →)",
+    ]
+    route = "coalesce(" + " OR ".join(f"regexp_matches(details, '{r}')" for r in routes) + ", FALSE)"
+    ended = "instr(details, 'Ended by ')"
+    own = (f"coalesce(regexp_full_match(caller, '[0-9]{{4}}') AND {ended} > 0 "
+           f"AND contains(substr(details, {ended} + 9), '(' || caller || ')'), FALSE)")
+    legs = "(SELECT DISTINCT ON (row_id) * FROM call_legs ORDER BY row_id)"
+    talk = duration_seconds_sql("talking")
+    talking_min = f"CASE WHEN status = 'Unanswered' THEN 0.0 ELSE round_even({talk} / 60, 2) END"
+    clean = f"""(
+SELECT row_id, report_file, ts AS call_time, CAST(ts AS DATE) AS call_date, caller, callee,
+       CASE direction WHEN 'Inbound' THEN 'Incoming' WHEN 'Outbound' THEN 'Outgoing' ELSE direction END AS direction,
+       status, details, {duration_seconds_sql('ringing')} AS ringing_sec, {talking_min} AS talking_min,
+       CASE WHEN direction = 'Inbound' THEN 1 ELSE 0 END AS is_incoming
+FROM (SELECT *, {call_time_sql()} AS ts, {ext} AS ext, {route} AS route, {own} AS own FROM {legs})
+WHERE ts IS NOT NULL AND status IS DISTINCT FROM 'Waiting'
+  AND (direction IS NULL OR direction NOT IN ('Internal', 'Inbound Queue'))
+  AND NOT (ext AND (route OR own)) AND NOT coalesce(starts_with(caller, 'AGM'), FALSE))"""
+    footer = "coalesce(call_time = 'Totals', FALSE)"
+    report_date = ("(CASE WHEN regexp_full_match(report_file, '3CX_Report_[0-9]{8}\\.csv') THEN "
+                   "TRY_CAST(substr(report_file, 12, 4) || '-' || substr(report_file, 18, 2) || '-' || "
+                   "substr(report_file, 16, 2) AS DATE) END)")
+    return {
+        "clean_calls": f"SELECT * FROM {clean}",
+        "internal_call_flags": f"""
+SELECT row_id, ext AS ext_caller, route AS internal_route, own AS self_ended, ext AND (route OR own) AS internal
+FROM (SELECT row_id, {ext} AS ext, {route} AS route, {own} AS own FROM {legs})""",
+        "call_durations": f"""
+SELECT row_id, {duration_seconds_sql('ringing')} AS ringing_sec, {talk} AS talking_sec, {talking_min} AS talking_min
+FROM {legs}""",
+        "daily_call_volume": f"""
+SELECT call_date, direction, count(*) AS calls, count(*) FILTER (WHERE status = 'Answered') AS answered,
+       count(*) FILTER (WHERE status = 'Unanswered') AS unanswered, coalesce(sum(talking_min), 0) AS talk_minutes
+FROM {clean} GROUP BY call_date, direction""",
+        "unanswered_rate_by_day": f"""
+SELECT call_date, count(*) AS incoming, count(*) FILTER (WHERE status = 'Unanswered') AS unanswered,
+       count(*) FILTER (WHERE status = 'Unanswered') / count(*) AS rate
+FROM {clean} WHERE direction = 'Incoming' GROUP BY call_date""",
+        "top_callers": f"""
+SELECT CAST(row_number() OVER (ORDER BY calls DESC, caller) AS INTEGER) AS rank, caller, calls, talk_minutes
+FROM (SELECT caller, count(*) AS calls, sum(talking_min) AS talk_minutes FROM {clean}
+      WHERE direction = 'Incoming' AND caller IS NOT NULL AND NOT {ext}
+      GROUP BY caller ORDER BY calls DESC, caller LIMIT 20)""",
+        "call_report_audit": f"""
+SELECT report_file, any_value(rd) AS report_date, count(*) AS rows, count(DISTINCT row_id) AS distinct_rows,
+       count(*) FILTER (WHERE {footer}) AS footer_rows,
+       count(*) FILTER (WHERE NOT {footer} AND ts IS NULL) AS bad_times,
+       min(ts) AS first_call, max(ts) AS last_call,
+       count(DISTINCT row_id) FILTER (WHERE CAST(ts AS DATE) < rd - 1) AS late_rows
+FROM (SELECT *, {call_time_sql()} AS ts, {report_date} AS rd FROM call_legs) GROUP BY report_file""",
+        "load_daily_call_report": f"""
+SELECT DISTINCT ON (row_id) row_id, call_time, caller, callee, direction, status, ringing, talking, details,
+       call_id, sentiment, summary, transcription, report_file
+FROM call_legs WHERE report_file = '3CX_Report_20252606.csv' ORDER BY row_id""",
+    }
+
+
+CALLS_SQL = _calls_sql()
+CLEAN_CALLS_SQL = CALLS_SQL["clean_calls"]
+INTERNAL_CALL_FLAGS_SQL = CALLS_SQL["internal_call_flags"]
+CALL_DURATIONS_SQL = CALLS_SQL["call_durations"]
+DAILY_CALL_VOLUME_SQL = CALLS_SQL["daily_call_volume"]
+UNANSWERED_RATE_BY_DAY_SQL = CALLS_SQL["unanswered_rate_by_day"]
+TOP_CALLERS_SQL = CALLS_SQL["top_callers"]
+CALL_REPORT_AUDIT_SQL = CALLS_SQL["call_report_audit"]
+LOAD_DAILY_CALL_REPORT_SQL = CALLS_SQL["load_daily_call_report"]

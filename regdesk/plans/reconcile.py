@@ -114,7 +114,7 @@ def update_summary(ledger: DataFrame, staging: DataFrame) -> DataFrame:
     """Ledger rows a reconciliation updates per staged shard, shards reported
     missing, and a total row (``shard_no`` NULL)."""
     keyed = matching.with_dividend_no(staging)
-    updated = (matching.ledger_hits(ledger, keyed)
+    updated = (matching.staged_ledger_rows(matching.ledger_hits(ledger, keyed), keyed)
                .groupBy(F.col("shard_no").alias("dividend_no"))
                .agg(F.count(F.lit(1)).alias("_rows")))
     per_shard = (matching.staged_dividends(keyed)
@@ -223,6 +223,7 @@ class Reconciliation:
     summary: DataFrame
     exceptions: DataFrame
     missing_shards: DataFrame
+    source_ledger: DataFrame
 
 
 def reconcile_payments(ledger: DataFrame, staging: DataFrame, method_code: int | None = DEFAULT_METHOD_CODE,
@@ -238,6 +239,7 @@ def reconcile_payments(ledger: DataFrame, staging: DataFrame, method_code: int |
         summary=update_summary(ledger, staging),
         exceptions=pending_payments(marked),
         missing_shards=check_shards(ledger, staging).where(~F.col("has_shard")),
+        source_ledger=ledger,
     )
 
 
@@ -372,13 +374,9 @@ def commit_reconciliation(run: Reconciliation, ledger_path: str, staging_path: s
     if dry_run:
         return
     keyed = matching.with_dividend_no(run.staging)
-    shards = matching.named_shard_list(keyed)
-    changed = run.ledger
-    if shards is not None:
-        changed = changed.where(F.col("shard_no").isin(shards) if shards else F.lit(False))
-    else:
-        changed = changed.join(matching.staged_dividends(keyed).withColumnRenamed("dividend_no", "shard_no"),
-                               "shard_no", "left_semi")
+    touched, _ = matching.split_by_staged_dividends(run.source_ledger, keyed)
+    shards = [r["shard_no"] for r in touched.select("shard_no").distinct().collect()]
+    changed = run.ledger.where(F.col("shard_no").isin(shards) if shards else F.lit(False))
     changed.write.mode("overwrite").partitionBy("shard_no").parquet(f"{work_dir}/ledger")
     marked_copy = f"{work_dir}/staging"
     replace_table(run.staging, marked_copy)
@@ -388,3 +386,135 @@ def commit_reconciliation(run: Reconciliation, ledger_path: str, staging_path: s
      .csv(f"{report_dir}/exceptions/{register}_{method_label}"))
     replace_partitions(spark.read.parquet(f"{work_dir}/ledger"), ledger_path, ["shard_no"])
     replace_table(spark.read.parquet(marked_copy), staging_path)
+
+
+# Reference SQL (DuckDB) of the reconciliation jobs, over ledger, staging and methods.
+def _reconcile_sql() -> dict[str, str]:
+    from regdesk.functions.sql import dividend_number_sql
+
+    staging_cols = ", ".join("s." + c for c in (
+        "staging_row", "sno", "divno", "pay_date", "matched", "holder_name", "amount", "bank_ref", "batch_file"))
+    s = f"(SELECT *, {dividend_number_sql()} AS dividend_no FROM payment_staging)"
+    hit = ("EXISTS (SELECT 1 FROM dividend_ledger l WHERE l.shareholder_no = s.sno "
+           "AND l.dividend_no = s.dividend_no)")
+    preview = f"""(
+SELECT {staging_cols}, s.dividend_no, 'Matched' AS match_status
+FROM {s} s JOIN dividend_ledger l ON l.shareholder_no = s.sno AND l.dividend_no = s.dividend_no
+UNION ALL
+SELECT {staging_cols}, s.dividend_no, 'Unmatched' FROM {s} s WHERE NOT {hit})"""
+    marked = f"""(
+SELECT staging_row, sno, divno, pay_date, CASE WHEN {hit} THEN 1 ELSE matched END AS matched,
+       holder_name, amount, bank_ref, batch_file FROM {s} s)"""
+    updates = (f"(SELECT sno, dividend_no, max(pay_date) AS d FROM {s} "
+               f"WHERE sno IS NOT NULL AND dividend_no IS NOT NULL GROUP BY sno, dividend_no)")
+
+    def apply(date: bool, method: bool, paid: bool) -> str:
+        h = "u.sno IS NOT NULL"
+        return f"""
+SELECT l.shard_no, l.shareholder_no, l.dividend_no,
+       {f'CASE WHEN {h} THEN u.d ELSE l.payment_date END' if date else 'l.payment_date'} AS payment_date,
+       {f'CASE WHEN {h} THEN 4 ELSE l.method_code END' if method else 'l.method_code'} AS method_code,
+       {f'CASE WHEN {h} THEN 1 ELSE l.paid END' if paid else 'l.paid'} AS paid, l.shares, l.amount
+FROM dividend_ledger l LEFT JOIN {updates} u ON l.shareholder_no = u.sno AND l.dividend_no = u.dividend_no"""
+
+    staged = f"(SELECT DISTINCT dividend_no FROM {s} WHERE dividend_no IS NOT NULL)"
+    has_shard = "EXISTS (SELECT 1 FROM dividend_ledger l WHERE l.dividend_no = d.dividend_no)"
+    hits = (f"(SELECT l.* FROM dividend_ledger l WHERE EXISTS (SELECT 1 FROM {s} s WHERE "
+            f"s.sno = l.shareholder_no AND s.dividend_no = l.dividend_no))")
+    t = "trim(divno, ' ')"
+    label = "coalesce(m.description, CAST(x.method_code AS VARCHAR))"
+    return {
+        "payment_preview": f"SELECT * FROM {preview}",
+        "matched_payments": f"SELECT * FROM {preview} WHERE match_status = 'Matched'",
+        "unmatched_payments": f"SELECT * FROM {preview} WHERE match_status = 'Unmatched'",
+        "match_counts": f"""
+SELECT st AS match_status, (SELECT count(*) FROM {preview} p WHERE p.match_status = st) AS rows
+FROM (VALUES ('Matched'), ('Unmatched')) v(st)""",
+        "mark_matched": f"SELECT * FROM {marked}",
+        "pending_payments": f"SELECT * FROM {marked} WHERE matched IS NULL",
+        "pending_by_batch": f"""
+SELECT batch_file, count(*) AS pending_rows, sum(amount) AS pending_amount
+FROM {marked} WHERE matched IS NULL GROUP BY batch_file""",
+        "apply_payments": apply(True, True, True),
+        "apply_payments_keep_method": apply(True, False, True),
+        "apply_payments_keep_paid": apply(True, True, False),
+        "reconcile_payments": apply(True, True, True),
+        "staged_dividends": f"SELECT * FROM {staged}",
+        "staged_ledger_keys": f"""
+SELECT shard_no, shareholder_no, dividend_no FROM dividend_ledger WHERE shard_no IN (SELECT dividend_no FROM {staged})""",
+        "check_shards": f"""
+SELECT d.dividend_no, {has_shard} AS has_shard, count(*) AS staging_rows
+FROM {s} d WHERE d.dividend_no IS NOT NULL GROUP BY d.dividend_no""",
+        "route_dividend_shard": f"""
+SELECT staging_row, {t} AS divno,
+       CASE WHEN reason IS NULL THEN dividend_no END AS shard_no, reason AS reject_reason
+FROM (SELECT staging_row, divno, dividend_no,
+        CASE WHEN {t} IS NULL OR {t} = '' THEN 'missing'
+             WHEN NOT regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN 'not a number'
+             WHEN NOT regexp_full_match({t}, '[+-]?([0-9]+(\\.0*)?|\\.0+)') THEN 'not whole'
+             WHEN NOT EXISTS (SELECT 1 FROM dividend_ledger l WHERE l.dividend_no = s.dividend_no) THEN 'no shard'
+        END AS reason
+      FROM {s} s)""",
+        "update_summary": f"""
+SELECT d.dividend_no AS shard_no, CASE WHEN {has_shard} THEN 'updated' ELSE 'missing' END AS outcome,
+       (SELECT count(*) FROM {hits} h WHERE h.shard_no = d.dividend_no) AS rows_updated
+FROM {staged} d
+UNION ALL
+SELECT NULL, 'total', (SELECT count(*) FROM {hits} h WHERE h.shard_no IN (SELECT dividend_no FROM {staged}))""",
+        "duplicate_staging_keys": f"""
+SELECT sno, dividend_no, count(*) AS rows, min(pay_date) AS first_date, max(pay_date) AS last_date,
+       count(DISTINCT pay_date) AS dates
+FROM {s} WHERE sno IS NOT NULL AND dividend_no IS NOT NULL GROUP BY sno, dividend_no HAVING count(*) >= 2""",
+        "resolve_payment_method": f"""
+SELECT x.method_code, {label} AS description, x.paid_rows
+FROM (SELECT method_code, count(*) FILTER (WHERE paid = 1) AS paid_rows FROM dividend_ledger
+      WHERE method_code IS NOT NULL GROUP BY method_code) x
+LEFT JOIN payment_methods m ON m.code = x.method_code""",
+        "canonical_payment_methods": """
+SELECT description, min(code) AS code FROM payment_methods WHERE description IS NOT NULL GROUP BY description""",
+        "list_payment_methods": """
+SELECT CAST(row_number() OVER (ORDER BY lower(description), code) AS INTEGER) AS position, code, description
+FROM payment_methods WHERE contains(lower(description), 'eft')""",
+        "unpaid_dividends": """
+SELECT dividend_no, count(*) FILTER (WHERE paid = 0) AS unpaid_rows,
+       count(DISTINCT shareholder_no) FILTER (WHERE paid = 0) AS unpaid_holders,
+       coalesce(sum(amount) FILTER (WHERE paid = 0), 0) AS unpaid_amount
+FROM dividend_ledger GROUP BY dividend_no""",
+        "payments_by_method_month": f"""
+SELECT CAST(date_trunc('month', x.payment_date) AS DATE) AS month,
+       CASE WHEN x.method_code IS NULL THEN 'unknown' ELSE {label} END AS method,
+       count(*) AS payments, sum(x.amount) AS amount
+FROM dividend_ledger x LEFT JOIN payment_methods m ON m.code = x.method_code
+WHERE x.paid = 1 AND x.payment_date IS NOT NULL GROUP BY 1, 2""",
+        "holder_outstanding": """
+SELECT shareholder_no, count(DISTINCT dividend_no) AS entitled,
+       count(DISTINCT dividend_no) FILTER (WHERE paid = 1) AS paid_dividends,
+       coalesce(sum(amount) FILTER (WHERE paid = 0), 0) AS unpaid_amount, max(payment_date) AS last_payment
+FROM (SELECT DISTINCT * FROM dividend_ledger) GROUP BY shareholder_no""",
+    }
+
+
+RECONCILE_SQL = _reconcile_sql()
+PAYMENT_PREVIEW_SQL = RECONCILE_SQL["payment_preview"]
+MATCHED_PAYMENTS_SQL = RECONCILE_SQL["matched_payments"]
+UNMATCHED_PAYMENTS_SQL = RECONCILE_SQL["unmatched_payments"]
+MATCH_COUNTS_SQL = RECONCILE_SQL["match_counts"]
+MARK_MATCHED_SQL = RECONCILE_SQL["mark_matched"]
+PENDING_PAYMENTS_SQL = RECONCILE_SQL["pending_payments"]
+PENDING_BY_BATCH_SQL = RECONCILE_SQL["pending_by_batch"]
+APPLY_PAYMENTS_SQL = RECONCILE_SQL["apply_payments"]
+APPLY_PAYMENTS_KEEP_METHOD_SQL = RECONCILE_SQL["apply_payments_keep_method"]
+APPLY_PAYMENTS_KEEP_PAID_SQL = RECONCILE_SQL["apply_payments_keep_paid"]
+RECONCILE_PAYMENTS_SQL = RECONCILE_SQL["reconcile_payments"]
+STAGED_DIVIDENDS_SQL = RECONCILE_SQL["staged_dividends"]
+STAGED_LEDGER_KEYS_SQL = RECONCILE_SQL["staged_ledger_keys"]
+CHECK_SHARDS_SQL = RECONCILE_SQL["check_shards"]
+ROUTE_DIVIDEND_SHARD_SQL = RECONCILE_SQL["route_dividend_shard"]
+UPDATE_SUMMARY_SQL = RECONCILE_SQL["update_summary"]
+DUPLICATE_STAGING_KEYS_SQL = RECONCILE_SQL["duplicate_staging_keys"]
+RESOLVE_PAYMENT_METHOD_SQL = RECONCILE_SQL["resolve_payment_method"]
+CANONICAL_PAYMENT_METHODS_SQL = RECONCILE_SQL["canonical_payment_methods"]
+LIST_PAYMENT_METHODS_SQL = RECONCILE_SQL["list_payment_methods"]
+UNPAID_DIVIDENDS_SQL = RECONCILE_SQL["unpaid_dividends"]
+PAYMENTS_BY_METHOD_MONTH_SQL = RECONCILE_SQL["payments_by_method_month"]
+HOLDER_OUTSTANDING_SQL = RECONCILE_SQL["holder_outstanding"]
