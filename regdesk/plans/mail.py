@@ -117,3 +117,50 @@ def latest_per_path_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_mail_reports_from(spark: SparkSession, folder: str) -> DataFrame:
     return extract_mail_reports(_messages(spark, folder))
+
+
+# Reference SQL (DuckDB) of the mailbox jobs.
+def _mail_sql() -> dict[str, str]:
+    from regdesk.functions.sql import strip_space_sql
+
+    folder = strip_space_sql("substr(regexp_replace(subject, '[<>:\"/\\\\|?*]', '_', 'g'), 1, 80)")
+    att = ("(SELECT message_id, subject, CAST(generate_subscripts(attachments, 1) AS INTEGER) AS position, "
+           "unnest(attachments) AS a FROM mail_messages)")
+    suffix = "regexp_extract(regexp_extract(a.file_name, '([^/\\\\]*)$', 1), '(\\.[^.]*)$', 1)"
+    renamed = (f"(CASE WHEN a.file_name IS NULL THEN 'attachment_' || position || '.dat' "
+               f"WHEN regexp_matches(a.file_name, '^thismonth_[0-9]{{4}}_') THEN "
+               f"'3CX_Report_2025' || substr(a.file_name, 11, 4) || '.csv' "
+               f"ELSE 'attachment_' || position || {suffix} END)")
+    name = (f"(CASE WHEN length('/mail/' || {folder} || '/' || {renamed}) >= 240 "
+            f"THEN 'attachment_' || position || '.dat' ELSE {renamed} END)")
+    named = (f"(SELECT message_id, position, a.file_name AS original, {folder} AS folder, {name} AS file_name, "
+             f"a.content AS content, subject FROM {att})")
+    reports = "contains(subject, 'Your Scheduled Call Reports are ready')"
+    files = f"""(
+SELECT message_id, 0 AS position, {folder} AS folder, 'EMAIL_BODY.txt' AS file_name,
+       encode(coalesce(body, '')) AS content FROM mail_messages WHERE {reports}
+UNION ALL
+SELECT message_id, position, folder, file_name, content FROM {named} WHERE {reports})"""
+    return {
+        "report_attachments": f"""
+SELECT message_id, position, a.file_name AS file_name, a.content AS content FROM {att} WHERE {reports}""",
+        "sanitize_subjects": f"SELECT message_id, subject, {folder} AS folder FROM mail_messages WHERE subject IS NOT NULL",
+        "attachment_names": f"SELECT message_id, position, original, folder, file_name FROM {named}",
+        "latest_per_path": f"""
+SELECT folder, file_name, arg_max(message_id, message_id * 1000 + position) AS message_id,
+       arg_max(position, message_id * 1000 + position) AS position,
+       arg_max(content, message_id * 1000 + position) AS content, count(*) AS versions
+FROM {named} WHERE subject IS NOT NULL GROUP BY folder, file_name""",
+        "extract_mail_reports": f"""
+SELECT folder, file_name, arg_max(content, message_id * 1000 + position) AS content,
+       max(message_id) AS message_id
+FROM {files} GROUP BY folder, file_name""",
+    }
+
+
+MAIL_SQL = _mail_sql()
+REPORT_ATTACHMENTS_SQL = MAIL_SQL["report_attachments"]
+SANITIZE_SUBJECTS_SQL = MAIL_SQL["sanitize_subjects"]
+ATTACHMENT_NAMES_SQL = MAIL_SQL["attachment_names"]
+LATEST_PER_PATH_SQL = MAIL_SQL["latest_per_path"]
+EXTRACT_MAIL_REPORTS_SQL = MAIL_SQL["extract_mail_reports"]

@@ -73,3 +73,34 @@ def normalize_headers_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_staging_from(spark: SparkSession, folder: str) -> DataFrame:
     return import_staging(read_table(spark, folder, SHEET_CELLS))
+
+
+# Reference SQL (DuckDB) of the workbook loaders.
+NORMALIZE_HEADERS_SQL = """
+SELECT DISTINCT file_name, sheet_name, col_no, cell_value AS header,
+       lower(replace(cell_value, ' ', '')) AS column_name
+FROM sheet_cells WHERE row_no = 0"""
+
+IMPORT_STAGING_SQL = """
+WITH cells AS (SELECT DISTINCT file_name, sheet_name, row_no, col_no, cell_value FROM sheet_cells),
+heads AS (SELECT file_name, sheet_name, col_no, lower(replace(cell_value, ' ', '')) AS name
+          FROM cells WHERE row_no = 0),
+body AS (SELECT c.file_name, c.sheet_name, c.row_no, h.name, nullif(c.cell_value, '') AS v
+         FROM cells c LEFT JOIN heads h USING (file_name, sheet_name, col_no) WHERE c.row_no > 0),
+wide AS (SELECT file_name, sheet_name, row_no,
+                any_value(v) FILTER (WHERE name = 'sno') AS sno,
+                any_value(v) FILTER (WHERE name = 'divno') AS divno,
+                any_value(v) FILTER (WHERE name = 'paydate') AS paydate,
+                any_value(v) FILTER (WHERE name = 'holdername') AS holdername,
+                any_value(v) FILTER (WHERE name = 'amount') AS amount
+         FROM body GROUP BY file_name, sheet_name, row_no)
+SELECT file_name, sheet_name, row_no,
+       CASE WHEN regexp_full_match(sno, '[+-]?[0-9]+') THEN TRY_CAST(sno AS BIGINT) END AS sno,
+       divno,
+       CASE WHEN regexp_full_match(paydate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(paydate AS DATE)
+            WHEN regexp_full_match(paydate, '[0-9]+') THEN CAST(DATE '1899-12-30' + TRY_CAST(paydate AS INTEGER) AS DATE)
+       END AS paydate,
+       holdername,
+       CASE WHEN regexp_full_match(amount, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(amount AS DECIMAL(18, 2)) END AS amount,
+       CAST(NULL AS INTEGER) AS matched
+FROM wide"""
