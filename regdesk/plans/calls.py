@@ -114,6 +114,12 @@ def internal_call_flags(legs: DataFrame) -> DataFrame:
         own.alias("self_ended"), (ext & (route | own)).alias("internal"))
 
 
+def exact_minutes_sum(c: str) -> F.Column:
+    """Sum of minutes already rounded to 2 places, added as decimals so that the
+    total does not depend on the order rows arrive in (tasks, batches)."""
+    return F.sum(F.col(c).cast("decimal(20,2)")).cast("double")
+
+
 def daily_call_volume(clean: DataFrame) -> DataFrame:
     """Calls per day and direction of cleaned calls."""
     status = F.col("status")
@@ -121,7 +127,7 @@ def daily_call_volume(clean: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.count(F.when(status == "Answered", 1)).alias("answered"),
                  F.count(F.when(status == "Unanswered", 1)).alias("unanswered"),
-                 F.coalesce(F.sum("talking_min"), F.lit(0.0)).alias("talk_minutes")))
+                 F.coalesce(exact_minutes_sum("talking_min"), F.lit(0.0)).alias("talk_minutes")))
 
 
 def unanswered_rate_by_day(clean: DataFrame) -> DataFrame:
@@ -137,7 +143,7 @@ def top_callers(clean: DataFrame, k: int = 20) -> DataFrame:
     outside = clean.where((F.col("direction") == INCOMING) & F.col("caller").isNotNull()
                           & ~extension_caller("caller"))
     return top_k_counts(outside.select("caller", "talking_min"), "caller", k, measure="calls",
-                        extra_aggs=[F.sum("talking_min").alias("talk_minutes")])
+                        extra_aggs=[exact_minutes_sum("talking_min").alias("talk_minutes")])
 
 
 def distinct_callers_approx(clean: DataFrame, lg_config_k: int = 14) -> DataFrame:
