@@ -1,9 +1,11 @@
 """Phone-system call log cleaning and the call measures built on it.
 
-Cleaning is row-wise after one de-duplication by ``row_id`` (a report loaded
-twice repeats its rows exactly): filters and projections only, all inside one
-code-generated stage. The de-duplication is an aggregation, so copies collapse
-in each task before the shuffle.
+Cleaning is row-wise: filters and projections only, all inside one
+code-generated stage. A report loaded twice repeats its rows exactly (rows with
+the same ``row_id`` are identical), so cleaning a copy gives the same row, and
+copies are removed *after* cleaning with a hash-based ``distinct`` over the
+narrow cleaned rows: the filters run before the shuffle, long text columns that
+the output drops are never shuffled, and copies collapse in each task first.
 """
 
 from __future__ import annotations
@@ -41,8 +43,9 @@ CLEAN_COLUMNS = (
 
 
 def distinct_legs(legs: DataFrame) -> DataFrame:
-    """One row per ``row_id``; rows sharing a ``row_id`` are identical copies."""
-    return legs.dropDuplicates(["row_id"])
+    """One row per ``row_id``. Rows sharing a ``row_id`` are identical copies,
+    so a plain ``distinct`` (hash aggregation on the row) removes them."""
+    return legs.distinct()
 
 
 def _not_in(c: str, values) -> F.Column:
@@ -86,7 +89,7 @@ def clean_legs(legs: DataFrame) -> DataFrame:
 
 def clean_calls(legs: DataFrame) -> DataFrame:
     """The cleaned 'all' table: one row per kept ``row_id``, every direction."""
-    return clean_legs(distinct_legs(legs))
+    return distinct_legs(clean_legs(legs))
 
 
 def split_by_direction(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -97,21 +100,21 @@ def split_by_direction(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def call_durations(legs: DataFrame) -> DataFrame:
     talk = duration_seconds("talking")
-    return distinct_legs(legs).select(
+    return distinct_legs(legs.select(
         "row_id",
         duration_seconds("ringing").alias("ringing_sec"),
         talk.alias("talking_sec"),
         talking_minutes(F.col("talking"), F.col("status")).alias("talking_min"),
-    )
+    ))
 
 
 def internal_call_flags(legs: DataFrame) -> DataFrame:
     ext = extension_caller("caller")
     route = internal_route("details")
     own = self_ended("caller", "details")
-    return distinct_legs(legs).select(
+    return distinct_legs(legs.select(
         "row_id", ext.alias("ext_caller"), route.alias("internal_route"),
-        own.alias("self_ended"), (ext & (route | own)).alias("internal"))
+        own.alias("self_ended"), (ext & (route | own)).alias("internal")))
 
 
 def exact_minutes_sum(c: str) -> F.Column:
@@ -157,13 +160,14 @@ def call_report_audit(legs: DataFrame) -> DataFrame:
     """Load check per report file: rows, repeated loads, footers, unreadable
     times, span of call times and calls that arrived late.
 
-    Copies are first collapsed per (report, row_id) with their count, so the
-    per-report step aggregates each distinct row once.
+    Copies are first collapsed per (report, row_id, call time) with their
+    count (copies are identical rows), so the per-report step aggregates each
+    distinct row once; both steps are hash aggregations.
     """
     call_ts = parse_call_time("call_time")
     footer = F.coalesce(F.col("call_time") == FOOTER, F.lit(False))
-    rows = (legs.groupBy("report_file", "row_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.first("call_time").alias("call_time"))
+    rows = (legs.groupBy("report_file", "row_id", "call_time")
+            .agg(F.count(F.lit(1)).alias("copies"))
             .select("report_file", "copies", footer.alias("footer"), call_ts.alias("call_ts"),
                     report_date_from_name("report_file").alias("report_date")))
     late = F.col("call_ts") < F.date_sub("report_date", 1).cast("timestamp_ntz")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from regdesk.functions.text import header_column_name
 from regdesk.sources.tables import SHEET_CELLS, read_table
 
-CELL_KEY = ["file_name", "sheet_name", "row_no", "col_no"]
 ROW_KEY = ["file_name", "sheet_name", "row_no"]
 # Columns of a payment file, by normalised header name.
 STAGING_COLUMNS = ("sno", "divno", "paydate", "holdername", "amount")
@@ -28,14 +27,9 @@ DAY_SERIAL = r"^[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
-def distinct_cells(cells: DataFrame) -> DataFrame:
-    """One row per cell; repeated uploads of a cell are identical copies."""
-    return cells.dropDuplicates(CELL_KEY)
-
-
 def normalize_headers(cells: DataFrame) -> DataFrame:
     """Each header cell with the column name it stands for."""
-    return (distinct_cells(cells.where(F.col("row_no") == 0))
+    return (cells.where(F.col("row_no") == 0)
             .select("file_name", "sheet_name", "col_no", F.col("cell_value").alias("header"),
                     header_column_name("cell_value").alias("column_name")))
 
@@ -47,8 +41,8 @@ def parse_sheet_date(c: F.Column) -> F.Column:
 
 
 def import_staging(cells: DataFrame) -> DataFrame:
-    """Staging rows from workbook cells, typed, with ``matched`` NULL."""
-    cells = distinct_cells(cells)
+    """Staging rows from workbook cells, typed, with ``matched`` NULL. Each
+    (file, sheet, row, column) holds one cell."""
     headers = normalize_headers(cells).select("file_name", "sheet_name", "col_no", "column_name")
     body = (cells.where(F.col("row_no") > 0)
             .join(headers, ["file_name", "sheet_name", "col_no"], "left")
