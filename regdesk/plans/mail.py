@@ -95,6 +95,14 @@ def extract_mail_reports(messages: DataFrame, year: int = DEFAULT_REPORT_YEAR) -
     return latest_file(report_files(messages, year)).select("folder", "file_name", "content", "message_id")
 
 
+def save_mail_reports(messages: DataFrame, root: str, year: int = DEFAULT_REPORT_YEAR) -> None:
+    """Write the extracted report files under ``root/<folder>/<file name>``; the
+    call reports land with the names the dated-report reader looks for."""
+    from regdesk.sinks.files import write_files
+
+    write_files(extract_mail_reports(messages, year), root)
+
+
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, MAIL_MESSAGES)
 

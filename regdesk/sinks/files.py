@@ -31,7 +31,7 @@ def write_files(files: DataFrame, root: str, folder_col: str = "folder",
             if folder not in made:
                 filesystem.create_dir(folder, recursive=True)
                 made.add(folder)
-            with filesystem.open_output_stream(f"{folder}/{row[name_col]}") as out:
+            with filesystem.open_output_stream(f"{folder}/{row[name_col]}", compression=None) as out:
                 out.write(bytes(row[content_col] or b""))
 
     files.select(folder_col, name_col, content_col).foreachPartition(write_partition)

@@ -12,16 +12,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from regdesk.functions.times import report_file_name
 
-# Text columns of a call report as loaded, in report order.
-CALL_REPORT_COLUMNS = (
-    "call_time", "caller", "callee", "direction", "status", "ringing", "talking",
-    "details", "call_id", "sentiment", "summary", "transcription",
-)
-CALL_REPORT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in CALL_REPORT_COLUMNS])
+# Column headers of the phone system's report and the names the tables use.
+REPORT_HEADERS = {
+    "Call Time": "call_time", "From": "caller", "To": "callee", "Direction": "direction",
+    "Status": "status", "Ringing": "ringing", "Talking": "talking",
+    "Call Activity Details": "details", "Call ID": "call_id", "Sentiment": "sentiment",
+    "Summary": "summary", "Transcription": "transcription",
+}
+CALL_REPORT_COLUMNS = tuple(REPORT_HEADERS.values())
 
 
 def report_day(as_of: dt.datetime) -> dt.date:
@@ -34,13 +35,22 @@ def daily_report_name(as_of: dt.datetime) -> str:
 
 
 def read_call_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV call reports (a file, folder or glob) as text columns, adding the
-    report's file name. Only empty fields are NULL; ``NA`` and ``n/a`` stay text."""
-    return (spark.read.schema(CALL_REPORT_SCHEMA)
-            .option("header", True).option("escape", '"').option("multiLine", True)
-            .option("mode", "PERMISSIVE").option("nullValue", "")
-            .csv(path)
-            .withColumn("report_file", F.element_at(F.split(F.input_file_name(), "/"), -1)))
+    """Read CSV call reports (a file, folder or glob of files sharing one header)
+    with every field as text. Columns are found by their header names, so a
+    report with fewer columns or another order reads the same; absent columns
+    are NULL. Only empty fields are NULL (``NA`` and ``n/a`` stay text). Each row
+    gets its report's file name and a ``row_id`` hashed from the file name and
+    the row, so a report loaded twice repeats its ids exactly."""
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("escape", '"').option("multiLine", True).option("mode", "PERMISSIVE")
+           .option("nullValue", "").option("encoding", "UTF-8")
+           .csv(path))
+    raw = raw.toDF(*[c.lstrip("\ufeff").strip() for c in raw.columns])
+    text = [F.col(f"`{header}`").cast("string").alias(name) if header in raw.columns
+            else F.lit(None).cast("string").alias(name)
+            for header, name in REPORT_HEADERS.items()]
+    named = raw.select(*text, F.element_at(F.split(F.input_file_name(), "/"), -1).alias("report_file"))
+    return named.select(F.xxhash64("report_file", *CALL_REPORT_COLUMNS).alias("row_id"), "*")
 
 
 def read_daily_report(spark: SparkSession, folder: str, as_of: dt.datetime) -> DataFrame:

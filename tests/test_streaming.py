@@ -98,9 +98,9 @@ def test_stream_mail_reports(spark, scratch):
     expected = mail.extract_mail_reports(messages)
     got = stream_mail.read_mail_index(spark, target)
     assert rows(got) == rows(expected)
-    one = expected.first()
-    with open(f"{target}/files/{one['folder']}/{one['file_name']}", "rb") as f:
-        assert f.read() == bytes(one["content"])
+    for one in expected.collect():
+        with open(f"{target}/files/{one['folder']}/{one['file_name']}", "rb") as f:
+            assert f.read() == bytes(one["content"])
 
 
 def test_stream_payment_matching(spark, scratch):
