@@ -347,6 +347,16 @@ def holder_outstanding_from(spark: SparkSession, folder: str) -> DataFrame:
     return holder_outstanding(_ledger(spark, folder))
 
 
+def _already_written(spark: SparkSession, path: str) -> bool:
+    """True when a parquet table was committed at ``path`` (files appear there
+    only when the writing job commits)."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
 def commit_reconciliation(run: Reconciliation, ledger_path: str, staging_path: str, report_dir: str,
                           work_dir: str, register: str = "register", method_label: str = "method",
                           dry_run: bool = False) -> None:
@@ -354,16 +364,20 @@ def commit_reconciliation(run: Reconciliation, ledger_path: str, staging_path: s
 
     1. The preview (Matched, Unmatched and All sections) goes out first.
     2. With ``dry_run`` nothing else is written.
-    3. The changed ledger shards are staged under ``work_dir`` and then replace
-       only their own partitions of the ledger (partitioned by ``shard_no``);
-       the shards staging does not name are never rewritten.
-    4. The marked staging table is staged and then replaces staging.
-    5. The update summary, the exception report (named by register and method)
-       and the shards reported missing are written.
-
-    Staging the outputs first means no table is overwritten while it is being
-    read. A run that fails part way can be started again: applying the same
-    staging to an already updated ledger gives the same rows.
+    3. The new rows of the ledger shards that change are staged under
+       ``work_dir``.
+    4. The update summary, the exception report (named by register and method)
+       and the staged dividend numbers without a shard are written, and the
+       marked staging table is staged under ``work_dir``. Steps 3 and 4 are
+       skipped when a previous attempt with the same ``work_dir`` did them.
+    5. The staged shards replace only their own partitions of the ledger
+       (partitioned by ``shard_no``); shards holding no row of a staged dividend
+       number are never rewritten. Then the staged copy replaces staging.
+
+    No table is overwritten while it is being read. If a run fails part way,
+    running it again with the same ``work_dir`` finishes it from the staged
+    copies; with a new ``work_dir`` it recomputes the same rows, because
+    applying the same staging to an updated ledger changes nothing more.
     """
     from regdesk.sinks.reports import write_sections
     from regdesk.sinks.tables import replace_partitions, replace_table
@@ -373,19 +387,21 @@ def commit_reconciliation(run: Reconciliation, ledger_path: str, staging_path: s
                    section_col="match_status")
     if dry_run:
         return
-    keyed = matching.with_dividend_no(run.staging)
-    touched, _ = matching.split_by_staged_dividends(run.source_ledger, keyed)
-    shards = [r["shard_no"] for r in touched.select("shard_no").distinct().collect()]
-    changed = run.ledger.where(F.col("shard_no").isin(shards) if shards else F.lit(False))
-    changed.write.mode("overwrite").partitionBy("shard_no").parquet(f"{work_dir}/ledger")
-    marked_copy = f"{work_dir}/staging"
-    replace_table(run.staging, marked_copy)
-    replace_table(run.summary, f"{report_dir}/summary")
-    replace_table(run.missing_shards, f"{report_dir}/missing_shards")
-    (run.exceptions.write.mode("overwrite").option("header", True)
-     .csv(f"{report_dir}/exceptions/{register}_{method_label}"))
-    replace_partitions(spark.read.parquet(f"{work_dir}/ledger"), ledger_path, ["shard_no"])
-    replace_table(spark.read.parquet(marked_copy), staging_path)
+    staged_ledger, staged_staging = f"{work_dir}/ledger", f"{work_dir}/staging"
+    if not _already_written(spark, staged_ledger):
+        keyed = matching.with_dividend_no(run.staging)
+        touched, _ = matching.split_by_staged_dividends(run.source_ledger, keyed)
+        shards = [r["shard_no"] for r in touched.select("shard_no").distinct().collect()]
+        changed = run.ledger.where(F.col("shard_no").isin(shards) if shards else F.lit(False))
+        changed.write.mode("overwrite").partitionBy("shard_no").parquet(staged_ledger)
+    if not _already_written(spark, staged_staging):
+        replace_table(run.summary, f"{report_dir}/summary")
+        replace_table(run.missing_shards, f"{report_dir}/missing_shards")
+        (run.exceptions.write.mode("overwrite").option("header", True)
+         .csv(f"{report_dir}/exceptions/{register}_{method_label}"))
+        replace_table(run.staging, staged_staging)
+    replace_partitions(spark.read.parquet(staged_ledger), ledger_path, ["shard_no"])
+    replace_table(spark.read.parquet(staged_staging), staging_path)
 
 
 # Reference SQL (DuckDB) of the reconciliation jobs, over ledger, staging and methods.

@@ -113,5 +113,8 @@ def test_commit_rewrites_only_named_shards_and_can_be_repeated(spark, scratch):
     assert marked[1] == 1 and marked[4] is None
     run("second")
     assert sorted(map(tuple, spark.read.parquet(ledger_path).collect())) == after
+    run("first")  # resumed from the copies staged by the first attempt
+    assert sorted(map(tuple, spark.read.parquet(ledger_path).collect())) == after
+    assert {r["staging_row"]: r["matched"] for r in spark.read.parquet(staging_path).collect()} == marked
     totals = spark.read.parquet(f"{scratch}/reports/summary").where(F.col("outcome") == "total").first()
     assert totals["rows_updated"] == 3
