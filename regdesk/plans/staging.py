@@ -61,6 +61,13 @@ def import_staging(cells: DataFrame) -> DataFrame:
     )
 
 
+def import_workbooks(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
+    """Staging rows straight from uploaded ``.xlsx`` files under ``path``."""
+    from regdesk.sources.workbooks import read_workbook_cells
+
+    return import_staging(read_workbook_cells(spark, path, sheet))
+
+
 def normalize_headers_from(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_headers(read_table(spark, folder, SHEET_CELLS))
 
