@@ -65,9 +65,13 @@ def split_by_staged_dividends(ledger: DataFrame, keyed: DataFrame) -> tuple[Data
 
 
 def staged_ledger_rows(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Ledger rows of the shards that staged dividend numbers name (semi join on
-    ``shard_no``; on a table partitioned by ``shard_no`` this prunes partitions
-    at run time)."""
+    """Ledger rows of the shards that staged dividend numbers name. A short list
+    of numbers becomes a literal ``shard_no IN (...)`` filter, which prunes the
+    partitions of a ledger partitioned by ``shard_no`` before anything is read;
+    a long one becomes a semi join on ``shard_no``."""
+    numbers = named_dividend_list(keyed)
+    if numbers is not None:
+        return ledger.where(F.col("shard_no").isin(numbers) if numbers else F.lit(False))
     named = staged_dividends(keyed).withColumnRenamed("dividend_no", "shard_no")
     return ledger.join(named, "shard_no", "left_semi")
 

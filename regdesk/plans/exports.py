@@ -24,7 +24,7 @@ DEFAULT_REGISTER = "register"
 
 def export_scorecard_reports(scorecards: DataFrame, path: str) -> None:
     """One report per period, rows in rank order."""
-    write_reports(scorecards, path, keys=["period"], order_by=["rank"])
+    write_reports(scorecards, path, keys=["period"], order_by=["rank"], single_file=True)
 
 
 def export_preview_sections(preview: DataFrame, path: str, register: str) -> None:

@@ -98,12 +98,30 @@ def check_shards(ledger: DataFrame, staging: DataFrame) -> DataFrame:
                     "staging_rows"))
 
 
+def ledger_dividend_list(ledger: DataFrame, limit: int = matching.MAX_LITERAL_SHARDS) -> list[int] | None:
+    """The ledger's dividend numbers as a driver-side list when there are at
+    most ``limit`` (one per dividend ever declared), else ``None``."""
+    rows = ledger.select("dividend_no").distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else sorted(r[0] for r in rows if r[0] is not None)
+
+
 def route_dividend_shard(ledger: DataFrame, staging: DataFrame) -> DataFrame:
-    """Each staging row's shard, or why it cannot be routed."""
+    """Each staging row's shard, or why it cannot be routed.
+
+    A payment file usually pays one dividend, so nearly all its rows share one
+    dividend number; a join on that number would put them all in one task. The
+    ledger's short list of dividend numbers is therefore a literal ``IN`` test
+    on every row, with a size-checked broadcast join only beyond the list limit.
+    """
     parsed = staging.select("staging_row", F.trim("divno").alias("divno"),
                             routing_problem("divno").alias("_problem"),
                             dividend_number("divno").alias("dividend_no"))
-    routed = parsed.join(_ledger_dividends(ledger), "dividend_no", "left")
+    known = ledger_dividend_list(ledger)
+    if known is not None:
+        routed = parsed.withColumn("_has_shard", F.when(F.col("dividend_no").isin(known), F.lit(True)))
+    else:
+        routed = parsed.join(broadcast_if_small(_ledger_dividends(ledger), 10 * matching.MAX_LITERAL_SHARDS),
+                             "dividend_no", "left")
     reason = F.coalesce(F.col("_problem"), F.when(F.col("_has_shard").isNull(), F.lit(NO_SHARD)))
     return routed.select("staging_row", "divno",
                          F.when(reason.isNull(), F.col("dividend_no")).alias("shard_no"),

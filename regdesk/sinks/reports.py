@@ -1,7 +1,9 @@
 """Reports for people who read files rather than tables: one CSV report per key.
 
-Rows are hash-partitioned on the report keys before the write, so each report
-is written by one task as one file, named by its keys' folder.
+Each report is the ``key=value`` folder of its key. By default every task
+writes its own part of each report, so a key holding a large share of the rows
+is still written by many tasks; ``single_file=True`` gathers each report into
+one file (one task per report) for small reports such as scorecards.
 """
 
 from __future__ import annotations
@@ -14,10 +16,12 @@ from pyspark.sql import functions as F
 ALL_SECTION = "All"
 
 
-def write_reports(df: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str] = ()) -> None:
-    """Replace the reports under ``path``: one CSV with a header per distinct
-    value of ``keys`` (``key=value`` folders), rows sorted by ``order_by``."""
-    out = df.repartition(*keys)
+def write_reports(df: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str] = (),
+                  single_file: bool = False) -> None:
+    """Replace the reports under ``path``: CSV with a header per distinct value
+    of ``keys`` (``key=value`` folders), rows sorted by ``order_by`` within
+    each file."""
+    out = df.repartition(*keys) if single_file else df
     if order_by:
         out = out.sortWithinPartitions(*keys, *order_by)
     (out.write.mode("overwrite").option("header", True)
@@ -25,9 +29,9 @@ def write_reports(df: DataFrame, path: str, keys: Sequence[str], order_by: Seque
 
 
 def write_sections(df: DataFrame, path: str, keys: Sequence[str], section_col: str,
-                   order_by: Sequence[str] = ()) -> None:
+                   order_by: Sequence[str] = (), single_file: bool = False) -> None:
     """Reports with one section per value of ``section_col`` plus an ``All``
     section holding every row (``section=...`` folders under each key)."""
     sections = df.withColumn("section", F.col(section_col)).unionByName(
         df.withColumn("section", F.lit(ALL_SECTION)))
-    write_reports(sections, path, [*keys, "section"], order_by)
+    write_reports(sections, path, [*keys, "section"], order_by, single_file)

@@ -52,7 +52,7 @@ def test_mail_reports_land_as_files_the_report_reader_finds(spark, scratch):
 def test_reports_per_key_and_sections(spark, scratch):
     df = spark.createDataFrame([("p1", 1, "Matched"), ("p1", 2, "Unmatched"), ("p2", 3, "Matched")],
                                "period string, n int, match_status string")
-    write_reports(df, f"{scratch}/by_period", ["period"], ["n"])
+    write_reports(df, f"{scratch}/by_period", ["period"], ["n"], single_file=True)
     assert sorted(d for d in os.listdir(f"{scratch}/by_period") if d.startswith("period=")) == ["period=p1", "period=p2"]
     for d in ("period=p1", "period=p2"):
         assert len([f for f in os.listdir(f"{scratch}/by_period/{d}") if f.endswith(".csv")]) == 1
