@@ -92,7 +92,7 @@ def matched_key_counts(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("ledger_rows")))
 
 
-def _with_ledger_rows(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
+def with_ledger_rows(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
     """Staging rows with ``ledger_rows`` (NULL when nothing matches)."""
     counts = matched_key_counts(ledger, keyed)
     joinable = keyed.where(_joinable(keyed)).join(counts, STAGING_KEY, "left")
@@ -105,7 +105,7 @@ def preview(ledger: DataFrame, staging: DataFrame) -> DataFrame:
     ``Unmatched``; staging columns unchanged plus ``dividend_no`` and
     ``match_status``."""
     keyed = with_dividend_no(staging)
-    rows = _with_ledger_rows(ledger, keyed)
+    rows = with_ledger_rows(ledger, keyed)
     status = F.when(F.col("ledger_rows").isNull(), F.lit(UNMATCHED)).otherwise(F.lit(MATCHED))
     copies = F.coalesce(F.col("ledger_rows"), F.lit(1)).cast("int")
     return rows.select(*staging.columns, "dividend_no",
@@ -114,7 +114,7 @@ def preview(ledger: DataFrame, staging: DataFrame) -> DataFrame:
 
 def mark_matched(ledger: DataFrame, staging: DataFrame) -> DataFrame:
     """Staging with ``matched = 1`` on rows that match; the rest keep their value."""
-    rows = _with_ledger_rows(ledger, with_dividend_no(staging))
+    rows = with_ledger_rows(ledger, with_dividend_no(staging))
     marked = F.when(F.col("ledger_rows").isNotNull(), F.lit(1)).otherwise(F.col("matched"))
     return rows.select(*[marked.cast("int").alias(c) if c == "matched" else F.col(c)
                          for c in staging.columns])

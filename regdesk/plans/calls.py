@@ -141,6 +141,17 @@ def unanswered_rate_by_day(clean: DataFrame) -> DataFrame:
             .withColumn("rate", F.col("unanswered") / F.col("incoming")))
 
 
+def call_load_by_weekday_hour(clean: DataFrame) -> DataFrame:
+    """Incoming calls by weekday (1 = Monday) and hour, with how many went
+    unanswered and the talk time, for staffing the phone desk."""
+    incoming = clean.where(F.col("direction") == INCOMING)
+    return (incoming.groupBy((F.weekday("call_time") + 1).cast("int").alias("weekday"),
+                             F.hour("call_time").cast("int").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("calls"),
+                 F.count(F.when(F.col("status") == "Unanswered", 1)).alias("unanswered"),
+                 F.coalesce(exact_minutes_sum("talking_min"), F.lit(0.0)).alias("talk_minutes")))
+
+
 def top_callers(clean: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` outside numbers that called in most often."""
     outside = clean.where((F.col("direction") == INCOMING) & F.col("caller").isNotNull()
@@ -227,6 +238,10 @@ def unanswered_rate_by_day_from(spark: SparkSession, folder: str) -> DataFrame:
     return unanswered_rate_by_day(clean_calls(_legs(spark, folder)))
 
 
+def call_load_by_weekday_hour_from(spark: SparkSession, folder: str) -> DataFrame:
+    return call_load_by_weekday_hour(clean_calls(_legs(spark, folder)))
+
+
 def top_callers_from(spark: SparkSession, folder: str) -> DataFrame:
     return top_callers(clean_calls(_legs(spark, folder)))
 
@@ -291,6 +306,10 @@ FROM {clean} GROUP BY call_date, direction""",
 SELECT call_date, count(*) AS incoming, count(*) FILTER (WHERE status = 'Unanswered') AS unanswered,
        count(*) FILTER (WHERE status = 'Unanswered') / count(*) AS rate
 FROM {clean} WHERE direction = 'Incoming' GROUP BY call_date""",
+        "call_load_by_weekday_hour": f"""
+SELECT CAST(isodow(call_time) AS INTEGER) AS weekday, CAST(hour(call_time) AS INTEGER) AS hour, count(*) AS calls,
+       count(*) FILTER (WHERE status = 'Unanswered') AS unanswered, coalesce(sum(talking_min), 0) AS talk_minutes
+FROM {clean} WHERE direction = 'Incoming' GROUP BY 1, 2""",
         "top_callers": f"""
 SELECT CAST(row_number() OVER (ORDER BY calls DESC, caller) AS INTEGER) AS rank, caller, calls, talk_minutes
 FROM (SELECT caller, count(*) AS calls, sum(talking_min) AS talk_minutes FROM {clean}
@@ -317,5 +336,6 @@ CALL_DURATIONS_SQL = CALLS_SQL["call_durations"]
 DAILY_CALL_VOLUME_SQL = CALLS_SQL["daily_call_volume"]
 UNANSWERED_RATE_BY_DAY_SQL = CALLS_SQL["unanswered_rate_by_day"]
 TOP_CALLERS_SQL = CALLS_SQL["top_callers"]
+CALL_LOAD_BY_WEEKDAY_HOUR_SQL = CALLS_SQL["call_load_by_weekday_hour"]
 CALL_REPORT_AUDIT_SQL = CALLS_SQL["call_report_audit"]
 LOAD_DAILY_CALL_REPORT_SQL = CALLS_SQL["load_daily_call_report"]

@@ -146,6 +146,22 @@ def update_summary(ledger: DataFrame, staging: DataFrame) -> DataFrame:
     return per_shard.unionByName(total)
 
 
+def payment_file_summary(ledger: DataFrame, staging: DataFrame) -> DataFrame:
+    """Per staged payment file, what a confirmation would act on: rows, amount,
+    rows that match the ledger, rows that cannot (no holder or no readable
+    dividend number), other unmatched rows, and distinct holders."""
+    keyed = matching.with_dividend_no(staging)
+    rows = matching.with_ledger_rows(ledger, keyed)
+    keyless = F.col("sno").isNull() | F.col("dividend_no").isNull()
+    return (rows.groupBy("batch_file")
+            .agg(F.count(F.lit(1)).alias("staged_rows"),
+                 F.sum("amount").cast("decimal(28,2)").alias("staged_amount"),
+                 F.count(F.when(F.col("ledger_rows").isNotNull(), 1)).alias("matched_rows"),
+                 F.count(F.when(keyless, 1)).alias("keyless_rows"),
+                 F.count(F.when(F.col("ledger_rows").isNull() & ~keyless, 1)).alias("unmatched_rows"),
+                 F.countDistinct("sno").alias("holders")))
+
+
 def duplicate_staging_keys(staging: DataFrame) -> DataFrame:
     """(holder, dividend) pairs staged more than once, with their date spread."""
     keyed = matching.with_dividend_no(staging)
@@ -337,6 +353,10 @@ def update_summary_from(spark: SparkSession, folder: str) -> DataFrame:
     return update_summary(_ledger(spark, folder), _staging(spark, folder))
 
 
+def payment_file_summary_from(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_file_summary(_ledger(spark, folder), _staging(spark, folder))
+
+
 def duplicate_staging_keys_from(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_staging_keys(_staging(spark, folder))
 
@@ -495,6 +515,13 @@ SELECT d.dividend_no AS shard_no, CASE WHEN {has_shard} THEN 'updated' ELSE 'mis
 FROM {staged} d
 UNION ALL
 SELECT NULL, 'total', (SELECT count(*) FROM {hits} h WHERE h.shard_no IN (SELECT dividend_no FROM {staged}))""",
+        "payment_file_summary": f"""
+SELECT batch_file, count(*) AS staged_rows, sum(amount) AS staged_amount,
+       count(*) FILTER (WHERE {hit}) AS matched_rows,
+       count(*) FILTER (WHERE sno IS NULL OR dividend_no IS NULL) AS keyless_rows,
+       count(*) FILTER (WHERE NOT {hit} AND sno IS NOT NULL AND dividend_no IS NOT NULL) AS unmatched_rows,
+       count(DISTINCT sno) AS holders
+FROM {s} s GROUP BY batch_file""",
         "duplicate_staging_keys": f"""
 SELECT sno, dividend_no, count(*) AS rows, min(pay_date) AS first_date, max(pay_date) AS last_date,
        count(DISTINCT pay_date) AS dates
@@ -546,6 +573,7 @@ CHECK_SHARDS_SQL = RECONCILE_SQL["check_shards"]
 ROUTE_DIVIDEND_SHARD_SQL = RECONCILE_SQL["route_dividend_shard"]
 UPDATE_SUMMARY_SQL = RECONCILE_SQL["update_summary"]
 DUPLICATE_STAGING_KEYS_SQL = RECONCILE_SQL["duplicate_staging_keys"]
+PAYMENT_FILE_SUMMARY_SQL = RECONCILE_SQL["payment_file_summary"]
 RESOLVE_PAYMENT_METHOD_SQL = RECONCILE_SQL["resolve_payment_method"]
 CANONICAL_PAYMENT_METHODS_SQL = RECONCILE_SQL["canonical_payment_methods"]
 LIST_PAYMENT_METHODS_SQL = RECONCILE_SQL["list_payment_methods"]

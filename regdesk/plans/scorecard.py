@@ -134,6 +134,21 @@ def weekly_scorecard_history(visits: DataFrame,
     return score_agents(stats, by=["week_start"])
 
 
+def weekly_score_trend(visits: DataFrame, allowlist: Sequence[str] = AGENT_ALLOWLIST) -> DataFrame:
+    """Each agent's weekly score and rank next to the agent's previous scored
+    week, to show who is improving. The window runs per agent over that agent's
+    weekly rows only (one row per scored week)."""
+    from pyspark.sql import Window
+
+    weekly = weekly_scorecard_history(visits, allowlist)
+    previous = Window.partitionBy("username").orderBy("week_start")
+    return weekly.select(
+        "week_start", "username", "score", "rank",
+        F.lag("week_start").over(previous).alias("previous_week"),
+        F.lag("score").over(previous).alias("previous_score"),
+    ).withColumn("change", F.round(F.col("score") - F.col("previous_score"), 2))
+
+
 def agent_daily_activity(visits: DataFrame) -> DataFrame:
     """Per agent login and visit day: visits, usable visits, summed minutes and
     resolved cases. Rows without a login or a readable time are left out."""
@@ -176,6 +191,10 @@ def weekly_scorecard_history_from(spark: SparkSession, folder: str) -> DataFrame
     return weekly_scorecard_history(read_table(spark, folder, WALKIN_VISITS))
 
 
+def weekly_score_trend_from(spark: SparkSession, folder: str) -> DataFrame:
+    return weekly_score_trend(read_table(spark, folder, WALKIN_VISITS))
+
+
 def agent_daily_activity_from(spark: SparkSession, folder: str) -> DataFrame:
     return agent_daily_activity(read_table(spark, folder, WALKIN_VISITS))
 
@@ -264,4 +283,10 @@ AGENT_SCORECARD_SQL = _scored_sql(
     f"FROM ({_kept_sql()}) GROUP BY username", None)
 AGENT_SCORECARDS_SQL = _agent_scorecards_sql()
 WEEKLY_SCORECARD_HISTORY_SQL = _weekly_sql()
+WEEKLY_SCORE_TREND_SQL = f"""
+SELECT week_start, username, score, rank,
+       lag(week_start) OVER (PARTITION BY username ORDER BY week_start) AS previous_week,
+       lag(score) OVER (PARTITION BY username ORDER BY week_start) AS previous_score,
+       round(score - lag(score) OVER (PARTITION BY username ORDER BY week_start), 2) AS change
+FROM ({WEEKLY_SCORECARD_HISTORY_SQL})"""
 AGENT_DAILY_ACTIVITY_SQL = _daily_activity_sql()

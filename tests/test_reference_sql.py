@@ -12,6 +12,7 @@ CASES = {
     "agent_scorecards": (scorecard.agent_scorecards_from, scorecard.AGENT_SCORECARDS_SQL),
     "weekly_scorecard_history": (scorecard.weekly_scorecard_history_from, scorecard.WEEKLY_SCORECARD_HISTORY_SQL),
     "agent_daily_activity": (scorecard.agent_daily_activity_from, scorecard.AGENT_DAILY_ACTIVITY_SQL),
+    "weekly_score_trend": (scorecard.weekly_score_trend_from, scorecard.WEEKLY_SCORE_TREND_SQL),
     "busiest_counters": (dashboard.busiest_counters_from, dashboard.BUSIEST_COUNTERS_SQL),
     "frequent_visitors": (dashboard.frequent_visitors_from, dashboard.FREQUENT_VISITORS_SQL),
     "common_issues": (dashboard.common_issues_from, dashboard.COMMON_ISSUES_SQL),
@@ -29,7 +30,7 @@ CASES = {
     "visit_data_quality": (dashboard.visit_data_quality_from, dashboard.VISIT_DATA_QUALITY_SQL),
 }
 for _name in ("CLEAN_CALLS", "CALL_DURATIONS", "INTERNAL_CALL_FLAGS", "DAILY_CALL_VOLUME",
-              "UNANSWERED_RATE_BY_DAY", "TOP_CALLERS", "CALL_REPORT_AUDIT", "LOAD_DAILY_CALL_REPORT"):
+              "UNANSWERED_RATE_BY_DAY", "TOP_CALLERS", "CALL_LOAD_BY_WEEKDAY_HOUR", "CALL_REPORT_AUDIT", "LOAD_DAILY_CALL_REPORT"):
     if hasattr(calls, _name + "_SQL"):
         CASES[_name.lower()] = (getattr(calls, _name.lower() + "_from"), getattr(calls, _name + "_SQL"))
 for _module in (reconcile, mail, staging):
