@@ -1,7 +1,7 @@
 """DuckDB SQL fragments that state the library's column rules a second way.
 
-The jobs' reference SQL (used by the tests to check the Spark plans) is built
-from these fragments so that each rule is written once.
+The DuckDB statements of the jobs' results (used by the tests to check the
+Spark plans) are built from these fragments so that each rule is written once.
 """
 
 from __future__ import annotations

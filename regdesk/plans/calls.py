@@ -258,7 +258,7 @@ def load_daily_call_report_from(spark: SparkSession, folder: str) -> DataFrame:
     return load_daily_call_report(_legs(spark, folder), DEFAULT_AS_OF)
 
 
-# Reference SQL (DuckDB) of the call jobs, over the raw call legs.
+# DuckDB SQL stating the results of the call jobs, over the raw call legs.
 def _calls_sql() -> dict[str, str]:
     from regdesk.functions.sql import WHITE_SPACE as WS
     from regdesk.functions.sql import call_time_sql, duration_seconds_sql

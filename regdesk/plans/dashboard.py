@@ -220,7 +220,7 @@ valid_visit_durations_from = _from(valid_visit_durations)
 visit_data_quality_from = _from(visit_data_quality)
 
 
-# Reference SQL (DuckDB) of the dashboard measures, over the visit table.
+# DuckDB SQL stating the results of the dashboard measures, over the visit table.
 def _dashboard_sql() -> dict[str, str]:
     from regdesk.functions.sql import fold_text_sql, quoted_list, strip_space_sql, usable_sql, visit_time_sql
 

@@ -127,7 +127,7 @@ def extract_mail_reports_from(spark: SparkSession, folder: str) -> DataFrame:
     return extract_mail_reports(_messages(spark, folder))
 
 
-# Reference SQL (DuckDB) of the mailbox jobs.
+# DuckDB SQL stating the results of the mailbox jobs.
 def _mail_sql() -> dict[str, str]:
     from regdesk.functions.sql import strip_space_sql
 

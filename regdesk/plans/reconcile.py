@@ -442,7 +442,7 @@ def commit_reconciliation(run: Reconciliation, ledger_path: str, staging_path: s
     replace_table(spark.read.parquet(staged_staging), staging_path)
 
 
-# Reference SQL (DuckDB) of the reconciliation jobs, over ledger, staging and methods.
+# DuckDB SQL stating the results of the reconciliation jobs, over ledger, staging and methods.
 def _reconcile_sql() -> dict[str, str]:
     from regdesk.functions.sql import dividend_number_sql
 

@@ -203,7 +203,7 @@ def wait_time_quantiles_from(spark: SparkSession, folder: str) -> DataFrame:
     return wait_time_quantiles(read_table(spark, folder, WALKIN_VISITS))
 
 
-# Reference SQL (DuckDB) of the scorecard jobs, over the visit table.
+# DuckDB SQL stating the results of the scorecard jobs, over the visit table.
 def _scored_sql(stats: str, by: str | None) -> str:
     """Score a ``stats`` CTE (``[by,] username, w, s, c``) as ``score_agents`` does."""
     part = f"PARTITION BY {by}" if by else ""

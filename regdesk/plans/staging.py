@@ -76,7 +76,7 @@ def import_staging_from(spark: SparkSession, folder: str) -> DataFrame:
     return import_staging(read_table(spark, folder, SHEET_CELLS))
 
 
-# Reference SQL (DuckDB) of the workbook loaders.
+# DuckDB SQL stating the results of the workbook loaders.
 NORMALIZE_HEADERS_SQL = """
 SELECT DISTINCT file_name, sheet_name, col_no, cell_value AS header,
        lower(replace(cell_value, ' ', '')) AS column_name

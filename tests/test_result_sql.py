@@ -1,4 +1,4 @@
-"""Each job compared with its reference SQL over the sample tables."""
+"""Each job compared with the DuckDB SQL that states its result, over the sample tables."""
 
 import os
 
@@ -41,7 +41,7 @@ for _module in (reconcile, mail, staging):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_result_sql(spark, name, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     job, sql = CASES[name]
     ok, why = same_rows(job(spark, folder), folder, sql)

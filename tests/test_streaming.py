@@ -1,4 +1,4 @@
-"""Streaming jobs: input split into files that land in two rounds, the stream
+"""Streaming jobs: input split into files that land in two waves, the stream
 restarted from its checkpoint in between; the end result must equal the batch
 job over the whole table."""
 
