@@ -30,8 +30,11 @@ def strip_space(c: Column | str) -> Column:
 
 def fold_text(c: Column | str) -> Column:
     """Compared form of typed text: trimmed, inner white space collapsed to one
-    space and lower-cased. NULL and blank text give NULL."""
-    folded = F.lower(F.regexp_replace(strip_space(c), r"(?U)\s+", " "))
+    space and lower-cased. NULL and blank text give NULL. Every run of white
+    space (Unicode included) becomes one space first, so the plain space trim
+    that follows removes exactly the surrounding white space: one regular
+    expression per value."""
+    folded = F.lower(F.trim(F.regexp_replace(_as_col(c), r"(?U)\s+", " ")))
     return F.when(folded != "", folded)
 
 

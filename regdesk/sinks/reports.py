@@ -1,8 +1,10 @@
 """Reports for people who read files rather than tables: one CSV report per key.
 
-Each report is the ``key=value`` folder of its key. By default every task
-writes its own part of each report, so a key holding a large share of the rows
-is still written by many tasks; ``single_file=True`` gathers each report into
+Each report is the ``key=value`` folder of its key. By default rows are range
+partitioned on the keys (and the sort columns) before the write: a key's rows
+sit in one or a few neighbouring partitions, so each report is one or a few
+files, while a key holding a large share of the rows spans several partitions
+and is written by several tasks. ``single_file=True`` gathers each report into
 one file (one task per report) for small reports such as scorecards.
 """
 
@@ -21,7 +23,7 @@ def write_reports(df: DataFrame, path: str, keys: Sequence[str], order_by: Seque
     """Replace the reports under ``path``: CSV with a header per distinct value
     of ``keys`` (``key=value`` folders), rows sorted by ``order_by`` within
     each file."""
-    out = df.repartition(*keys) if single_file else df
+    out = df.repartition(*keys) if single_file else df.repartitionByRange(*keys, *order_by)
     if order_by:
         out = out.sortWithinPartitions(*keys, *order_by)
     (out.write.mode("overwrite").option("header", True)
