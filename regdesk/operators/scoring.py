@@ -27,6 +27,14 @@ def min_max_norm(x: Column, lo: Column, hi: Column, invert: bool) -> Column:
     return F.when(hi == lo, F.lit(1.0)).otherwise(F.lit(1.0) - norm if invert else norm)
 
 
+def weighted_score(wait_norm: Column, serve_norm: Column, cases_norm: Column) -> Column:
+    """``100 x (0.2 wait + 0.3 serve + 0.5 cases)`` on normalised values,
+    rounded half-even to 2 places."""
+    raw = (F.lit(WAIT_WEIGHT) * wait_norm + F.lit(SERVE_WEIGHT) * serve_norm
+           + F.lit(CASES_WEIGHT) * cases_norm) * 100.0
+    return round_half_even(raw, 2)
+
+
 def score_agents(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Score and rank agents within each group of ``by``.
 
@@ -41,8 +49,7 @@ def score_agents(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     serve = min_max_norm(F.col("avg_serve"), F.min("avg_serve").over(group),
                          F.max("avg_serve").over(group), invert=True)
     done = min_max_norm(cases, F.min(cases).over(group), F.max(cases).over(group), invert=False)
-    raw = (F.lit(WAIT_WEIGHT) * wait + F.lit(SERVE_WEIGHT) * serve + F.lit(CASES_WEIGHT) * done) * 100.0
-    scored = stats.withColumn("score", round_half_even(raw, 2))
+    scored = stats.withColumn("score", weighted_score(wait, serve, done))
     order = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy(
         F.col("score").desc(), F.col("username").asc())
     return scored.select(

@@ -112,13 +112,17 @@ def agent_scorecards(visits: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     return score_agents(period_stats(visits, as_of, allowlist, periods), by=["period"])
 
 
+def agent_stats(kept: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per agent (and ``by`` group): mean wait, mean service over every kept row,
+    and resolved cases, the kept rows with an agent id."""
+    return (kept.groupBy(*by, "username")
+            .agg(F.avg("wait_min").alias("avg_wait"), F.avg("serve_min").alias("avg_serve"),
+                 F.count("agent_id").alias("resolved_cases")))
+
+
 def agent_scorecard(visits: DataFrame, allowlist: Sequence[str] = AGENT_ALLOWLIST) -> DataFrame:
     """All-time scorecard; visit times are not read."""
-    stats = (kept_visits(visits, allowlist)
-             .groupBy("username")
-             .agg(F.avg("wait_min").alias("avg_wait"), F.avg("serve_min").alias("avg_serve"),
-                  F.count("agent_id").alias("resolved_cases")))
-    return score_agents(stats)
+    return score_agents(agent_stats(kept_visits(visits, allowlist)))
 
 
 def weekly_scorecard_history(visits: DataFrame,
@@ -128,10 +132,7 @@ def weekly_scorecard_history(visits: DataFrame,
              .withColumn("visit_time", parse_visit_time("visit_ts"))
              .where(F.col("visit_time").isNotNull())
              .withColumn("week_start", F.to_date(F.date_trunc("week", "visit_time"))))
-    stats = (timed.groupBy("week_start", "username")
-             .agg(F.avg("wait_min").alias("avg_wait"), F.avg("serve_min").alias("avg_serve"),
-                  F.count("agent_id").alias("resolved_cases")))
-    return score_agents(stats, by=["week_start"])
+    return score_agents(agent_stats(timed, by=["week_start"]), by=["week_start"])
 
 
 def weekly_score_trend(visits: DataFrame, allowlist: Sequence[str] = AGENT_ALLOWLIST) -> DataFrame:

@@ -19,10 +19,14 @@ ALL_SECTION = "All"
 
 
 def write_reports(df: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str] = (),
-                  single_file: bool = False) -> None:
+                  single_file: bool = False, decimals: int | None = None) -> None:
     """Replace the reports under ``path``: CSV with a header per distinct value
     of ``keys`` (``key=value`` folders), rows sorted by ``order_by`` within
-    each file."""
+    each file; with ``decimals``, floating-point columns are rounded half-even
+    to that many places, as a report shows them."""
+    if decimals is not None:
+        df = df.select(*[F.bround(c, decimals).alias(c) if t in ("double", "float") else F.col(c)
+                         for c, t in df.dtypes])
     out = df.repartition(*keys) if single_file else df.repartitionByRange(*keys, *order_by)
     if order_by:
         out = out.sortWithinPartitions(*keys, *order_by)

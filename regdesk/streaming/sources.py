@@ -29,6 +29,29 @@ def path_stream(spark: SparkSession, path: str, schema,
     return reader.parquet(path)
 
 
+def call_report_stream(spark: SparkSession, folder: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily CSV call reports landing in ``folder`` as a stream of text call
+    legs, with the columns of the call table. Streams need a fixed schema, so
+    columns are taken in the phone system's report order; a shorter report
+    leaves the later columns NULL. Each row gets its report's file name and a
+    ``row_id`` hashed from the file name and the row, so a re-sent report
+    repeats its ids exactly."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from regdesk.sources.call_reports import CALL_REPORT_COLUMNS
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in CALL_REPORT_COLUMNS])
+    reader = (spark.readStream.schema(schema).option("header", True).option("escape", '"')
+              .option("nullValue", "").option("pathGlobFilter", "3CX_Report_*.csv"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    legs = reader.csv(folder).withColumn(
+        "report_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+    return legs.select(F.xxhash64("report_file", *CALL_REPORT_COLUMNS).alias("row_id"), "*")
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query to drain its input, re-raising failures."""
     query.awaitTermination()

@@ -110,3 +110,25 @@ def test_stream_payment_matching(spark, scratch):
     run_twice(spark, scratch, staging, "staging_row",
               lambda s: stream_payments.stream_payment_matching(s, ledger, target, ck))
     assert rows(stream_payments.read_matched_stream(spark, target)) == rows(reconcile.payment_preview(ledger, staging))
+
+
+def test_refresh_calls_from_landed_csv_reports(spark, scratch):
+    from regdesk.streaming.sources import call_report_stream
+
+    landing = f"{scratch}/reports"
+    os.makedirs(landing)
+    # Two made-up daily reports; the newer one lands first, the older one later.
+    newer = ("Call Time,From,To,Direction,Status,Ringing,Talking\n"
+             "2025-06-26 09:00:00,0700000001,1001,Inbound,Answered,00:00:05,00:01:00\n"
+             "2025-06-26 09:10:00,1001,1002,Internal,Answered,00:00:05,00:01:00\n")
+    older = ("Call Time,From,To,Direction,Status,Ringing,Talking\n"
+             "2025-06-25 09:00:00,0700000003,1001,Inbound,Answered,00:00:05,00:02:00\n")
+    with open(f"{landing}/3CX_Report_20252606.csv", "w") as f:
+        f.write(newer)
+    target, ck = f"{scratch}/calls", f"{scratch}/ck"
+    run_to_end(stream_calls.refresh_calls(call_report_stream(spark, landing, 1), target, ck))
+    with open(f"{landing}/3CX_Report_20252506.csv", "w") as f:
+        f.write(older)
+    run_to_end(stream_calls.refresh_calls(call_report_stream(spark, landing, 1), target, ck))
+    published = stream_calls.read_published_calls(spark, target).collect()
+    assert [(r["caller"], r["direction"], r["talking_min"]) for r in published] == [("0700000001", "Incoming", 1.0)]
