@@ -141,9 +141,16 @@ def update_summary(ledger: DataFrame, staging: DataFrame) -> DataFrame:
                  .select(F.col("dividend_no").alias("shard_no"),
                          F.when(F.col("_has_shard"), F.lit(UPDATED)).otherwise(F.lit(MISSING)).alias("outcome"),
                          F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows_updated")))
-    total = per_shard.agg(F.lit(None).cast("int").alias("shard_no"), F.lit(TOTAL).alias("outcome"),
-                          F.coalesce(F.sum("rows_updated"), F.lit(0)).cast("bigint").alias("rows_updated"))
-    return per_shard.unionByName(total)
+    # One rollup over the per-shard rows gives them and the total in one pass;
+    # a zero total row is added so that the total exists even when staging
+    # names no dividend at all (a rollup of no rows has no rows).
+    total = F.grouping("shard_no") == 1
+    rolled = (per_shard.rollup("shard_no")
+              .agg(F.when(total, F.lit(TOTAL)).otherwise(F.max("outcome")).alias("outcome"),
+                   F.sum("rows_updated").cast("bigint").alias("rows_updated")))
+    zero = staging.sparkSession.createDataFrame([(None, TOTAL, 0)], rolled.schema)
+    return (rolled.unionByName(zero).groupBy("shard_no", "outcome")
+            .agg(F.sum("rows_updated").cast("bigint").alias("rows_updated")))
 
 
 def payment_file_summary(ledger: DataFrame, staging: DataFrame) -> DataFrame:

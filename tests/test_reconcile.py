@@ -82,6 +82,8 @@ def test_summary_and_shards(spark):
     summary = {(r["shard_no"], r["outcome"]): r["rows_updated"]
                for r in reconcile.update_summary(ledger(spark), staging(spark)).collect()}
     assert summary == {(1, "updated"): 1, (2, "updated"): 2, (99, "missing"): 0, (None, "total"): 3}
+    nothing = reconcile.update_summary(ledger(spark), staging(spark).where("divno = 'XI'"))
+    assert [tuple(r) for r in nothing.collect()] == [(None, "total", 0)]
     shards = {r["dividend_no"]: (r["has_shard"], r["staging_rows"])
               for r in reconcile.check_shards(ledger(spark), staging(spark)).collect()}
     assert shards == {1: (True, 5), 2: (True, 1), 99: (False, 1)}
