@@ -1,7 +1,8 @@
 """Run one job over a folder of tables and write its result.
 
-    spark-submit -m regdesk list
-    spark-submit -m regdesk run agent_scorecards --tables /data/registrar --out /reports/scorecards
+    python -m regdesk list
+    spark-submit --py-files regdesk.zip regdesk/__main__.py run agent_scorecards \
+        --tables /data/registrar --out /reports/scorecards
 
 The result replaces the parquet table at ``--out`` (or CSV with ``--csv``).
 """
