@@ -182,9 +182,8 @@ def call_report_audit(legs: DataFrame) -> DataFrame:
             .select("report_file", "copies", footer.alias("footer"), call_ts.alias("call_ts"),
                     report_date_from_name("report_file").alias("report_date")))
     late = F.col("call_ts") < F.date_sub("report_date", 1).cast("timestamp_ntz")
-    return (rows.groupBy("report_file")
-            .agg(F.first("report_date").alias("report_date"),
-                 F.sum("copies").alias("rows"),
+    return (rows.groupBy("report_file", "report_date")
+            .agg(F.sum("copies").alias("rows"),
                  F.count(F.lit(1)).alias("distinct_rows"),
                  F.coalesce(F.sum(F.when(F.col("footer"), F.col("copies"))), F.lit(0)).cast("bigint").alias("footer_rows"),
                  F.coalesce(F.sum(F.when(~F.col("footer") & F.col("call_ts").isNull(), F.col("copies"))), F.lit(0)).cast("bigint").alias("bad_times"),

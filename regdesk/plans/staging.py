@@ -46,9 +46,13 @@ def import_staging(cells: DataFrame) -> DataFrame:
     headers = normalize_headers(cells).select("file_name", "sheet_name", "col_no", "column_name")
     body = (cells.where(F.col("row_no") > 0)
             .join(headers, ["file_name", "sheet_name", "col_no"], "left")
-            .select(*ROW_KEY, "column_name",
+            .select(*ROW_KEY, "column_name", "col_no",
                     F.when(F.col("cell_value") != "", F.col("cell_value")).alias("value")))
-    wide = body.groupBy(*ROW_KEY).pivot("column_name", list(STAGING_COLUMNS)).agg(F.first("value"))
+    # Should two columns carry the same name, the leftmost one's cell is kept,
+    # so the result never depends on the order rows arrive in.
+    wide = (body.groupBy(*ROW_KEY).pivot("column_name", list(STAGING_COLUMNS))
+            .agg(F.min(F.struct("col_no", "value")).alias("cell")))
+    wide = wide.select(*ROW_KEY, *[F.col(f"{c}.value").alias(c) for c in STAGING_COLUMNS])
     sno, paydate, amount = F.col("sno"), F.col("paydate"), F.col("amount")
     return wide.select(
         *ROW_KEY,
@@ -86,14 +90,14 @@ IMPORT_STAGING_SQL = """
 WITH cells AS (SELECT DISTINCT file_name, sheet_name, row_no, col_no, cell_value FROM sheet_cells),
 heads AS (SELECT file_name, sheet_name, col_no, lower(replace(cell_value, ' ', '')) AS name
           FROM cells WHERE row_no = 0),
-body AS (SELECT c.file_name, c.sheet_name, c.row_no, h.name, nullif(c.cell_value, '') AS v
+body AS (SELECT c.file_name, c.sheet_name, c.row_no, c.col_no, h.name, nullif(c.cell_value, '') AS v
          FROM cells c LEFT JOIN heads h USING (file_name, sheet_name, col_no) WHERE c.row_no > 0),
 wide AS (SELECT file_name, sheet_name, row_no,
-                any_value(v) FILTER (WHERE name = 'sno') AS sno,
-                any_value(v) FILTER (WHERE name = 'divno') AS divno,
-                any_value(v) FILTER (WHERE name = 'paydate') AS paydate,
-                any_value(v) FILTER (WHERE name = 'holdername') AS holdername,
-                any_value(v) FILTER (WHERE name = 'amount') AS amount
+                arg_min(v, col_no) FILTER (WHERE name = 'sno') AS sno,
+                arg_min(v, col_no) FILTER (WHERE name = 'divno') AS divno,
+                arg_min(v, col_no) FILTER (WHERE name = 'paydate') AS paydate,
+                arg_min(v, col_no) FILTER (WHERE name = 'holdername') AS holdername,
+                arg_min(v, col_no) FILTER (WHERE name = 'amount') AS amount
          FROM body GROUP BY file_name, sheet_name, row_no)
 SELECT file_name, sheet_name, row_no,
        CASE WHEN regexp_full_match(sno, '[+-]?[0-9]+') THEN TRY_CAST(sno AS BIGINT) END AS sno,
