@@ -128,8 +128,12 @@ PROFILES = {
 }
 
 
+class DuplicatePaymentsError(ValueError):
+    """A payment file stages one holder and dividend more than once."""
+
+
 def apply_payments(ledger: DataFrame, staging: DataFrame, method_code: int | None,
-                   profile: str = "full") -> DataFrame:
+                   profile: str = "full", duplicates: str = "latest") -> DataFrame:
     """The ledger after payment: every row that some staging row matches gets
     the latest staged ``pay_date`` (NULL only when all are NULL) and, as the
     profile says, ``method_code`` and ``paid = 1``. Other rows are unchanged.
@@ -137,17 +141,25 @@ def apply_payments(ledger: DataFrame, staging: DataFrame, method_code: int | Non
     Staging is first reduced to one row per key. Only ledger rows of the staged
     dividend numbers take part in the join; all other rows pass through
     untouched, without a shuffle.
+
+    ``duplicates`` says what to do when a holder and dividend are staged more
+    than once: ``"latest"`` takes the latest payment date, ``"fail"`` raises
+    :class:`DuplicatePaymentsError` before anything is computed.
     """
     if profile not in PROFILES:
         raise ValueError(f"unknown profile {profile!r}; expected one of {sorted(PROFILES)}")
     sets = PROFILES[profile]
     if "method_code" in sets and method_code is None:
         raise ValueError(f"profile {profile!r} needs a method code")
+    if duplicates not in ("latest", "fail"):
+        raise ValueError(f"duplicates must be 'latest' or 'fail', not {duplicates!r}")
     keyed = with_dividend_no(staging)
-    updates = (keyed.where(_joinable(keyed))
+    per_key = (keyed.where(_joinable(keyed))
                .groupBy(F.col("sno").alias("shareholder_no"), "dividend_no")
-               .agg(F.max("pay_date").alias("_new_date"))
-               .withColumn("_hit", F.lit(True)))
+               .agg(F.max("pay_date").alias("_new_date"), F.count(F.lit(1)).alias("_staged")))
+    if duplicates == "fail" and not per_key.where(F.col("_staged") > 1).isEmpty():
+        raise DuplicatePaymentsError("holder and dividend staged more than once; see duplicate_staging_keys")
+    updates = per_key.drop("_staged").withColumn("_hit", F.lit(True))
     touched, untouched = split_by_staged_dividends(ledger, keyed)
     joined = touched.join(updates, ["shareholder_no", "dividend_no"], "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))

@@ -75,8 +75,8 @@ def pending_by_batch(marked_staging: DataFrame) -> DataFrame:
 
 
 def apply_payments(ledger: DataFrame, staging: DataFrame, method_code: int | None = DEFAULT_METHOD_CODE,
-                   profile: str = "full") -> DataFrame:
-    return matching.apply_payments(ledger, staging, method_code, profile)
+                   profile: str = "full", duplicates: str = "latest") -> DataFrame:
+    return matching.apply_payments(ledger, staging, method_code, profile, duplicates)
 
 
 def staged_dividends(staging: DataFrame) -> DataFrame:
@@ -268,14 +268,14 @@ class Reconciliation:
 
 
 def reconcile_payments(ledger: DataFrame, staging: DataFrame, method_code: int | None = DEFAULT_METHOD_CODE,
-                       profile: str = "full") -> Reconciliation:
+                       profile: str = "full", duplicates: str = "latest") -> Reconciliation:
     """Preview, new ledger, marked staging, per-shard summary, exception report
     and the staged dividend numbers that have no shard. A staged number without
     a shard matches nothing; it is reported, never fatal."""
     marked = mark_matched(ledger, staging)
     return Reconciliation(
         preview=payment_preview(ledger, staging),
-        ledger=apply_payments(ledger, staging, method_code, profile),
+        ledger=apply_payments(ledger, staging, method_code, profile, duplicates),
         staging=marked,
         summary=update_summary(ledger, staging),
         exceptions=pending_payments(marked),

@@ -27,11 +27,13 @@ DAY_SERIAL = r"^[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
-def normalize_headers(cells: DataFrame) -> DataFrame:
-    """Each header cell with the column name it stands for."""
+def normalize_headers(cells: DataFrame, normalize: bool = True) -> DataFrame:
+    """Each header cell with the column name it stands for: spaces removed and
+    lower-cased, or the header text as typed when ``normalize`` is off."""
+    name = header_column_name("cell_value") if normalize else F.col("cell_value")
     return (cells.where(F.col("row_no") == 0)
             .select("file_name", "sheet_name", "col_no", F.col("cell_value").alias("header"),
-                    header_column_name("cell_value").alias("column_name")))
+                    name.alias("column_name")))
 
 
 def parse_sheet_date(c: F.Column) -> F.Column:
@@ -40,10 +42,10 @@ def parse_sheet_date(c: F.Column) -> F.Column:
     return F.when(c.rlike(ISO_DATE), c.try_cast("date")).when(c.rlike(DAY_SERIAL), serial)
 
 
-def import_staging(cells: DataFrame) -> DataFrame:
+def import_staging(cells: DataFrame, normalize: bool = True) -> DataFrame:
     """Staging rows from workbook cells, typed, with ``matched`` NULL. Each
     (file, sheet, row, column) holds one cell."""
-    headers = normalize_headers(cells).select("file_name", "sheet_name", "col_no", "column_name")
+    headers = normalize_headers(cells, normalize).select("file_name", "sheet_name", "col_no", "column_name")
     body = (cells.where(F.col("row_no") > 0)
             .join(headers, ["file_name", "sheet_name", "col_no"], "left")
             .select(*ROW_KEY, "column_name", "col_no",

@@ -20,3 +20,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     other partitions stay as they are."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def replace_database_table(df: DataFrame, url: str, table: str, options: dict[str, str] | None = None,
+                           batch_size: int = 10_000, num_partitions: int | None = None) -> None:
+    """Replace a database table over JDBC, loading in batches of ``batch_size``
+    rows from at most ``num_partitions`` parallel connections. Connection
+    settings such as user, password and driver come in ``options``."""
+    out = df.coalesce(num_partitions) if num_partitions else df
+    writer = (out.write.mode("overwrite").format("jdbc")
+              .option("url", url).option("dbtable", table).option("batchsize", str(batch_size)))
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    writer.save()

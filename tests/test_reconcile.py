@@ -120,3 +120,14 @@ def test_commit_rewrites_only_named_shards_and_can_be_repeated(spark, scratch):
     assert {r["staging_row"]: r["matched"] for r in spark.read.parquet(staging_path).collect()} == marked
     totals = spark.read.parquet(f"{scratch}/reports/summary").where(F.col("outcome") == "total").first()
     assert totals["rows_updated"] == 3
+
+
+def test_duplicate_payments_can_be_refused(spark):
+    import pytest
+
+    from regdesk.operators.matching import DuplicatePaymentsError
+
+    with pytest.raises(DuplicatePaymentsError):
+        reconcile.apply_payments(ledger(spark), staging(spark), 7, duplicates="fail")
+    once = staging(spark).where("staging_row <> 1")
+    assert reconcile.apply_payments(ledger(spark), once, 7, duplicates="fail").count() == 6
