@@ -61,3 +61,9 @@ def dividend_number_sql(c: str = "divno") -> str:
     return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.0*)?|\\.0+)') "
             f"THEN TRY_CAST(CASE WHEN regexp_replace({t}, '\\.[0-9]*$', '') IN ('', '+', '-') THEN '0' "
             f"ELSE regexp_replace({t}, '\\.[0-9]*$', '') END AS INTEGER) END)")
+
+
+def round_half_even_sql(x: str, places: int = 2) -> str:
+    """NumPy-style rounding: half to even on the scaled binary value."""
+    scale = 10 ** places
+    return f"(round_even(({x}) * {scale}, 0) / {scale})"

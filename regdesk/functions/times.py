@@ -61,8 +61,11 @@ def time_of_day_text(c: Column | str) -> Column:
 
 
 def round_half_even(c: Column | str, places: int = 2) -> Column:
-    """Round to ``places`` decimals, ties to even, as NumPy does."""
-    return F.bround(_as_col(c), places)
+    """Round to ``places`` decimals as NumPy does: scale, round half to even on
+    the scaled binary value, scale back (so 9.925, stored a hair above, gives
+    9.93)."""
+    scale = float(10 ** places)
+    return F.rint(_as_col(c) * scale) / scale
 
 
 def usable_minutes(c: Column | str) -> Column:

@@ -260,7 +260,7 @@ def load_daily_call_report_from(spark: SparkSession, folder: str) -> DataFrame:
 # DuckDB SQL stating the results of the call jobs, over the raw call legs.
 def _calls_sql() -> dict[str, str]:
     from regdesk.functions.sql import WHITE_SPACE as WS
-    from regdesk.functions.sql import call_time_sql, duration_seconds_sql
+    from regdesk.functions.sql import call_time_sql, duration_seconds_sql, round_half_even_sql
 
     ext = f"coalesce(regexp_full_match(caller, '.+{WS}\\([0-9]{{4}}\\)|[0-9]{{4}}'), FALSE)"
     routes = [
@@ -275,7 +275,7 @@ def _calls_sql() -> dict[str, str]:
            f"AND contains(substr(details, {ended} + 9), '(' || caller || ')'), FALSE)")
     legs = "(SELECT DISTINCT ON (row_id) * FROM call_legs ORDER BY row_id)"
     talk = duration_seconds_sql("talking")
-    talking_min = f"CASE WHEN status = 'Unanswered' THEN 0.0 ELSE round_even({talk} / 60, 2) END"
+    talking_min = f"CASE WHEN status = 'Unanswered' THEN 0.0 ELSE {round_half_even_sql(f'{talk} / 60')} END"
     clean = f"""(
 SELECT row_id, report_file, ts AS call_time, CAST(ts AS DATE) AS call_date, caller, callee,
        CASE direction WHEN 'Inbound' THEN 'Incoming' WHEN 'Outbound' THEN 'Outgoing' ELSE direction END AS direction,

@@ -207,6 +207,8 @@ def wait_time_quantiles_from(spark: SparkSession, folder: str) -> DataFrame:
 # DuckDB SQL stating the results of the scorecard jobs, over the visit table.
 def _scored_sql(stats: str, by: str | None) -> str:
     """Score a ``stats`` CTE (``[by,] username, w, s, c``) as ``score_agents`` does."""
+    from regdesk.functions.sql import round_half_even_sql
+
     part = f"PARTITION BY {by}" if by else ""
     lead = f"{by}, " if by else ""
 
@@ -219,10 +221,9 @@ def _scored_sql(stats: str, by: str | None) -> str:
 WITH stats AS ({stats}),
 normed AS (
   SELECT {lead}username, w, s, c,
-         round_even((0.2 * ({norm('w', True)}) + 0.3 * ({norm('s', True)})
-                     + 0.5 * ({norm('CAST(c AS DOUBLE)', False)})) * 100, 2) AS score
+         {round_half_even_sql(f"(0.2 * ({norm('w', True)}) + 0.3 * ({norm('s', True)}) + 0.5 * ({norm('CAST(c AS DOUBLE)', False)})) * 100")} AS score
   FROM stats)
-SELECT {lead}username, round_even(w, 2) AS avg_waiting_time, round_even(s, 2) AS avg_serving_time,
+SELECT {lead}username, {round_half_even_sql('w')} AS avg_waiting_time, {round_half_even_sql('s')} AS avg_serving_time,
        CAST(c AS BIGINT) AS resolved_cases, score,
        CAST(row_number() OVER ({part} ORDER BY score DESC, username) AS INTEGER) AS rank
 FROM normed"""
