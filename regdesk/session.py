@@ -12,13 +12,17 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. Adaptive execution re-plans joins from
 # runtime sizes (a small side becomes a broadcast only once its size is known),
-# coalesces small shuffle partitions and splits skewed ones.
+# coalesces small shuffle partitions and splits skewed ones. Streaming state
+# (seen call ids, newest mail files) lives in RocksDB, on local disk with
+# checkpoints on shared storage, rather than in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
