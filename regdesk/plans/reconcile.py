@@ -436,8 +436,13 @@ def commit_reconciliation(run: Reconciliation, ledger_path: str, staging_path: s
     if not _already_written(spark, staged_ledger):
         keyed = matching.with_dividend_no(run.staging)
         touched, _ = matching.split_by_staged_dividends(run.source_ledger, keyed)
-        shards = [r["shard_no"] for r in touched.select("shard_no").distinct().collect()]
-        changed = run.ledger.where(F.col("shard_no").isin(shards) if shards else F.lit(False))
+        holding = touched.select("shard_no").distinct()
+        rows = holding.limit(matching.MAX_LITERAL_SHARDS + 1).collect()
+        if len(rows) <= matching.MAX_LITERAL_SHARDS:
+            shards = [r["shard_no"] for r in rows]
+            changed = run.ledger.where(F.col("shard_no").isin(shards) if shards else F.lit(False))
+        else:
+            changed = run.ledger.join(holding, "shard_no", "left_semi")
         changed.write.mode("overwrite").partitionBy("shard_no").parquet(staged_ledger)
     if not _already_written(spark, staged_staging):
         replace_table(run.summary, f"{report_dir}/summary")
