@@ -152,6 +152,47 @@ def call_load_by_weekday_hour(clean: DataFrame) -> DataFrame:
                  F.coalesce(exact_minutes_sum("talking_min"), F.lit(0.0)).alias("talk_minutes")))
 
 
+def missed_call_returns(clean: DataFrame, within_hours: int = 24) -> DataFrame:
+    """Every unanswered incoming call from an outside number, with the first
+    outgoing call to that number at or after it within ``within_hours`` hours
+    (at most 24), so the desk can see which missed callers were never called
+    back.
+
+    This is a forward as-of lookup done without pairing calls: missed calls
+    and returns of one number and day are ordered in a window (a group bounded
+    by one line's calls in one day), which gives the next return the same day;
+    the first return of the following day comes from a per-(number, day)
+    aggregate joined on its unique key.
+    """
+    from pyspark.sql import Window
+
+    if not 0 < within_hours <= 24:
+        raise ValueError("within_hours must lie in (0, 24]")
+    missed = (clean.where((F.col("direction") == INCOMING) & (F.col("status") == "Unanswered")
+                          & F.col("caller").isNotNull() & ~extension_caller("caller"))
+              .select("row_id", F.col("caller").alias("number"), "call_date", F.col("call_time").alias("t"),
+                      F.lit(None).cast("timestamp_ntz").alias("ret"), F.lit(0).alias("kind")))
+    returns = (clean.where((F.col("direction") == OUTGOING) & F.col("callee").isNotNull())
+               .select(F.lit(None).cast("bigint").alias("row_id"), F.col("callee").alias("number"), "call_date",
+                       F.col("call_time").alias("t"), F.col("call_time").alias("ret"), F.lit(1).alias("kind")))
+    later_same_day = (Window.partitionBy("number", "call_date").orderBy("t", "kind")
+                      .rowsBetween(1, Window.unboundedFollowing))
+    with_next = (missed.unionByName(returns)
+                 .withColumn("same_day", F.min("ret").over(later_same_day))
+                 .where(F.col("kind") == 0))
+    next_day_first = (returns.groupBy("number", F.date_sub("call_date", 1).alias("call_date"))
+                      .agg(F.min("ret").alias("next_day")))
+    found = with_next.join(next_day_first, ["number", "call_date"], "left")
+    first = F.coalesce("same_day", "next_day")
+    in_time = first <= F.col("t") + F.make_dt_interval(hours=F.lit(within_hours))
+    returned_at = F.when(in_time, first)
+    return found.select(
+        "row_id", "call_date", F.col("number").alias("caller"), F.col("t").alias("missed_at"),
+        returned_at.alias("returned_at"),
+        round_half_even((F.unix_micros(returned_at.cast("timestamp")) - F.unix_micros(F.col("t").cast("timestamp")))
+                        / 60e6, 1).alias("minutes_to_return"))
+
+
 def top_callers(clean: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` outside numbers that called in most often."""
     outside = clean.where((F.col("direction") == INCOMING) & F.col("caller").isNotNull()
@@ -241,6 +282,10 @@ def call_load_by_weekday_hour_from(spark: SparkSession, folder: str) -> DataFram
     return call_load_by_weekday_hour(clean_calls(_legs(spark, folder)))
 
 
+def missed_call_returns_from(spark: SparkSession, folder: str) -> DataFrame:
+    return missed_call_returns(clean_calls(_legs(spark, folder)))
+
+
 def top_callers_from(spark: SparkSession, folder: str) -> DataFrame:
     return top_callers(clean_calls(_legs(spark, folder)))
 
@@ -309,6 +354,15 @@ FROM {clean} WHERE direction = 'Incoming' GROUP BY call_date""",
 SELECT CAST(isodow(call_time) AS INTEGER) AS weekday, CAST(hour(call_time) AS INTEGER) AS hour, count(*) AS calls,
        count(*) FILTER (WHERE status = 'Unanswered') AS unanswered, coalesce(sum(talking_min), 0) AS talk_minutes
 FROM {clean} WHERE direction = 'Incoming' GROUP BY 1, 2""",
+        "missed_call_returns": f"""
+WITH c AS (SELECT * FROM {clean}),
+m AS (SELECT row_id, call_date, caller, call_time AS missed_at,
+             (SELECT min(o.call_time) FROM c o WHERE o.direction = 'Outgoing' AND o.callee = c.caller
+                AND o.call_time >= c.call_time AND o.call_time <= c.call_time + INTERVAL 24 HOUR) AS returned_at
+      FROM c WHERE direction = 'Incoming' AND status = 'Unanswered' AND caller IS NOT NULL AND NOT {ext})
+SELECT row_id, call_date, caller, missed_at, returned_at,
+       {round_half_even_sql("epoch_us(returned_at - missed_at) / 60e6", 1)} AS minutes_to_return
+FROM m""",
         "top_callers": f"""
 SELECT CAST(row_number() OVER (ORDER BY calls DESC, caller) AS INTEGER) AS rank, caller, calls, talk_minutes
 FROM (SELECT caller, count(*) AS calls, sum(talking_min) AS talk_minutes FROM {clean}
@@ -336,5 +390,6 @@ DAILY_CALL_VOLUME_SQL = CALLS_SQL["daily_call_volume"]
 UNANSWERED_RATE_BY_DAY_SQL = CALLS_SQL["unanswered_rate_by_day"]
 TOP_CALLERS_SQL = CALLS_SQL["top_callers"]
 CALL_LOAD_BY_WEEKDAY_HOUR_SQL = CALLS_SQL["call_load_by_weekday_hour"]
+MISSED_CALL_RETURNS_SQL = CALLS_SQL["missed_call_returns"]
 CALL_REPORT_AUDIT_SQL = CALLS_SQL["call_report_audit"]
 LOAD_DAILY_CALL_REPORT_SQL = CALLS_SQL["load_daily_call_report"]

@@ -30,7 +30,7 @@ CASES = {
     "visit_data_quality": (dashboard.visit_data_quality_from, dashboard.VISIT_DATA_QUALITY_SQL),
 }
 for _name in ("CLEAN_CALLS", "CALL_DURATIONS", "INTERNAL_CALL_FLAGS", "DAILY_CALL_VOLUME",
-              "UNANSWERED_RATE_BY_DAY", "TOP_CALLERS", "CALL_LOAD_BY_WEEKDAY_HOUR", "CALL_REPORT_AUDIT", "LOAD_DAILY_CALL_REPORT"):
+              "UNANSWERED_RATE_BY_DAY", "TOP_CALLERS", "CALL_LOAD_BY_WEEKDAY_HOUR", "MISSED_CALL_RETURNS", "CALL_REPORT_AUDIT", "LOAD_DAILY_CALL_REPORT"):
     if hasattr(calls, _name + "_SQL"):
         CASES[_name.lower()] = (getattr(calls, _name.lower() + "_from"), getattr(calls, _name + "_SQL"))
 for _module in (reconcile, mail, staging):
