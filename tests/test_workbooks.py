@@ -56,3 +56,20 @@ def test_workbook_to_staging(spark, scratch):
         1001, "11.0", dt.date(2024, 1, 1), "Jane Doe", decimal.Decimal("1250.50"))
     assert (three["sno"], three["divno"], three["paydate"], three["amount"]) == (1002, None, dt.date(2024, 2, 29), None)
     assert one["matched"] is None and one["file_name"] == "upload_1.xlsx" and one["sheet_name"] == "Payments"
+
+
+def test_any_sheet_as_text_table(spark):
+    # Made-up cells of an upload with an unexpected extra column and a repeated header.
+    cells = spark.createDataFrame([
+        ("f.xlsx", "S", 0, 0, " Sno"), ("f.xlsx", "S", 0, 1, "Branch Code"), ("f.xlsx", "S", 0, 2, "SNO"),
+        ("f.xlsx", "S", 1, 0, "7"), ("f.xlsx", "S", 1, 1, "B-01"), ("f.xlsx", "S", 1, 2, "8"),
+        ("f.xlsx", "S", 2, 1, ""),
+    ], "file_name string, sheet_name string, row_no int, col_no int, cell_value string")
+    from regdesk.plans.staging import sheet_table
+
+    table = sheet_table(cells)
+    assert table.columns == ["file_name", "sheet_name", "row_no", "branchcode", "sno"]
+    rows = {r["row_no"]: (r["sno"], r["branchcode"]) for r in table.collect()}
+    assert rows == {1: ("7", "B-01"), 2: (None, None)}
+    typed = sheet_table(cells, normalize=False)
+    assert typed.columns[3:] == [" Sno", "Branch Code", "SNO"]
