@@ -31,10 +31,12 @@ def _as_col(c: Column | str) -> Column:
 
 
 def extension_caller(caller: Column | str) -> Column:
+    """The caller is a desk extension: a bare four-digit number or a name followed by one in brackets."""
     return F.coalesce(_as_col(caller).rlike(EXTENSION_CALLER), F.lit(False))
 
 
 def internal_route(details: Column | str) -> Column:
+    """The routing text shows one of the four internal routes (trunk hop ended by an extension, dialled or inbound to an extension, a bare extension)."""
     return F.coalesce(_as_col(details).rlike(INTERNAL_ROUTE), F.lit(False))
 
 
@@ -51,8 +53,10 @@ def self_ended(caller: Column | str, details: Column | str) -> Column:
 
 
 def internal_call(caller: Column | str, details: Column | str) -> Column:
+    """A call between two desks: an extension caller with an internal route, or that ended the call itself."""
     return extension_caller(caller) & (internal_route(details) | self_ended(caller, details))
 
 
 def agm_caller(caller: Column | str) -> Column:
+    """The caller is one of the registrar's own AGM lines (name starts with ``AGM``, case-sensitive)."""
     return F.coalesce(_as_col(caller).startswith(AGM_PREFIX), F.lit(False))

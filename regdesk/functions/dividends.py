@@ -26,6 +26,7 @@ def _as_col(c: Column | str) -> Column:
 
 
 def trimmed_divno(c: Column | str) -> Column:
+    """The typed dividend number without surrounding spaces."""
     return F.trim(_as_col(c))
 
 

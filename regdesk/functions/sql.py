@@ -14,10 +14,12 @@ WHITE_SPACE = r"[\s\x{0B}\x{85}\p{Z}]"
 
 
 def strip_space_sql(c: str) -> str:
+    """Remove surrounding white space, Unicode spaces included."""
     return f"regexp_replace({c}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')"
 
 
 def quoted_list(values: Sequence[str]) -> str:
+    """Values as a SQL list of string literals."""
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
@@ -37,11 +39,13 @@ def visit_time_sql(c: str = "visit_ts") -> str:
 
 
 def call_time_sql(c: str = "call_time") -> str:
+    """Call time text ``yyyy-MM-dd HH:mm:ss`` to a timestamp, NULL for any other text."""
     return (f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
             f"THEN TRY_CAST({c} AS TIMESTAMP) END)")
 
 
 def duration_seconds_sql(c: str) -> str:
+    """``H:MM:SS`` text to seconds, NULL for any other text."""
     shape = "'([0-9]+):([0-5][0-9]):([0-5][0-9])'"
     return (f"(CASE WHEN regexp_full_match({c}, {shape}) THEN "
             f"CAST(regexp_extract({c}, {shape}, 1) AS DOUBLE) * 3600 + "
@@ -57,6 +61,7 @@ def fold_text_sql(c: str) -> str:
 
 
 def dividend_number_sql(c: str = "divno") -> str:
+    """Typed dividend number to a whole number, NULL unless the trimmed text is a whole decimal numeral."""
     t = f"trim({c}, ' ')"
     return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.0*)?|\\.0+)') "
             f"THEN TRY_CAST(CASE WHEN regexp_replace({t}, '\\.[0-9]*$', '') IN ('', '+', '-') THEN '0' "

@@ -99,6 +99,7 @@ def split_by_direction(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def call_durations(legs: DataFrame) -> DataFrame:
+    """Ringing and talking durations of every call leg, once per ``row_id``: seconds, and talk minutes (0 for unanswered calls)."""
     talk = duration_seconds("talking")
     return distinct_legs(legs.select(
         "row_id",
@@ -109,6 +110,7 @@ def call_durations(legs: DataFrame) -> DataFrame:
 
 
 def internal_call_flags(legs: DataFrame) -> DataFrame:
+    """The internal-call tests of every call leg, once per ``row_id``, so a reviewer can see why a leg was dropped."""
     ext = extension_caller("caller")
     route = internal_route("details")
     own = self_ended("caller", "details")
@@ -134,6 +136,7 @@ def daily_call_volume(clean: DataFrame) -> DataFrame:
 
 
 def unanswered_rate_by_day(clean: DataFrame) -> DataFrame:
+    """Share of cleaned incoming calls left unanswered, per day."""
     incoming = clean.where(F.col("direction") == INCOMING)
     return (incoming.groupBy("call_date")
             .agg(F.count(F.lit(1)).alias("incoming"),

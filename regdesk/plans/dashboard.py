@@ -39,6 +39,7 @@ def feed_rows(visits: DataFrame, allowlist: Sequence[str] = AGENT_ALLOWLIST) ->
 
 
 def whole_minutes(c: str):
+    """Minutes rounded half-even to whole minutes as ``bigint``; NULL and NaN give NULL."""
     x = F.col(c)
     return F.when(~F.isnan(x), F.bround(x, 0)).try_cast("bigint")
 
@@ -58,18 +59,22 @@ def dashboard_feed(visits: DataFrame, allowlist: Sequence[str] = AGENT_ALLOWLIST
 
 
 def busiest_counters(visits: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` service counters with the most feed visits, ranked (ties by counter number)."""
     return top_k_counts(feed_rows(visits).select("counter_no"), "counter_no", k)
 
 
 def frequent_visitors(visits: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` visitors, by compared name, with the most feed visits, ranked."""
     return top_k_counts(feed_rows(visits).select(fold_text("visitor_name").alias("visitor")), "visitor", k)
 
 
 def common_issues(visits: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most common issues, by compared details text, ranked."""
     return top_k_counts(feed_rows(visits).select(fold_text("details").alias("issue")), "issue", k)
 
 
 def busiest_hours(visits: DataFrame) -> DataFrame:
+    """Feed visits per hour of the day of their readable visit time."""
     timed = feed_rows(visits).select(F.hour(parse_visit_time("visit_ts")).alias("hour"))
     return (timed.where(F.col("hour").isNotNull())
             .groupBy("hour").agg(F.count(F.lit(1)).alias("visits"))
@@ -85,10 +90,12 @@ def _mean_per_agent_and_overall(visits: DataFrame, column: str, name: str) -> Da
 
 
 def avg_wait(visits: DataFrame) -> DataFrame:
+    """Mean usable waiting time per agent and overall, with the visits behind each mean."""
     return _mean_per_agent_and_overall(visits, "wait_min", "avg_wait")
 
 
 def avg_service(visits: DataFrame) -> DataFrame:
+    """Mean usable serving time per agent and overall, with the visits behind each mean."""
     return _mean_per_agent_and_overall(visits, "serve_min", "avg_serve")
 
 
@@ -124,6 +131,7 @@ def wait_by_weekday_hour(visits: DataFrame) -> DataFrame:
 
 
 def counter_daily_load(visits: DataFrame) -> DataFrame:
+    """Visits and usable minutes served per counter and day."""
     served = F.when(usable_minutes("serve_min"), F.col("serve_min"))
     return (visits.where(F.col("counter_no").isNotNull())
             .groupBy(F.to_date("daily_date").alias("visit_date"), "counter_no")
@@ -147,6 +155,7 @@ def _month(c: str):
 
 
 def monthly_visit_summary(visits: DataFrame) -> DataFrame:
+    """Per month: visits, usable visits, mean waiting and serving minutes and distinct visitors."""
     valid = usable_minutes("wait_min") & usable_minutes("serve_min")
     return (visits.groupBy(_month("daily_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("visits"),
@@ -168,11 +177,13 @@ def distinct_visitors_approx(visits: DataFrame, lg_config_k: int = 14) -> DataFr
 
 
 def parse_visit_times(visits: DataFrame) -> DataFrame:
+    """Every visit with its parsed visit time and date (NULL when the text is unreadable)."""
     t = parse_visit_time("visit_ts")
     return visits.select("visit_id", "visit_ts", t.alias("visit_time"), F.to_date(t).alias("visit_date"))
 
 
 def valid_visit_durations(visits: DataFrame) -> DataFrame:
+    """Visits whose waiting and serving minutes are both usable."""
     return (visits.where(usable_minutes("wait_min") & usable_minutes("serve_min"))
             .select("visit_id", "username", "wait_min", "serve_min"))
 

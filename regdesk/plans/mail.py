@@ -36,10 +36,12 @@ def attachments(messages: DataFrame) -> DataFrame:
 
 
 def report_attachments(messages: DataFrame) -> DataFrame:
+    """One row per attachment of the report messages, numbered from 1 in stored order."""
     return attachments(report_messages(messages)).select("message_id", "position", "file_name", "content")
 
 
 def sanitize_subjects(messages: DataFrame) -> DataFrame:
+    """The folder name each subject maps to."""
     return (messages.where(F.col("subject").isNotNull())
             .select("message_id", "subject", subject_folder("subject").alias("folder")))
 
@@ -54,6 +56,7 @@ def named_attachments(messages: DataFrame, year: int = DEFAULT_REPORT_YEAR) -> D
 
 
 def attachment_names(messages: DataFrame, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
+    """Every attachment of every message with the folder and name the report store gives it."""
     return named_attachments(messages, year).drop("content")
 
 

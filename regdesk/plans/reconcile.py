@@ -39,14 +39,17 @@ def _ledger_dividends(ledger: DataFrame) -> DataFrame:
 
 
 def payment_preview(ledger: DataFrame, staging: DataFrame) -> DataFrame:
+    """Dry-run preview: each staged row once per matching ledger row as Matched, or once as Unmatched."""
     return matching.preview(ledger, staging)
 
 
 def matched_payments(ledger: DataFrame, staging: DataFrame) -> DataFrame:
+    """Staged rows that find their holder and dividend in the ledger, once per matching ledger row."""
     return payment_preview(ledger, staging).where(F.col("match_status") == matching.MATCHED)
 
 
 def unmatched_payments(ledger: DataFrame, staging: DataFrame) -> DataFrame:
+    """Staged rows with no ledger row for their holder and dividend, keyless rows included."""
     return payment_preview(ledger, staging).where(F.col("match_status") == matching.UNMATCHED)
 
 
@@ -60,6 +63,7 @@ def match_counts(preview: DataFrame) -> DataFrame:
 
 
 def mark_matched(ledger: DataFrame, staging: DataFrame) -> DataFrame:
+    """Staging with ``matched = 1`` on every row that matches the ledger; other rows keep their value."""
     return matching.mark_matched(ledger, staging)
 
 
@@ -69,6 +73,7 @@ def pending_payments(marked_staging: DataFrame) -> DataFrame:
 
 
 def pending_by_batch(marked_staging: DataFrame) -> DataFrame:
+    """Exception counts and amounts per payment file, after marking."""
     return (pending_payments(marked_staging).groupBy("batch_file")
             .agg(F.count(F.lit(1)).alias("pending_rows"),
                  F.sum("amount").cast("decimal(28,2)").alias("pending_amount")))
@@ -76,10 +81,12 @@ def pending_by_batch(marked_staging: DataFrame) -> DataFrame:
 
 def apply_payments(ledger: DataFrame, staging: DataFrame, method_code: int | None = DEFAULT_METHOD_CODE,
                    profile: str = "full", duplicates: str = "latest") -> DataFrame:
+    """The ledger after applying the staged payments (see ``operators.matching.apply_payments``)."""
     return matching.apply_payments(ledger, staging, method_code, profile, duplicates)
 
 
 def staged_dividends(staging: DataFrame) -> DataFrame:
+    """Distinct dividend numbers a payment file names."""
     return matching.staged_dividends(matching.with_dividend_no(staging))
 
 
@@ -215,6 +222,7 @@ def list_payment_methods(methods: DataFrame, search: str | None = DEFAULT_METHOD
 
 
 def unpaid_dividends(ledger: DataFrame) -> DataFrame:
+    """Per dividend: unpaid ledger rows, distinct unpaid holders and the unpaid amount."""
     unpaid = F.col("paid") == 0
     return (ledger.groupBy("dividend_no")
             .agg(F.count(F.when(unpaid, 1)).alias("unpaid_rows"),

@@ -27,6 +27,7 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
+    """Apply ``RECOMMENDED_CONF`` to a session and return it."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     return spark

@@ -31,6 +31,7 @@ def report_day(as_of: dt.datetime) -> dt.date:
 
 
 def daily_report_name(as_of: dt.datetime) -> str:
+    """File name of the report a run at ``as_of`` reads."""
     return report_file_name(report_day(as_of))
 
 

@@ -14,6 +14,7 @@ SHEET_CELLS = "sheet_cells"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -33,6 +33,7 @@ def stream_payment_matching(staging: DataFrame, ledger: DataFrame, target: str,
 
 
 def read_matched_stream(spark: SparkSession, target: str) -> DataFrame:
+    """Every tagged row written by ``stream_payment_matching``."""
     return spark.read.parquet(target).drop("epoch")
 
 
