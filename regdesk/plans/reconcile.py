@@ -246,6 +246,28 @@ def payments_by_method_month(ledger: DataFrame, methods: DataFrame) -> DataFrame
                  F.sum("amount").cast("decimal(28,2)").alias("amount")))
 
 
+def holder_statement(ledger: DataFrame, methods: DataFrame) -> DataFrame:
+    """A holder's statement, one row per (shareholder, dividend) over distinct
+    ledger rows: shares and amount entitled, whether any row is paid, the
+    latest payment date and the method of that latest payment, labelled by
+    its description (the code as text when unlisted, ``unknown`` when none),
+    so the desk answers a holder from one lookup."""
+    per_dividend = (ledger.distinct()
+                    .groupBy("shareholder_no", "dividend_no")
+                    .agg(F.sum("shares").alias("shares"),
+                         F.sum("amount").cast("decimal(28,2)").alias("amount"),
+                         F.max("paid").alias("paid"),
+                         F.max("payment_date").alias("last_payment"),
+                         F.max(F.struct("payment_date", "method_code")).alias("_latest")))
+    labels = method_labels(methods)
+    code = F.col("_latest.method_code")
+    joined = per_dividend.join(labels, code == labels["code"], "left")
+    return joined.select(
+        "shareholder_no", "dividend_no", "shares", "amount", "paid", "last_payment",
+        F.when(code.isNull(), F.lit(UNKNOWN_METHOD))
+        .otherwise(F.coalesce("description", code.cast("string"))).alias("method"))
+
+
 def holder_outstanding(ledger: DataFrame) -> DataFrame:
     """Per shareholder: dividends entitled, paid and unpaid amount owed, over
     distinct ledger rows. Aggregated per (holder, dividend) first, then per
@@ -396,6 +418,10 @@ def payments_by_method_month_from(spark: SparkSession, folder: str) -> DataFrame
     return payments_by_method_month(_ledger(spark, folder), _methods(spark, folder))
 
 
+def holder_statement_from(spark: SparkSession, folder: str) -> DataFrame:
+    return holder_statement(_ledger(spark, folder), _methods(spark, folder))
+
+
 def holder_outstanding_from(spark: SparkSession, folder: str) -> DataFrame:
     return holder_outstanding(_ledger(spark, folder))
 
@@ -567,6 +593,18 @@ SELECT CAST(date_trunc('month', x.payment_date) AS DATE) AS month,
        count(*) AS payments, sum(x.amount) AS amount
 FROM dividend_ledger x LEFT JOIN payment_methods m ON m.code = x.method_code
 WHERE x.paid = 1 AND x.payment_date IS NOT NULL GROUP BY 1, 2""",
+        "holder_statement": """
+WITH d AS (SELECT *, max(payment_date) OVER (PARTITION BY shareholder_no, dividend_no) AS lp
+           FROM (SELECT DISTINCT * FROM dividend_ledger)),
+g AS (SELECT shareholder_no, dividend_no, sum(shares) AS shares, sum(amount) AS amount, max(paid) AS paid,
+             max(payment_date) AS last_payment,
+             CASE WHEN max(payment_date) IS NULL THEN max(method_code)
+                  ELSE max(method_code) FILTER (WHERE payment_date = lp) END AS latest_code
+      FROM d GROUP BY shareholder_no, dividend_no)
+SELECT shareholder_no, dividend_no, shares, amount, paid, last_payment,
+       CASE WHEN latest_code IS NULL THEN 'unknown'
+            ELSE coalesce(m.description, CAST(latest_code AS VARCHAR)) END AS method
+FROM g LEFT JOIN payment_methods m ON m.code = g.latest_code""",
         "holder_outstanding": """
 SELECT shareholder_no, count(DISTINCT dividend_no) AS entitled,
        count(DISTINCT dividend_no) FILTER (WHERE paid = 1) AS paid_dividends,
@@ -600,3 +638,4 @@ LIST_PAYMENT_METHODS_SQL = RECONCILE_SQL["list_payment_methods"]
 UNPAID_DIVIDENDS_SQL = RECONCILE_SQL["unpaid_dividends"]
 PAYMENTS_BY_METHOD_MONTH_SQL = RECONCILE_SQL["payments_by_method_month"]
 HOLDER_OUTSTANDING_SQL = RECONCILE_SQL["holder_outstanding"]
+HOLDER_STATEMENT_SQL = RECONCILE_SQL["holder_statement"]
