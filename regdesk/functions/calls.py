@@ -24,6 +24,8 @@ BARE_EXTENSION = r"^[0-9]{4}\z"
 ENDED_BY = "Ended by "
 # Callers whose names start with this prefix are the registrar's own AGM lines.
 AGM_PREFIX = "AGM"
+# The last bracketed extension in the routing text: where the call ended up.
+LAST_ROUTED_EXTENSION = r"(?s).*\(([0-9]{4})\)"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -35,6 +37,17 @@ def extension_caller(caller: Column | str) -> Column:
     return F.coalesce(_as_col(caller).rlike(EXTENSION_CALLER), F.lit(False))
 
 
+def handling_extension(callee: Column | str, details: Column | str) -> Column:
+    """The desk extension that took an incoming call: the last bracketed
+    extension in the routing text (``... Ended by Registry (1064)``), else the
+    callee or the whole routing text when it is a bare four-digit extension,
+    else NULL."""
+    routed = F.nullif(F.regexp_extract(_as_col(details), LAST_ROUTED_EXTENSION, 1), F.lit(""))
+    bare_callee = F.when(_as_col(callee).rlike(BARE_EXTENSION), _as_col(callee))
+    bare_details = F.when(_as_col(details).rlike(BARE_EXTENSION), _as_col(details))
+    return F.coalesce(routed, bare_callee, bare_details)
+
+
 def internal_route(details: Column | str) -> Column:
     """The routing text shows one of the four internal routes (trunk hop ended by an extension, dialled or inbound to an extension, a bare extension)."""
     return F.coalesce(_as_col(details).rlike(INTERNAL_ROUTE), F.lit(False))

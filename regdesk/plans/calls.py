@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regdesk.functions.calls import (
-    agm_caller, extension_caller, internal_call, internal_route, self_ended,
+    agm_caller, extension_caller, handling_extension, internal_call, internal_route, self_ended,
 )
 from regdesk.functions.times import (
     duration_seconds, parse_call_time, report_date_from_name, round_half_even,
@@ -87,9 +87,17 @@ def clean_legs(legs: DataFrame) -> DataFrame:
     )
 
 
-def clean_calls(legs: DataFrame) -> DataFrame:
-    """The cleaned 'all' table: one row per kept ``row_id``, every direction."""
-    return distinct_legs(clean_legs(legs))
+def clean_calls(legs: DataFrame, columns: tuple[str, ...] = CLEAN_COLUMNS) -> DataFrame:
+    """The cleaned 'all' table: one row per kept ``row_id``, every direction.
+
+    ``columns`` narrows the cleaned rows before copies are removed (``row_id``
+    is always kept). Copies of a ``row_id`` are identical, so the narrowed
+    ``distinct`` still leaves one row per call, while the shuffle carries only
+    the columns a measure reads; Catalyst cannot prune a projection through
+    ``distinct`` by itself, so measures pass the columns they use.
+    """
+    kept = ("row_id",) + tuple(c for c in columns if c != "row_id")
+    return distinct_legs(clean_legs(legs).select(*kept))
 
 
 def split_by_direction(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -125,6 +133,10 @@ def exact_minutes_sum(c: str) -> F.Column:
     return F.sum(F.col(c).cast("decimal(20,2)")).cast("double")
 
 
+# Cleaned columns daily_call_volume reads.
+DAILY_CALL_VOLUME_COLUMNS = ('call_date', 'direction', 'status', 'talking_min')
+
+
 def daily_call_volume(clean: DataFrame) -> DataFrame:
     """Calls per day and direction of cleaned calls."""
     status = F.col("status")
@@ -135,6 +147,10 @@ def daily_call_volume(clean: DataFrame) -> DataFrame:
                  F.coalesce(exact_minutes_sum("talking_min"), F.lit(0.0)).alias("talk_minutes")))
 
 
+# Cleaned columns unanswered_rate_by_day reads.
+UNANSWERED_RATE_BY_DAY_COLUMNS = ('call_date', 'direction', 'status')
+
+
 def unanswered_rate_by_day(clean: DataFrame) -> DataFrame:
     """Share of cleaned incoming calls left unanswered, per day."""
     incoming = clean.where(F.col("direction") == INCOMING)
@@ -144,6 +160,10 @@ def unanswered_rate_by_day(clean: DataFrame) -> DataFrame:
             .withColumn("rate", F.col("unanswered") / F.col("incoming")))
 
 
+# Cleaned columns call_load_by_weekday_hour reads.
+CALL_LOAD_BY_WEEKDAY_HOUR_COLUMNS = ('call_time', 'direction', 'status', 'talking_min')
+
+
 def call_load_by_weekday_hour(clean: DataFrame) -> DataFrame:
     """Incoming calls by weekday (1 = Monday) and hour, with how many went
     unanswered and the talk time, for staffing the phone desk."""
@@ -155,6 +175,33 @@ def call_load_by_weekday_hour(clean: DataFrame) -> DataFrame:
                  F.coalesce(exact_minutes_sum("talking_min"), F.lit(0.0)).alias("talk_minutes")))
 
 
+# Cleaned columns extension_call_handling reads.
+EXTENSION_CALL_HANDLING_COLUMNS = ('call_date', 'callee', 'direction', 'status', 'details', 'talking_min')
+
+
+def extension_call_handling(clean: DataFrame) -> DataFrame:
+    """Incoming calls per day and desk extension that took them (read from the
+    routing text), with how many were answered and missed and the talk time.
+    Calls whose route names no desk stay in a row with a NULL extension, so the
+    day's rows add up to all its incoming calls.
+
+    One hash aggregation on (day, extension): partial counts are combined in
+    each task before the shuffle, so a desk that takes a third of all calls
+    sends one partial row per task, not its calls.
+    """
+    incoming = clean.where(F.col("direction") == INCOMING)
+    status = F.col("status")
+    return (incoming.groupBy("call_date", handling_extension("callee", "details").alias("extension"))
+            .agg(F.count(F.lit(1)).alias("calls"),
+                 F.count(F.when(status == "Answered", 1)).alias("answered"),
+                 F.count(F.when(status == "Unanswered", 1)).alias("unanswered"),
+                 F.coalesce(exact_minutes_sum("talking_min"), F.lit(0.0)).alias("talk_minutes")))
+
+
+# Cleaned columns missed_call_returns reads.
+MISSED_CALL_RETURNS_COLUMNS = ('call_date', 'call_time', 'caller', 'callee', 'direction', 'status')
+
+
 def missed_call_returns(clean: DataFrame, within_hours: int = 24) -> DataFrame:
     """Every unanswered incoming call from an outside number, with the first
     outgoing call to that number at or after it within ``within_hours`` hours
@@ -196,6 +243,10 @@ def missed_call_returns(clean: DataFrame, within_hours: int = 24) -> DataFrame:
                         / 60e6, 1).alias("minutes_to_return"))
 
 
+# Cleaned columns top_callers reads.
+TOP_CALLERS_COLUMNS = ('caller', 'direction', 'talking_min')
+
+
 def top_callers(clean: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` outside numbers that called in most often."""
     outside = clean.where((F.col("direction") == INCOMING) & F.col("caller").isNotNull()
@@ -204,6 +255,10 @@ def top_callers(clean: DataFrame, k: int = 20) -> DataFrame:
                         extra_aggs=[exact_minutes_sum("talking_min").alias("talk_minutes")])
 
 
+# Cleaned columns distinct_callers_approx reads.
+DISTINCT_CALLERS_APPROX_COLUMNS = ('call_date', 'caller', 'direction')
+
+
 def distinct_callers_approx(clean: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct incoming callers per day from HyperLogLog sketches."""
     incoming = clean.where((F.col("direction") == INCOMING) & F.col("caller").isNotNull())
@@ -274,27 +329,31 @@ def internal_call_flags_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_call_volume_from(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_call_volume(clean_calls(_legs(spark, folder)))
+    return daily_call_volume(clean_calls(_legs(spark, folder), DAILY_CALL_VOLUME_COLUMNS))
 
 
 def unanswered_rate_by_day_from(spark: SparkSession, folder: str) -> DataFrame:
-    return unanswered_rate_by_day(clean_calls(_legs(spark, folder)))
+    return unanswered_rate_by_day(clean_calls(_legs(spark, folder), UNANSWERED_RATE_BY_DAY_COLUMNS))
 
 
 def call_load_by_weekday_hour_from(spark: SparkSession, folder: str) -> DataFrame:
-    return call_load_by_weekday_hour(clean_calls(_legs(spark, folder)))
+    return call_load_by_weekday_hour(clean_calls(_legs(spark, folder), CALL_LOAD_BY_WEEKDAY_HOUR_COLUMNS))
+
+
+def extension_call_handling_from(spark: SparkSession, folder: str) -> DataFrame:
+    return extension_call_handling(clean_calls(_legs(spark, folder), EXTENSION_CALL_HANDLING_COLUMNS))
 
 
 def missed_call_returns_from(spark: SparkSession, folder: str) -> DataFrame:
-    return missed_call_returns(clean_calls(_legs(spark, folder)))
+    return missed_call_returns(clean_calls(_legs(spark, folder), MISSED_CALL_RETURNS_COLUMNS))
 
 
 def top_callers_from(spark: SparkSession, folder: str) -> DataFrame:
-    return top_callers(clean_calls(_legs(spark, folder)))
+    return top_callers(clean_calls(_legs(spark, folder), TOP_CALLERS_COLUMNS))
 
 
 def distinct_callers_approx_from(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_callers_approx(clean_calls(_legs(spark, folder)))
+    return distinct_callers_approx(clean_calls(_legs(spark, folder), DISTINCT_CALLERS_APPROX_COLUMNS))
 
 
 def call_report_audit_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,6 +415,14 @@ FROM {clean} WHERE direction = 'Incoming' GROUP BY call_date""",
         "call_load_by_weekday_hour": f"""
 SELECT CAST(isodow(call_time) AS INTEGER) AS weekday, CAST(hour(call_time) AS INTEGER) AS hour, count(*) AS calls,
        count(*) FILTER (WHERE status = 'Unanswered') AS unanswered, coalesce(sum(talking_min), 0) AS talk_minutes
+FROM {clean} WHERE direction = 'Incoming' GROUP BY 1, 2""",
+        "extension_call_handling": f"""
+SELECT call_date,
+       coalesce(nullif(regexp_extract(details, '(?s).*\\(([0-9]{{4}})\\)', 1), ''),
+                CASE WHEN regexp_full_match(callee, '[0-9]{{4}}') THEN callee END,
+                CASE WHEN regexp_full_match(details, '[0-9]{{4}}') THEN details END) AS extension,
+       count(*) AS calls, count(*) FILTER (WHERE status = 'Answered') AS answered,
+       count(*) FILTER (WHERE status = 'Unanswered') AS unanswered, coalesce(sum(talking_min), 0) AS talk_minutes
 FROM {clean} WHERE direction = 'Incoming' GROUP BY 1, 2""",
         "missed_call_returns": f"""
 WITH c AS (SELECT * FROM {clean}),
@@ -394,5 +461,6 @@ UNANSWERED_RATE_BY_DAY_SQL = CALLS_SQL["unanswered_rate_by_day"]
 TOP_CALLERS_SQL = CALLS_SQL["top_callers"]
 CALL_LOAD_BY_WEEKDAY_HOUR_SQL = CALLS_SQL["call_load_by_weekday_hour"]
 MISSED_CALL_RETURNS_SQL = CALLS_SQL["missed_call_returns"]
+EXTENSION_CALL_HANDLING_SQL = CALLS_SQL["extension_call_handling"]
 CALL_REPORT_AUDIT_SQL = CALLS_SQL["call_report_audit"]
 LOAD_DAILY_CALL_REPORT_SQL = CALLS_SQL["load_daily_call_report"]

@@ -39,6 +39,29 @@ def test_internal_call_cases(spark):
         assert r["got"] is r["expected"], (r["caller"], r["details"])
 
 
+# Callee, routing details and the desk extension that took the call. The names
+# and extensions are made up for the test.
+HANDLING_CASES = [
+    ("0700000001", "Inbound: Desk (1065) → Queue → Ended by Registry (1050)", "1050"),
+    ("0700000001", "Dialed: Mañana Desk (1091) → Answered by Mañana Desk (1091)", "1091"),
+    ("1063", "Ended by Registry (1064)", "1064"),
+    ("1063", None, "1063"),
+    ("0700000001", "1056", "1056"),
+    ("0700000001", "Call answered by queue; caller asked about dividend", None),
+    ("0700000001", "Desk (1001)\nline two → Ended by Desk (1002)\n", "1002"),
+    ("0700000001", "Ended by Desk (12345)", None),
+    ("10631", None, None),
+    (None, None, None),
+]
+
+
+def test_handling_extension_cases(spark):
+    df = spark.createDataFrame(HANDLING_CASES, "callee string, details string, expected string")
+    rows = df.select("details", "expected", C.handling_extension("callee", "details").alias("got")).collect()
+    for r in rows:
+        assert r["got"] == r["expected"], r["details"]
+
+
 def test_agm_prefix_is_case_sensitive(spark):
     df = spark.createDataFrame([("AGM line",), ("agm line",), (None,)], "caller string")
     assert [r[0] for r in df.select(C.agm_caller("caller")).collect()] == [True, False, False]
