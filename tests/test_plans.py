@@ -35,6 +35,18 @@ def test_call_cleaning_reads_only_needed_columns(spark):
     assert text.count("Exchange") == 1
 
 
+def test_call_measures_shuffle_only_the_columns_they_read(spark):
+    legs = read_table(spark, folder(), "call_legs")
+    text = plan(calls.extension_call_handling(calls.clean_calls(legs, calls.EXTENSION_CALL_HANDLING_COLUMNS)))
+    schema = text.split("ReadSchema:")[1].split("\n")[0]
+    assert "ringing" not in schema and "report_file" not in schema
+    assert text.count("Exchange") == 2
+    # The measure's direction filter joins the cleaning filter before the dedupe shuffle.
+    before_shuffle = text.split("Exchange")[-1]
+    scan_filter = [line for line in before_shuffle.splitlines() if "Filter (" in line]
+    assert scan_filter and "Incoming" in scan_filter[0]
+
+
 def test_ledger_update_prunes_by_dividend_and_keeps_other_rows_local(spark):
     ledger = read_table(spark, folder(), "dividend_ledger")
     staging = read_table(spark, folder(), "payment_staging")
