@@ -202,7 +202,7 @@ def extension_call_handling(clean: DataFrame) -> DataFrame:
 MISSED_CALL_RETURNS_COLUMNS = ('call_date', 'call_time', 'caller', 'callee', 'direction', 'status')
 
 
-def missed_call_returns(clean: DataFrame, within_hours: int = 24) -> DataFrame:
+def missed_call_returns(clean: DataFrame, within_hours: int = 24, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every unanswered incoming call from an outside number, with the first
     outgoing call to that number at or after it within ``within_hours`` hours
     (at most 24), so the desk can see which missed callers were never called
@@ -212,7 +212,8 @@ def missed_call_returns(clean: DataFrame, within_hours: int = 24) -> DataFrame:
     and returns of one number and day are ordered in a window (a group bounded
     by one line's calls in one day), which gives the next return the same day;
     the first return of the following day comes from a per-(number, day)
-    aggregate joined on its unique key.
+    aggregate joined on its unique key. ``carry`` names further columns of
+    the missed calls to keep in the result.
     """
     from pyspark.sql import Window
 
@@ -221,16 +222,17 @@ def missed_call_returns(clean: DataFrame, within_hours: int = 24) -> DataFrame:
     missed = (clean.where((F.col("direction") == INCOMING) & (F.col("status") == "Unanswered")
                           & F.col("caller").isNotNull() & ~extension_caller("caller"))
               .select("row_id", F.col("caller").alias("number"), "call_date", F.col("call_time").alias("t"),
-                      F.lit(None).cast("timestamp_ntz").alias("ret"), F.lit(0).alias("kind")))
+                      F.lit(None).cast("timestamp_ntz").alias("ret"), F.lit(0).alias("kind"), *carry))
     returns = (clean.where((F.col("direction") == OUTGOING) & F.col("callee").isNotNull())
                .select(F.lit(None).cast("bigint").alias("row_id"), F.col("callee").alias("number"), "call_date",
-                       F.col("call_time").alias("t"), F.col("call_time").alias("ret"), F.lit(1).alias("kind")))
+                       F.col("call_time").alias("t"), F.col("call_time").alias("ret"), F.lit(1).alias("kind"),
+                       *[F.lit(None).cast(clean.schema[c].dataType).alias(c) for c in carry]))
     later_same_day = (Window.partitionBy("number", "call_date").orderBy("t", "kind")
                       .rowsBetween(1, Window.unboundedFollowing))
     with_next = (missed.unionByName(returns)
                  .withColumn("same_day", F.min("ret").over(later_same_day))
                  .where(F.col("kind") == 0))
-    next_day_first = (returns.groupBy("number", F.date_sub("call_date", 1).alias("call_date"))
+    next_day_first = (returns.drop(*carry).groupBy("number", F.date_sub("call_date", 1).alias("call_date"))
                       .agg(F.min("ret").alias("next_day")))
     found = with_next.join(next_day_first, ["number", "call_date"], "left")
     first = F.coalesce("same_day", "next_day")
@@ -240,7 +242,30 @@ def missed_call_returns(clean: DataFrame, within_hours: int = 24) -> DataFrame:
         "row_id", "call_date", F.col("number").alias("caller"), F.col("t").alias("missed_at"),
         returned_at.alias("returned_at"),
         round_half_even((F.unix_micros(returned_at.cast("timestamp")) - F.unix_micros(F.col("t").cast("timestamp")))
-                        / 60e6, 1).alias("minutes_to_return"))
+                        / 60e6, 1).alias("minutes_to_return"), *carry)
+
+
+# Cleaned columns missed_calls_by_extension reads.
+MISSED_CALLS_BY_EXTENSION_COLUMNS = MISSED_CALL_RETURNS_COLUMNS + ("details",)
+
+
+def missed_calls_by_extension(clean: DataFrame, within_hours: int = 24) -> DataFrame:
+    """Per day and desk extension the missed call rang (read from the routing
+    text, as in ``extension_call_handling``): unanswered incoming calls from
+    outside numbers, how many were called back within ``within_hours`` hours,
+    how many were not, and the longest wait in minutes before a call back.
+
+    The extension rides along the forward lookup of ``missed_call_returns``,
+    so no join back to the calls is needed; the per-desk totals are one hash
+    aggregation with partial counts combined before the shuffle.
+    """
+    with_desk = clean.withColumn("extension", handling_extension("callee", "details"))
+    found = missed_call_returns(with_desk, within_hours, carry=("extension",))
+    return (found.groupBy("call_date", "extension")
+            .agg(F.count(F.lit(1)).alias("missed"),
+                 F.count("returned_at").alias("returned"),
+                 F.count(F.when(F.col("returned_at").isNull(), 1)).alias("not_returned"),
+                 F.max("minutes_to_return").alias("longest_wait_min")))
 
 
 # Cleaned columns top_callers reads.
@@ -348,6 +373,10 @@ def missed_call_returns_from(spark: SparkSession, folder: str) -> DataFrame:
     return missed_call_returns(clean_calls(_legs(spark, folder), MISSED_CALL_RETURNS_COLUMNS))
 
 
+def missed_calls_by_extension_from(spark: SparkSession, folder: str) -> DataFrame:
+    return missed_calls_by_extension(clean_calls(_legs(spark, folder), MISSED_CALLS_BY_EXTENSION_COLUMNS))
+
+
 def top_callers_from(spark: SparkSession, folder: str) -> DataFrame:
     return top_callers(clean_calls(_legs(spark, folder), TOP_CALLERS_COLUMNS))
 
@@ -433,6 +462,20 @@ m AS (SELECT row_id, call_date, caller, call_time AS missed_at,
 SELECT row_id, call_date, caller, missed_at, returned_at,
        {round_half_even_sql("epoch_us(returned_at - missed_at) / 60e6", 1)} AS minutes_to_return
 FROM m""",
+        "missed_calls_by_extension": f"""
+WITH c AS (SELECT * FROM {clean}),
+m AS (SELECT call_date,
+             coalesce(nullif(regexp_extract(details, '(?s).*\\(([0-9]{{4}})\\)', 1), ''),
+                      CASE WHEN regexp_full_match(callee, '[0-9]{{4}}') THEN callee END,
+                      CASE WHEN regexp_full_match(details, '[0-9]{{4}}') THEN details END) AS extension,
+             call_time AS missed_at,
+             (SELECT min(o.call_time) FROM c o WHERE o.direction = 'Outgoing' AND o.callee = c.caller
+                AND o.call_time >= c.call_time AND o.call_time <= c.call_time + INTERVAL 24 HOUR) AS returned_at
+      FROM c WHERE direction = 'Incoming' AND status = 'Unanswered' AND caller IS NOT NULL AND NOT {ext})
+SELECT call_date, extension, count(*) AS missed, count(returned_at) AS returned,
+       count(*) FILTER (WHERE returned_at IS NULL) AS not_returned,
+       max({round_half_even_sql("epoch_us(returned_at - missed_at) / 60e6", 1)}) AS longest_wait_min
+FROM m GROUP BY 1, 2""",
         "top_callers": f"""
 SELECT CAST(row_number() OVER (ORDER BY calls DESC, caller) AS INTEGER) AS rank, caller, calls, talk_minutes
 FROM (SELECT caller, count(*) AS calls, sum(talking_min) AS talk_minutes FROM {clean}
@@ -462,5 +505,6 @@ TOP_CALLERS_SQL = CALLS_SQL["top_callers"]
 CALL_LOAD_BY_WEEKDAY_HOUR_SQL = CALLS_SQL["call_load_by_weekday_hour"]
 MISSED_CALL_RETURNS_SQL = CALLS_SQL["missed_call_returns"]
 EXTENSION_CALL_HANDLING_SQL = CALLS_SQL["extension_call_handling"]
+MISSED_CALLS_BY_EXTENSION_SQL = CALLS_SQL["missed_calls_by_extension"]
 CALL_REPORT_AUDIT_SQL = CALLS_SQL["call_report_audit"]
 LOAD_DAILY_CALL_REPORT_SQL = CALLS_SQL["load_daily_call_report"]

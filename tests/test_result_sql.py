@@ -31,7 +31,7 @@ CASES = {
 }
 for _name in ("CLEAN_CALLS", "CALL_DURATIONS", "INTERNAL_CALL_FLAGS", "DAILY_CALL_VOLUME",
               "UNANSWERED_RATE_BY_DAY", "TOP_CALLERS", "CALL_LOAD_BY_WEEKDAY_HOUR", "EXTENSION_CALL_HANDLING",
-              "MISSED_CALL_RETURNS", "CALL_REPORT_AUDIT", "LOAD_DAILY_CALL_REPORT"):
+              "MISSED_CALLS_BY_EXTENSION", "MISSED_CALL_RETURNS", "CALL_REPORT_AUDIT", "LOAD_DAILY_CALL_REPORT"):
     if hasattr(calls, _name + "_SQL"):
         CASES[_name.lower()] = (getattr(calls, _name.lower() + "_from"), getattr(calls, _name + "_SQL"))
 for _module in (reconcile, mail, staging):
