@@ -1,5 +1,6 @@
-"""Missed calls, their call backs and the desk they rang, checked against a
-brute-force search over small hand-made cleaned calls, odd ones included."""
+"""Missed calls, their call backs and the desk they rang, and calls per desk
+with one desk taking a third of them, checked against brute-force results
+over small hand-made cleaned calls, odd ones included."""
 
 import datetime as dt
 
@@ -77,3 +78,27 @@ def test_missed_calls_by_extension(spark):
         "1006": (150, 150, 0, 330.0),
         "1007": (150, 150, 0, 329.0),
     }
+
+
+def test_hot_desk_takes_a_third_of_the_calls(spark):
+    rows = []
+    for i in range(3000):
+        desk = "1001" if i % 3 == 0 else f"{1100 + i % 40}"
+        status = "Unanswered" if i % 7 == 0 else "Answered"
+        rows.append((i, DAY + dt.timedelta(minutes=i), (DAY + dt.timedelta(minutes=i)).date(), A, "0700009999",
+                     "Incoming", status, f"Inbound: Desk (1000) → Ended by Desk ({desk})",
+                     0.0 if status == "Unanswered" else 1.25))
+    clean = spark.createDataFrame(rows, "row_id bigint, call_time timestamp_ntz, call_date date, caller string, "
+                                        "callee string, direction string, status string, details string, "
+                                        "talking_min double").repartition(8)
+    want = {}
+    for _, _, day, _, _, _, status, details, minutes in rows:
+        key = (day, details[-5:-1])
+        calls_, answered, unanswered, talk = want.get(key, (0, 0, 0, 0.0))
+        want[key] = (calls_ + 1, answered + (status == "Answered"), unanswered + (status == "Unanswered"),
+                     talk + minutes)
+    got = {(r["call_date"], r["extension"]): (r["calls"], r["answered"], r["unanswered"], r["talk_minutes"])
+           for r in calls.extension_call_handling(clean).collect()}
+    assert got.keys() == want.keys()
+    for key, (c, a, u, t) in want.items():
+        assert got[key][:3] == (c, a, u) and abs(got[key][3] - t) < 1e-9, key
