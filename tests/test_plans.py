@@ -47,6 +47,13 @@ def test_call_measures_shuffle_only_the_columns_they_read(spark):
     assert scan_filter and "Incoming" in scan_filter[0]
 
 
+def test_missed_calls_per_desk_need_no_join_back_to_the_calls(spark):
+    legs = read_table(spark, folder(), "call_legs")
+    text = plan(calls.missed_calls_by_extension(calls.clean_calls(legs, calls.MISSED_CALLS_BY_EXTENSION_COLUMNS)))
+    joins = [line for line in text.splitlines() if "Join" in line]
+    assert len(joins) == 1 and "row_id" not in joins[0]
+
+
 def test_ledger_update_prunes_by_dividend_and_keeps_other_rows_local(spark):
     ledger = read_table(spark, folder(), "dividend_ledger")
     staging = read_table(spark, folder(), "payment_staging")
