@@ -79,75 +79,65 @@ def _repeated_words(w: Column) -> Column:
     return _let(grams, of).cast("long")
 
 
-def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``measures`` of everything the rules may name.
-
-    A null or empty text has no words and every measure is 0.
-    """
+def _measures(text: str) -> Column:
+    """Struct of everything that the rules may name, but for the shares."""
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n", -1), lambda line: F.length(F.btrim(line, F.lit(SPACES))) > 0)
-    found = lambda words, lines: F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        F.size(F.regexp_extract_all(body, F.lit(SYMBOLS), F.lit(0))).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        _repeated_words(words).alias("n_repeat_words"),
-        F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-        F.size(lines).cast("long").alias("n_lines"),
-    )
     words = F.when(F.length(F.btrim(body, F.lit(SPACES))) > 0,
                    F.split(F.btrim(body, F.lit(SPACES)), SPACE_RUN, -1)).otherwise(F.array().cast("array<string>"))
-    counts = docs.withColumn("_counts", _let(words, lambda w: _let(lines, lambda l: found(w, l))))
-    c = lambda name: F.col("_counts")[name]
-    share = lambda part, whole: F.when(c(whole) > 0, c(part) / c(whole)).otherwise(0.0)
-    return counts.withColumn("measures", F.struct(
-        "_counts.*",
-        share("word_chars", "n_words").alias("mean_word_chars"),
-        share("n_symbols", "n_words").alias("symbols_per_word"),
-        share("n_stop_words", "n_words").alias("stop_word_share"),
-        share("n_dup_lines", "n_lines").alias("dup_line_share"),
-    )).drop("_counts")
-
-
-def failed_rules(rules: tuple[Rule, ...] = RULES) -> Column:
-    """Names of the rules that a row with ``measures`` breaks, in table order."""
-    m = lambda name: F.col("measures")[name]
+    found = lambda w, l: F.struct(
+        F.size(w).cast("long").alias("n_words"),
+        F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+        F.size(F.regexp_extract_all(body, F.lit(SYMBOLS), F.lit(0))).cast("long").alias("n_symbols"),
+        (F.size(l) - F.size(F.array_distinct(l))).cast("long").alias("n_dup_lines"),
+        _repeated_words(w).alias("n_repeat_words"),
+        F.size(F.filter(w, lambda word: word.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(l).cast("long").alias("n_lines"),
+    )
+    return _let(words, lambda w: _let(lines, lambda l: found(w, l)))
 
-    def broken(rule: Rule) -> Column:
-        tests = [m(rule.measure) < rule.least] * (rule.least is not None)
-        tests += [m(rule.measure) > rule.most] * (rule.most is not None)
-        return (m("n_words") >= rule.from_words) & reduce(lambda a, b: a | b, tests)
 
-    return F.array_compact(F.array(*(F.when(broken(r), F.lit(r.name)) for r in rules)))
+def failed_rules(m: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """Names of the rules that the measures ``m`` break, in table order."""
+    share = lambda part, whole: F.when(m[whole] > 0, m[part] / m[whole]).otherwise(0.0)
+    value = {
+        "mean_word_chars": share("word_chars", "n_words"),
+        "symbols_per_word": share("n_symbols", "n_words"),
+        "stop_word_share": share("n_stop_words", "n_words"),
+        "dup_line_share": share("n_dup_lines", "n_lines"),
+    }
 
+    def broken(rule: Rule) -> Column:
+        measure = value[rule.measure] if rule.measure in value else m[rule.measure]
+        tests = [measure < rule.least] * (rule.least is not None) + [measure > rule.most] * (rule.most is not None)
+        return (m["n_words"] >= rule.from_words) & reduce(lambda a, b: a | b, tests)
 
-def repeats_itself(most_percent: int = 20) -> Column:
-    """True if over ``most_percent`` of the words lie in repeated windows."""
-    m = F.col("measures")
-    return 100 * m["n_repeat_words"] > most_percent * m["n_words"]
+    return F.array_compact(F.array(*(F.when(broken(r), F.lit(r.name)) for r in rules)))
 
 
-def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
-    """``docs`` with ``measures``, ``base_failed`` (under 10 words, or repeats
-    itself), ``failed`` (names of broken rules) and ``kept``.
+def verdict(text: str = "text", rules: tuple[Rule, ...] = RULES) -> Column:
+    """Struct of a text's ``measures``, ``base_failed`` (under 10 words, or over a
+    fifth of them in repeated windows), ``failed`` (names of broken rules) and ``kept``.
 
-    Null and empty texts fail; repeated rows are judged alike; an empty table
-    gives an empty table. The three added names and ``measures`` replace
-    columns of ``docs`` that are called the same.
+    One expression that computes each part once, so it can also stand in a filter.
+    A null or empty text has no words: every measure is 0 and it is not kept.
     """
-    docs = docs.drop("measures", "base_failed", "failed", "kept")
-    base = (F.col("measures")["n_words"] < 10) | repeats_itself()
-    return (measure_text(docs, text).withColumns({"base_failed": base, "failed": failed_rules(rules)})
-            .withColumn("kept", ~F.col("base_failed") & (F.size("failed") == 0)))
+    def judged(m: Column) -> Column:
+        base = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
+        return _let(F.struct(base.alias("base"), failed_rules(m, rules).alias("failed")), lambda v: F.struct(
+            m.alias("measures"), v["base"].alias("base_failed"), v["failed"].alias("failed"),
+            (~v["base"] & (F.size(v["failed"]) == 0)).alias("kept")))
+
+    return _let(_measures(text), judged)
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """One row per document: its measures and the verdict."""
     m = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judge(docs.select("doc_id", "text")).select(
-        "doc_id", *(F.col("measures")[c].alias(c) for c in m), "base_failed", "kept", "failed")
+    return docs.select("doc_id", verdict().alias("v")).select(
+        "doc_id", *(F.col(f"v.measures.{c}") for c in m), "v.base_failed", "v.kept", "v.failed")
 
 
 def of_good_quality(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that the rules reject."""
-    return judge(docs).where("kept").select(docs.columns)
+    return docs.where(verdict()["kept"])
