@@ -6,10 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regdesk.llm import language, packing, quality, simhash, substring
+from regdesk.llm import embeddings, language, packing, pages, pieces, quality, scoring, simhash, substring, warc
 from regdesk.sources.tables import read_table
 
 DOCUMENTS = "documents"
+PAGES = "pages"
+EMBEDDINGS = "embeddings"
 
 
 def rank_file() -> str:
@@ -35,3 +37,24 @@ def pack_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_report_from(spark: SparkSession, folder: str) -> DataFrame:
     return language.language_report(read_table(spark, folder, DOCUMENTS))
+
+
+def main_text_report_from(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.main_text_report(read_table(spark, folder, PAGES))
+
+
+def archive_report_from(spark: SparkSession, folder: str) -> DataFrame:
+    return warc.archive_report(read_table(spark, folder, PAGES))
+
+
+def near_vector_report_from(spark: SparkSession, folder: str) -> DataFrame:
+    return embeddings.near_vector_report(read_table(spark, folder, EMBEDDINGS))
+
+
+def encode_from(spark: SparkSession, folder: str) -> DataFrame:
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode(read_table(spark, folder, DOCUMENTS), model)
+
+
+def backoff_scores_from(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.backoff_scores(read_table(spark, folder, DOCUMENTS))
