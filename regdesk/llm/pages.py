@@ -18,10 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regdesk.session import work_folder
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S | re.I)
 MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAME = re.compile(r"[^\W\d_]+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
@@ -72,7 +75,8 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str | None]]:
         elif name not in VOID:
             if name in ("p", "li") and stack[-1][0] == name:
                 stack.pop()
-            marks = sorted({w for m in MARK.finditer(rest) for w in re.split(r"[\W_]+", (m[1] or m[2] or m[3] or "").lower()) if w})
+            values = " ".join(m[1] or m[2] or m[3] or "" for m in MARK.finditer(rest))
+            marks = sorted(set(NAME.findall(values.lower())))  # without numbers, which differ from page to page
             _, above, aside = stack[-1]
             path = f"{above}{name}{'.' if marks else ''}{'.'.join(marks[:4])}/"
             stack.append((name, path, aside or name in ASIDE_TAGS or not ASIDE_MARKS.isdisjoint(marks)))
@@ -111,10 +115,12 @@ def templates(pages: DataFrame, least_share: float = 0.9) -> DataFrame:
     so a host's pages are summed up wherever they lie. A class is valid if it has two
     tokens or more; its tokens open once on a page to be a slot's border.
     """
-    tokens = (pages.select("host", "page_id", "html").mapInArrow(
-        _outline, "host string, page_id long, path string, times long, chars long")
-        .groupBy("host", "path").agg(F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"),
-                                     F.max("times").alias("most"), F.sum("chars").alias("chars")))
+    spark, folder = pages.sparkSession, work_folder(pages.sparkSession, "templates")
+    (pages.select("host", "page_id", "html")
+     .mapInArrow(_outline, "host string, page_id long, path string, times long, chars long")
+     .groupBy("host", "path").agg(F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"),
+                                  F.max("times").alias("most"), F.sum("chars").alias("chars")).write.parquet(folder))
+    tokens = spark.read.schema("host string, path string, vector long, most long, chars long").parquet(folder)
     classes = tokens.groupBy("host", "vector").agg(F.collect_list(F.struct("path", "most", "chars")).alias("members"))
     name = F.element_at(F.split(F.col("m.path"), "/"), -2)
     borders = classes.where(F.size("members") >= 2).select("host", F.explode("members").alias("m")).where(

@@ -69,12 +69,12 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
     A word scores the share of its context's occurrences that it follows; if the
     n-gram occurs in no other document, ``backoff`` times its score in a context one
     word shorter; at last its share of all words, where an unknown word counts as
-    seen once. Keys have 20 bits more than it takes to number the words, so one in
-    a million n-grams shares its count with another. Texts without words have a
+    seen once. Keys have 18 bits more than it takes to number the words, so one in
+    250,000 n-grams shares its count with another. Texts without words have a
     null score; rows of one doc_id are documents of their own.
     """
     sizes = exchange.plan(docs)
-    bits = min(64, math.ceil(math.log2(sizes.words)) + 20)
+    bits = min(64, math.ceil(math.log2(sizes.words)) + 18)
     chunks = exchange.chunked(docs.select("doc_id", "text"), sizes).groupBy("chunk")
 
     def count(table: pa.Table) -> pa.Table:
