@@ -78,11 +78,12 @@ def staged_ledger_rows(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
 
 def ledger_hits(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
     """Ledger rows (repeats kept) that match at least one staging row. The
-    distinct staged keys are the small side of a semi join, so the ledger is
-    only filtered, never grouped."""
+    distinct staged keys are the small side of a semi join, and only rows of the
+    staged dividend numbers are read."""
+    touched, _ = split_by_staged_dividends(ledger, keyed)
     keys = (keyed.where(_joinable(keyed))
             .select(F.col("sno").alias("shareholder_no"), "dividend_no").distinct())
-    return ledger.join(keys, ["shareholder_no", "dividend_no"], "left_semi")
+    return touched.join(keys, ["shareholder_no", "dividend_no"], "left_semi")
 
 
 def matched_key_counts(ledger: DataFrame, keyed: DataFrame) -> DataFrame:
@@ -112,6 +113,22 @@ def preview(ledger: DataFrame, staging: DataFrame) -> DataFrame:
                        F.explode(F.array_repeat(status, copies)).alias("match_status"))
 
 
+def matched_rows(ledger: DataFrame, staging: DataFrame) -> DataFrame:
+    """The ``Matched`` rows of the preview."""
+    keyed = with_dividend_no(staging)
+    rows = keyed.where(_joinable(keyed)).join(matched_key_counts(ledger, keyed), STAGING_KEY)
+    return rows.select(*staging.columns, "dividend_no", F.explode(
+        F.array_repeat(F.lit(MATCHED), F.col("ledger_rows").cast("int"))).alias("match_status"))
+
+
+def unmatched_rows(ledger: DataFrame, staging: DataFrame) -> DataFrame:
+    """The ``Unmatched`` rows of the preview."""
+    keyed = with_dividend_no(staging)
+    hits = ledger_hits(ledger, keyed).select(F.col("shareholder_no").alias("sno"), "dividend_no")
+    rows = keyed.where(_joinable(keyed)).join(hits, STAGING_KEY, "left_anti").unionByName(keyed.where(~_joinable(keyed)))
+    return rows.select(*staging.columns, "dividend_no", F.lit(UNMATCHED).alias("match_status"))
+
+
 def mark_matched(ledger: DataFrame, staging: DataFrame) -> DataFrame:
     """Staging with ``matched = 1`` on rows that match; the rest keep their value."""
     rows = with_ledger_rows(ledger, with_dividend_no(staging))

@@ -285,7 +285,9 @@ DISTINCT_CALLERS_APPROX_COLUMNS = ('call_date', 'caller', 'direction')
 
 
 def distinct_callers_approx(clean: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Approximate distinct incoming callers per day from HyperLogLog sketches."""
+    """Approximate distinct incoming callers per day from HyperLogLog sketches.
+
+    Repeated rows do not change a sketch, so cleaned legs need not be unique."""
     incoming = clean.where((F.col("direction") == INCOMING) & F.col("caller").isNotNull())
     return (incoming.groupBy("call_date")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("caller", lg_config_k)).alias("callers_approx")))
@@ -382,7 +384,7 @@ def top_callers_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_callers_approx_from(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_callers_approx(clean_calls(_legs(spark, folder), DISTINCT_CALLERS_APPROX_COLUMNS))
+    return distinct_callers_approx(clean_legs(_legs(spark, folder)))
 
 
 def call_report_audit_from(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,14 +11,18 @@ staging to its own result gives the same rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from regdesk.functions.dividends import NO_SHARD, dividend_number, routing_problem
 from regdesk.operators import matching
 from regdesk.operators.joins import broadcast_if_small
+from regdesk.sinks.reports import write_sections
+from regdesk.sinks.tables import replace_partitions, replace_table
 from regdesk.sources.tables import DIVIDEND_LEDGER, PAYMENT_METHODS, PAYMENT_STAGING, read_table
 
 # Method code the registered reconciliation jobs apply.
@@ -45,12 +49,12 @@ def payment_preview(ledger: DataFrame, staging: DataFrame) -> DataFrame:
 
 def matched_payments(ledger: DataFrame, staging: DataFrame) -> DataFrame:
     """Staged rows that find their holder and dividend in the ledger, once per matching ledger row."""
-    return payment_preview(ledger, staging).where(F.col("match_status") == matching.MATCHED)
+    return matching.matched_rows(ledger, staging)
 
 
 def unmatched_payments(ledger: DataFrame, staging: DataFrame) -> DataFrame:
     """Staged rows with no ledger row for their holder and dividend, keyless rows included."""
-    return payment_preview(ledger, staging).where(F.col("match_status") == matching.UNMATCHED)
+    return matching.unmatched_rows(ledger, staging)
 
 
 def match_counts(preview: DataFrame) -> DataFrame:
@@ -93,7 +97,8 @@ def staged_dividends(staging: DataFrame) -> DataFrame:
 def staged_ledger_keys(ledger: DataFrame, staging: DataFrame) -> DataFrame:
     """Key columns of the ledger shards that staging names, read as one set."""
     keyed = matching.with_dividend_no(staging)
-    return matching.staged_ledger_rows(ledger, keyed).select("shard_no", "shareholder_no", "dividend_no")
+    known = keyed.join(_ledger_dividends(ledger), "dividend_no", "left_semi")
+    return matching.staged_ledger_rows(ledger, known).select("shard_no", "shareholder_no", "dividend_no")
 
 
 def check_shards(ledger: DataFrame, staging: DataFrame) -> DataFrame:
@@ -147,7 +152,8 @@ def update_summary(ledger: DataFrame, staging: DataFrame) -> DataFrame:
                  .join(updated, "dividend_no", "left")
                  .select(F.col("dividend_no").alias("shard_no"),
                          F.when(F.col("_has_shard"), F.lit(UPDATED)).otherwise(F.lit(MISSING)).alias("outcome"),
-                         F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows_updated")))
+                         F.when(F.col("_has_shard"), F.coalesce("_rows", F.lit(0))).otherwise(F.lit(0))
+                         .cast("bigint").alias("rows_updated")))
     # One rollup over the per-shard rows gives them and the total in one pass;
     # a zero total row is added so that the total exists even when staging
     # names no dividend at all (a rollup of no rows has no rows).
@@ -426,14 +432,45 @@ def holder_outstanding_from(spark: SparkSession, folder: str) -> DataFrame:
     return holder_outstanding(_ledger(spark, folder))
 
 
-def _already_written(spark: SparkSession, path: str) -> bool:
-    """True when a parquet table was committed at ``path`` (files appear there
-    only when the writing job commits)."""
+class UnfinishedCommitError(RuntimeError):
+    """An earlier commit stopped while it was publishing other payments."""
+
+
+COMMITS = "attempt string, payments string, ledger_changes boolean, done boolean"
+
+
+def _unfinished_commit(spark: SparkSession, work_dir: str) -> Row | None:
+    """The commit that began to publish from ``work_dir`` and did not end, if any."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+        steps = spark.read.schema(COMMITS).parquet(f"{work_dir}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return steps.groupBy("attempt", "payments", "ledger_changes").agg(F.max("done").alias("done")).where("not done").first()
+
+
+def _note_commit(spark: SparkSession, work_dir: str, commit: tuple, done: bool) -> None:
+    spark.createDataFrame([(*commit, done)], COMMITS).coalesce(1).write.mode("append").parquet(f"{work_dir}/commits")
+
+
+def _publish(spark: SparkSession, work_dir: str, commit: tuple, ledger_path: str, staging_path: str) -> None:
+    attempt, _, ledger_changes = commit
+    if ledger_changes:
+        replace_partitions(spark.read.parquet(f"{work_dir}/{attempt}/ledger"), ledger_path, ["shard_no"])
+    replace_table(spark.read.parquet(f"{work_dir}/{attempt}/staging"), staging_path)
+    _note_commit(spark, work_dir, commit, done=True)
+
+
+def finish_commit(spark: SparkSession, ledger_path: str, staging_path: str, work_dir: str) -> bool:
+    """Finish a commit that stopped while publishing, from its staged copies; False if there is none.
+
+    Works even when the stop left the ledger or the staging table unreadable.
+    """
+    left = _unfinished_commit(spark, work_dir)
+    if left:
+        _publish(spark, work_dir, tuple(left)[:3], ledger_path, staging_path)
+    return left is not None
 
 
 def commit_reconciliation(run: Reconciliation, ledger_path: str, staging_path: str, report_dir: str,
@@ -443,49 +480,52 @@ def commit_reconciliation(run: Reconciliation, ledger_path: str, staging_path: s
 
     1. The preview (Matched, Unmatched and All sections) goes out first.
     2. With ``dry_run`` nothing else is written.
-    3. The new rows of the ledger shards that change are staged under
-       ``work_dir``.
-    4. The update summary, the exception report (named by register and method)
-       and the staged dividend numbers without a shard are written, and the
-       marked staging table is staged under ``work_dir``. Steps 3 and 4 are
-       skipped when a previous attempt with the same ``work_dir`` did them.
-    5. The staged shards replace only their own partitions of the ledger
+    3. The new rows of the ledger shards that change, and the marked staging
+       table, are staged in a new folder under ``work_dir``; the update summary,
+       the exception report (named by register and method) and the staged
+       dividend numbers without a shard are written.
+    4. The staged shards replace only their own partitions of the ledger
        (partitioned by ``shard_no``); shards holding no row of a staged dividend
        number are never rewritten. Then the staged copy replaces staging.
 
-    No table is overwritten while it is being read. If a run fails part way,
-    running it again with the same ``work_dir`` finishes it from the staged
-    copies; with a new ``work_dir`` it recomputes the same rows, because
-    applying the same staging to an updated ledger changes nothing more.
+    No table is overwritten while it is being read. Use one ``work_dir`` for a
+    ledger. A commit that stopped before step 4 is simply run again. One that
+    stopped within it is finished from its staged copies when the same payments are
+    committed again, or by :func:`finish_commit`; until then other payments are
+    refused with :class:`UnfinishedCommitError`.
     """
-    from regdesk.sinks.reports import write_sections
-    from regdesk.sinks.tables import replace_partitions, replace_table
-
     spark = run.preview.sparkSession
     write_sections(run.preview, f"{report_dir}/preview/{register}", keys=["batch_file"],
                    section_col="match_status")
     if dry_run:
         return
-    staged_ledger, staged_staging = f"{work_dir}/ledger", f"{work_dir}/staging"
-    if not _already_written(spark, staged_ledger):
-        keyed = matching.with_dividend_no(run.staging)
-        touched, _ = matching.split_by_staged_dividends(run.source_ledger, keyed)
-        holding = touched.select("shard_no").distinct()
-        rows = holding.limit(matching.MAX_LITERAL_SHARDS + 1).collect()
+    marks = run.staging.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*run.staging.columns))).first()
+    payments = f"{marks[0]}-{marks[1]}"
+    if left := _unfinished_commit(spark, work_dir):
+        if left.payments != payments:
+            raise UnfinishedCommitError(f"finish the commit {left.attempt} in {work_dir} first")
+        _publish(spark, work_dir, tuple(left)[:3], ledger_path, staging_path)
+        return
+    attempt = uuid.uuid4().hex
+    staged = f"{work_dir}/{attempt}"
+    keyed = matching.with_dividend_no(run.staging)
+    touched, _ = matching.split_by_staged_dividends(run.source_ledger, keyed)
+    holding = touched.select("shard_no").distinct()
+    rows = holding.limit(matching.MAX_LITERAL_SHARDS + 1).collect()
+    if rows:
         if len(rows) <= matching.MAX_LITERAL_SHARDS:
-            shards = [r["shard_no"] for r in rows]
-            changed = run.ledger.where(F.col("shard_no").isin(shards) if shards else F.lit(False))
+            changed = run.ledger.where(F.col("shard_no").isin([r["shard_no"] for r in rows]))
         else:
             changed = run.ledger.join(holding, "shard_no", "left_semi")
-        changed.write.mode("overwrite").partitionBy("shard_no").parquet(staged_ledger)
-    if not _already_written(spark, staged_staging):
-        replace_table(run.summary, f"{report_dir}/summary")
-        replace_table(run.missing_shards, f"{report_dir}/missing_shards")
-        (run.exceptions.write.mode("overwrite").option("header", True)
-         .csv(f"{report_dir}/exceptions/{register}_{method_label}"))
-        replace_table(run.staging, staged_staging)
-    replace_partitions(spark.read.parquet(staged_ledger), ledger_path, ["shard_no"])
-    replace_table(spark.read.parquet(staged_staging), staging_path)
+        changed.write.partitionBy("shard_no").parquet(f"{staged}/ledger")
+    replace_table(run.summary, f"{report_dir}/summary")
+    replace_table(run.missing_shards, f"{report_dir}/missing_shards")
+    (run.exceptions.write.mode("overwrite").option("header", True)
+     .csv(f"{report_dir}/exceptions/{register}_{method_label}"))
+    run.staging.write.parquet(f"{staged}/staging")
+    commit = (attempt, payments, bool(rows))
+    _note_commit(spark, work_dir, commit, done=False)
+    _publish(spark, work_dir, commit, ledger_path, staging_path)
 
 
 # DuckDB SQL stating the results of the reconciliation jobs, over ledger, staging and methods.
@@ -541,7 +581,7 @@ FROM {marked} WHERE matched IS NULL GROUP BY batch_file""",
         "reconcile_payments": apply(True, True, True),
         "staged_dividends": f"SELECT * FROM {staged}",
         "staged_ledger_keys": f"""
-SELECT shard_no, shareholder_no, dividend_no FROM dividend_ledger WHERE shard_no IN (SELECT dividend_no FROM {staged})""",
+SELECT shard_no, shareholder_no, dividend_no FROM dividend_ledger WHERE shard_no IN (SELECT dividend_no FROM {staged} d WHERE {has_shard})""",
         "check_shards": f"""
 SELECT d.dividend_no, {has_shard} AS has_shard, count(*) AS staging_rows
 FROM {s} d WHERE d.dividend_no IS NOT NULL GROUP BY d.dividend_no""",
@@ -557,10 +597,10 @@ FROM (SELECT staging_row, divno, dividend_no,
       FROM {s} s)""",
         "update_summary": f"""
 SELECT d.dividend_no AS shard_no, CASE WHEN {has_shard} THEN 'updated' ELSE 'missing' END AS outcome,
-       (SELECT count(*) FROM {hits} h WHERE h.shard_no = d.dividend_no) AS rows_updated
+       (SELECT count(*) FROM {hits} h WHERE h.shard_no = d.dividend_no AND {has_shard}) AS rows_updated
 FROM {staged} d
 UNION ALL
-SELECT NULL, 'total', (SELECT count(*) FROM {hits} h WHERE h.shard_no IN (SELECT dividend_no FROM {staged}))""",
+SELECT NULL, 'total', (SELECT count(*) FROM {hits} h WHERE h.shard_no IN (SELECT dividend_no FROM {staged} d WHERE {has_shard}))""",
         "payment_file_summary": f"""
 SELECT batch_file, count(*) AS staged_rows, sum(amount) AS staged_amount,
        count(*) FILTER (WHERE {hit}) AS matched_rows,

@@ -18,6 +18,7 @@ large histories.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,15 +29,21 @@ from regdesk.sources.tables import CALL_LEGS
 from regdesk.streaming.sources import run_to_end, table_stream
 
 POINTER = "_current"
+ENTRY = "number long, report_date date, version string"
 
 
 def read_pointer(spark: SparkSession, target: str):
-    """``(report_date, version)`` of the published call tables, or ``None``."""
+    """The newest entry ``(number, report_date, version)`` of the publications, or ``None``.
+
+    Entries are only ever added, so a stop in between leaves the last one standing.
+    """
     try:
-        rows = spark.read.parquet(f"{target}/{POINTER}").collect()
-    except Exception:
+        entries = spark.read.schema(ENTRY).parquet(f"{target}/{POINTER}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return (rows[0]["report_date"], rows[0]["version"]) if rows else None
+    return entries.orderBy(F.col("number").desc()).first()
 
 
 def read_published_calls(spark: SparkSession, target: str, table: str = "all") -> DataFrame:
@@ -44,28 +51,32 @@ def read_published_calls(spark: SparkSession, target: str, table: str = "all") -
     current = read_pointer(spark, target)
     if current is None:
         raise FileNotFoundError(f"no call tables published under {target}")
-    return spark.read.parquet(f"{target}/v{current[1]}/{table}")
+    return spark.read.parquet(f"{target}/{current.version}/{table}")
 
 
 def publish_newest_report(batch: DataFrame, epoch_id: int, target: str) -> None:
-    """Merge one micro-batch of raw call legs into the published call tables."""
+    """Merge one micro-batch of raw call legs into the published call tables.
+
+    A version is named by the streaming query and its epoch: epochs alone start
+    again with each new checkpoint."""
     spark = batch.sparkSession
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    version = f"v-{query}-{epoch_id}"
     dated = batch.withColumn("_report_date", report_date_from_name("report_file"))
     newest = dated.agg(F.max("_report_date")).first()[0]
     if newest is None:
         return
     current = read_pointer(spark, target)
     if current is not None:
-        current_date, current_version = current
-        if current_version == epoch_id or newest < current_date:
+        if current.version == version or newest < current.report_date:
             return
     rows = clean_calls(dated.where(F.col("_report_date") == F.lit(newest)).drop("_report_date"))
-    if current is not None and newest == current_date:
-        published = spark.read.parquet(f"{target}/v{current_version}/all")
+    if current is not None and newest == current.report_date:
+        published = spark.read.parquet(f"{target}/{current.version}/all")
         rows = published.unionByName(rows).dropDuplicates(["row_id"])
-    publish_clean_calls(rows, f"{target}/v{epoch_id}")
-    pointer = spark.createDataFrame([(newest, epoch_id)], "report_date date, version long")
-    pointer.coalesce(1).write.mode("overwrite").parquet(f"{target}/{POINTER}")
+    publish_clean_calls(rows, f"{target}/{version}")
+    entry = spark.createDataFrame([(current.number + 1 if current else 0, newest, version)], ENTRY)
+    entry.coalesce(1).write.mode("append").parquet(f"{target}/{POINTER}")
 
 
 def refresh_calls(legs: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
@@ -79,7 +90,7 @@ def refresh_calls(legs: DataFrame, target: str, checkpoint: str, trigger: dict |
 
 def stream_call_volume(legs: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
     """Start the streaming daily call volume; republished after each batch."""
-    volume = daily_call_volume(clean_legs(legs.dropDuplicates(["row_id"])))
+    volume = daily_call_volume(clean_legs(legs).dropDuplicates(["row_id"]))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)

@@ -122,6 +122,74 @@ def test_commit_rewrites_only_named_shards_and_can_be_repeated(spark, scratch):
     assert totals["rows_updated"] == 3
 
 
+def commit(spark, scratch, rows, work="work"):
+    """Stage ``rows`` and commit them against the ledger in ``scratch``."""
+    spark.createDataFrame(rows, STAGING_SCHEMA).write.mode("overwrite").parquet(f"{scratch}/staging")
+    run = reconcile.reconcile_payments(spark.read.parquet(f"{scratch}/ledger"), spark.read.parquet(f"{scratch}/staging"), 7)
+    reconcile.commit_reconciliation(run, f"{scratch}/ledger", f"{scratch}/staging", f"{scratch}/reports", f"{scratch}/{work}")
+
+
+def payment(row, sno, divno):
+    return (row, sno, divno, D(2024, 5, 1), None, "h", None, None, "made-up file")
+
+
+def paid(spark, scratch):
+    rows = spark.read.parquet(f"{scratch}/ledger").where("paid = 1 and shard_no < 3").collect()
+    return {(r["shareholder_no"], r["dividend_no"]) for r in rows}
+
+
+def test_second_payment_file_with_the_same_work_folder_is_applied(spark, scratch):
+    ledger(spark).write.partitionBy("shard_no").parquet(f"{scratch}/ledger")
+    commit(spark, scratch, [payment(1, 1, "1")])
+    commit(spark, scratch, [payment(2, 3, "2")])
+    assert paid(spark, scratch) == {(1, 1), (3, 2)}
+    assert [r["staging_row"] for r in spark.read.parquet(f"{scratch}/staging").collect()] == [2]
+
+
+def test_payment_file_without_a_known_dividend_finishes_with_its_reports(spark, scratch):
+    ledger(spark).write.partitionBy("shard_no").parquet(f"{scratch}/ledger")
+    commit(spark, scratch, [payment(1, 1, "99")])
+    assert paid(spark, scratch) == set()
+    assert [r[0] for r in spark.read.parquet(f"{scratch}/reports/missing_shards").select("dividend_no").collect()] == [99]
+
+
+def test_commit_stopped_between_ledger_and_staging_is_finished(spark, scratch, monkeypatch):
+    import pytest
+
+    ledger(spark).write.partitionBy("shard_no").parquet(f"{scratch}/ledger")
+    replace = reconcile.replace_table
+
+    def stop(df, path, *args):
+        if path == f"{scratch}/staging":
+            raise OSError("stopped")
+        replace(df, path, *args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(reconcile, "replace_table", stop)
+        with pytest.raises(OSError):
+            commit(spark, scratch, [payment(1, 1, "1")])
+    assert reconcile.finish_commit(spark, f"{scratch}/ledger", f"{scratch}/staging", f"{scratch}/work")
+    assert not reconcile.finish_commit(spark, f"{scratch}/ledger", f"{scratch}/staging", f"{scratch}/work")
+    assert spark.read.parquet(f"{scratch}/staging").first()["matched"] == 1
+    assert paid(spark, scratch) == {(1, 1)}
+
+
+def test_shard_number_that_is_no_dividend_number(spark):
+    books = spark.createDataFrame([(7, 1, 1, None, None, 0, 10, None), (1, 2, 1, None, None, 0, 10, None)], LEDGER_SCHEMA)
+    named = spark.createDataFrame([payment(1, 1, "7"), payment(2, 1, "1")], STAGING_SCHEMA)
+    assert [tuple(r) for r in reconcile.staged_ledger_keys(books, named).collect()] == [(1, 2, 1)]
+    outcome = {r["shard_no"]: (r["outcome"], r["rows_updated"]) for r in reconcile.update_summary(books, named).collect()}
+    assert outcome[7] == ("missing", 0)
+
+
+def test_preview_reads_only_the_staged_dividends(spark, scratch):
+    ledger(spark).write.parquet(f"{scratch}/books")
+    books = spark.read.parquet(f"{scratch}/books")
+    for job in (reconcile.payment_preview, reconcile.mark_matched, reconcile.matched_payments, reconcile.unmatched_payments):
+        plan = job(books, staging(spark))._jdf.queryExecution().executedPlan().toString()
+        assert "In(dividend_no" in plan, job.__name__
+
+
 def test_duplicate_payments_can_be_refused(spark):
     import pytest
 
