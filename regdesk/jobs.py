@@ -10,7 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regdesk.plans import calls, dashboard, exports, mail, reconcile, scorecard, staging
+from regdesk.plans import (
+    call_history, calls, dashboard, exports, ledger_reports, mail, reconcile, scorecard, staging, uploads,
+)
 from regdesk.streaming import calls as stream_calls
 from regdesk.streaming import mail as stream_mail
 from regdesk.streaming import payments as stream_payments
@@ -28,6 +30,7 @@ def catalogue() -> dict[str, Job]:
     """Every job by name."""
     jobs: dict[str, Job] = {}
     for module in (scorecard, dashboard, calls, reconcile, mail, staging, exports,
+                   ledger_reports, uploads, call_history,
                    stream_visits, stream_calls, stream_mail, stream_payments):
         jobs.update(_plan_jobs(module))
     return dict(sorted(jobs.items()))

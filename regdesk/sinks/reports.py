@@ -38,6 +38,5 @@ def write_sections(df: DataFrame, path: str, keys: Sequence[str], section_col: s
                    order_by: Sequence[str] = (), single_file: bool = False) -> None:
     """Reports with one section per value of ``section_col`` plus an ``All``
     section holding every row (``section=...`` folders under each key)."""
-    sections = df.withColumn("section", F.col(section_col)).unionByName(
-        df.withColumn("section", F.lit(ALL_SECTION)))
+    sections = df.withColumn("section", F.explode(F.array(F.col(section_col), F.lit(ALL_SECTION))))
     write_reports(sections, path, [*keys, "section"], order_by, single_file)

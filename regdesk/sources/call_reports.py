@@ -8,8 +8,14 @@ value never changes a column's type.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import sys
+from collections.abc import Iterator
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +60,42 @@ def read_call_reports(spark: SparkSession, path: str) -> DataFrame:
     return named.select(F.xxhash64("report_file", *CALL_REPORT_COLUMNS).alias("row_id"), "*")
 
 
+def _calls(content: bytes | None) -> Iterator[tuple[str | None, ...]]:
+    """Rows of a CSV report, fields found by header name and put in table order."""
+    text = (content or b"").decode("utf-8-sig", "replace").replace("\r\n", "\n")
+    lines = csv.reader(io.StringIO(text, newline=""))
+    header = [name.strip() for name in next(lines, [])]
+    places = [header.index(name) if name in header else len(header) for name in REPORT_HEADERS]
+    if header and min(places) == len(header):
+        raise ValueError("no column of a call report")
+    return (tuple((fields[i] or None) if i < min(len(fields), len(header)) else None for i in places)
+            for fields in lines if fields)
+
+
+def parse_reports(files: DataFrame) -> DataFrame:
+    """Calls in whole CSV reports (``report_file``, ``content`` binary), every field as text.
+
+    As in ``read_call_reports``, but each report has its own columns in its own
+    order. A report with none of the known columns gives one row, ``unreadable``.
+    """
+    names = ["report_file", "unreadable", *CALL_REPORT_COLUMNS]
+    kinds = [pa.string(), pa.bool_(), *[pa.string()] * len(CALL_REPORT_COLUMNS)]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            for name, content in zip(batch.column("report_file").to_pylist(), batch.column("content")):
+                try:
+                    rows = ((name, False, *call) for call in _calls(content.as_py()))
+                except ValueError:
+                    rows = iter([(name, True, *[None] * len(CALL_REPORT_COLUMNS))])
+                for some in batched(rows, 10_000):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*some), kinds)], names)
+
+    return files.select("report_file", "content").mapInArrow(
+        parse, ", ".join(f"{n} {'boolean' if n == 'unreadable' else 'string'}" for n in names))
+
+
 def read_daily_report(spark: SparkSession, folder: str, as_of: dt.datetime) -> DataFrame:
     """The CSV report for the day before ``as_of``, picked by its file name."""
     return read_call_reports(spark, f"{folder.rstrip('/')}/{daily_report_name(as_of)}")

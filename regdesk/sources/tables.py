@@ -11,6 +11,7 @@ PAYMENT_STAGING = "payment_staging"
 PAYMENT_METHODS = "payment_methods"
 MAIL_MESSAGES = "mail_messages"
 SHEET_CELLS = "sheet_cells"
+REPORT_MAIL = "report_mail"
 
 
 def table_path(folder: str, name: str) -> str:

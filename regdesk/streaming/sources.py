@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from regdesk.sources.call_reports import CALL_REPORT_COLUMNS, parse_reports
 from regdesk.sources.tables import read_table
 
+# What Spark's binary file source gives for a file.
+FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,24 +36,15 @@ def path_stream(spark: SparkSession, path: str, schema,
 
 def call_report_stream(spark: SparkSession, folder: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily CSV call reports landing in ``folder`` as a stream of text call
-    legs, with the columns of the call table. Streams need a fixed schema, so
-    columns are taken in the phone system's report order; a shorter report
-    leaves the later columns NULL. Each row gets its report's file name and a
-    ``row_id`` hashed from the file name and the row, so a re-sent report
-    repeats its ids exactly."""
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
-    from regdesk.sources.call_reports import CALL_REPORT_COLUMNS
-
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in CALL_REPORT_COLUMNS])
-    reader = (spark.readStream.schema(schema).option("header", True).option("escape", '"')
-              .option("nullValue", "").option("pathGlobFilter", "3CX_Report_*.csv"))
+    """Daily CSV call reports landing in ``folder`` as a stream of text call legs,
+    equal to what ``read_call_reports`` gives for each file: columns are found by
+    header name, and fields may hold line breaks."""
+    reader = (spark.readStream.format("binaryFile").schema(FILE_COLUMNS)
+              .option("pathGlobFilter", "3CX_Report_*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    legs = reader.csv(folder).withColumn(
-        "report_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+    files = reader.load(folder).select(F.element_at(F.split("path", "/"), -1).alias("report_file"), "content")
+    legs = parse_reports(files).where("not unreadable").select(*CALL_REPORT_COLUMNS, "report_file")
     return legs.select(F.xxhash64("report_file", *CALL_REPORT_COLUMNS).alias("row_id"), "*")
 
 

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("walkin_visits", "call_legs", "dividend_ledger", "payment_staging", "payment_methods",
-          "mail_messages", "sheet_cells")
+          "mail_messages", "sheet_cells", "report_mail")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
