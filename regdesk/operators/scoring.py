@@ -19,6 +19,8 @@ SERVE_WEIGHT = 0.3
 CASES_WEIGHT = 0.5
 
 SCORE_COLUMNS = ["username", "avg_waiting_time", "avg_serving_time", "resolved_cases", "score", "rank"]
+SCORE_SCHEMA = ("username string, avg_waiting_time double, avg_serving_time double, resolved_cases bigint, "
+                "score double, rank int")
 
 
 def min_max_norm(x: Column, lo: Column, hi: Column, invert: bool) -> Column:

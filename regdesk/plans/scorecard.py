@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regdesk.functions.times import parse_visit_time, usable_minutes
-from regdesk.operators.scoring import score_agents
+from regdesk.operators.scoring import SCORE_COLUMNS, SCORE_SCHEMA, score_agents
+from regdesk.sinks.tables import replace_table
 from regdesk.sources.tables import WALKIN_VISITS, read_table
 
 # Desk agents whose performance is scored; logins compare case-sensitively.
@@ -60,27 +61,27 @@ def period_conditions(time: Column, as_of: dt.datetime) -> dict[str, Column]:
 
 
 def timed_kept_visits(visits: DataFrame, allowlist: Sequence[str] = AGENT_ALLOWLIST) -> DataFrame:
-    """Kept visits with their parsed time (NULL when unreadable)."""
+    """Kept visits with their parsed time (NULL when unreadable), in the columns that ``period_totals`` adds up."""
     return kept_visits(visits, allowlist).select(
-        "username", "wait_min", "serve_min", "agent_id",
-        parse_visit_time("visit_ts").alias("visit_time"),
-    )
+        "username", parse_visit_time("visit_ts").alias("visit_time"), F.lit(1).cast("bigint").alias("rows"),
+        F.col("wait_min").alias("wait"), F.col("serve_min").alias("serve"),
+        F.col("agent_id").isNotNull().cast("bigint").alias("cases"))
+
+
+def hourly_totals(kept: DataFrame) -> DataFrame:
+    """``timed_kept_visits`` added up by agent, day and hour of the visit."""
+    return (kept.groupBy("username", F.to_date("visit_time").alias("day"), F.hour("visit_time").alias("hour"))
+            .agg(*(F.sum(c).alias(c) for c in ("rows", "wait", "serve", "cases"))))
 
 
 def period_totals(kept: DataFrame, as_of: dt.datetime, periods: Sequence[str] = PERIODS) -> DataFrame:
     """One row per agent with, for each period, its kept rows, summed minutes
-    and resolved cases. Sums and counts merge across tasks and across
-    streaming batches alike."""
+    and resolved cases."""
     conditions = period_conditions(F.col("visit_time"), as_of)
     aggs = []
     for p in periods:
         cond = F.coalesce(conditions[p], F.lit(False))
-        aggs += [
-            F.count(F.when(cond, 1)).alias(f"{p}__rows"),
-            F.sum(F.when(cond, F.col("wait_min"))).alias(f"{p}__wait"),
-            F.sum(F.when(cond, F.col("serve_min"))).alias(f"{p}__serve"),
-            F.count(F.when(cond & F.col("agent_id").isNotNull(), 1)).alias(f"{p}__cases"),
-        ]
+        aggs += [F.sum(F.when(cond, F.col(c))).alias(f"{p}__{c}") for c in ("rows", "wait", "serve", "cases")]
     return kept.groupBy("username").agg(*aggs)
 
 
@@ -112,6 +113,16 @@ def agent_scorecards(visits: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     return score_agents(period_stats(visits, as_of, allowlist, periods), by=["period"])
 
 
+def publish_scorecards(scorecards: DataFrame, target: str) -> None:
+    """Replace the scorecard tables under ``target`` in full: one per period (``period=<name>``)."""
+    replace_table(scorecards, target, ["period"])
+
+
+def read_scorecards(spark: SparkSession, target: str) -> DataFrame:
+    """The published scorecards of every period."""
+    return spark.read.schema(f"period string, {SCORE_SCHEMA}").parquet(target).select("period", *SCORE_COLUMNS)
+
+
 def agent_stats(kept: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per agent (and ``by`` group): mean wait, mean service over every kept row,
     and resolved cases, the kept rows with an agent id."""

@@ -2,6 +2,7 @@
 restarted from its checkpoint in between; the end result must equal the batch
 job over the whole table."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -57,7 +58,14 @@ def test_refresh_scorecard(spark, scratch):
     target, ck = f"{scratch}/cards", f"{scratch}/ck"
     run_twice(spark, scratch, visits, "visit_id",
               lambda s: stream_visits.refresh_scorecard(s, target, ck))
-    assert rows(spark.read.parquet(target)) == rows(scorecard.agent_scorecards(visits))
+    assert rows(scorecard.read_scorecards(spark, target)) == rows(scorecard.agent_scorecards(visits))
+    later = scorecard.DEFAULT_AS_OF + dt.timedelta(days=30, hours=3)
+    again = path_stream(spark, f"{scratch}/landing", visits.schema, 1)
+    more = visits.limit(50)
+    more.write.mode("append").parquet(f"{scratch}/landing")
+    run_to_end(stream_visits.refresh_scorecard(again, target, ck, as_of=later))
+    expected = scorecard.agent_scorecards(visits.unionByName(spark.createDataFrame(more.collect(), visits.schema)), later)
+    assert rows(scorecard.read_scorecards(spark, target)) == rows(expected)
 
 
 def test_stream_busiest_hours(spark, scratch):
