@@ -209,11 +209,11 @@ def missed_call_returns(clean: DataFrame, within_hours: int = 24, carry: tuple[s
     back.
 
     This is a forward as-of lookup done without pairing calls: missed calls
-    and returns of one number and day are ordered in a window (a group bounded
-    by one line's calls in one day), which gives the next return the same day;
-    the first return of the following day comes from a per-(number, day)
-    aggregate joined on its unique key. ``carry`` names further columns of
-    the missed calls to keep in the result.
+    and returns of one number and hour are ordered backwards in a window, whose
+    running minimum is the next return within the hour; later ones come from the
+    first return of each hour of that day and the next, at most 48 to a number
+    and day. A number that many callers share is thus spread over its hours.
+    ``carry`` names further columns of the missed calls to keep in the result.
     """
     from pyspark.sql import Window
 
@@ -227,15 +227,17 @@ def missed_call_returns(clean: DataFrame, within_hours: int = 24, carry: tuple[s
                .select(F.lit(None).cast("bigint").alias("row_id"), F.col("callee").alias("number"), "call_date",
                        F.col("call_time").alias("t"), F.col("call_time").alias("ret"), F.lit(1).alias("kind"),
                        *[F.lit(None).cast(clean.schema[c].dataType).alias(c) for c in carry]))
-    later_same_day = (Window.partitionBy("number", "call_date").orderBy("t", "kind")
-                      .rowsBetween(1, Window.unboundedFollowing))
+    later_same_hour = (Window.partitionBy("number", "call_date", F.hour("t")).orderBy(F.desc("t"), F.desc("kind"))
+                       .rowsBetween(Window.unboundedPreceding, -1))
     with_next = (missed.unionByName(returns)
-                 .withColumn("same_day", F.min("ret").over(later_same_day))
+                 .withColumn("same_hour", F.min("ret").over(later_same_hour))
                  .where(F.col("kind") == 0))
-    next_day_first = (returns.drop(*carry).groupBy("number", F.date_sub("call_date", 1).alias("call_date"))
-                      .agg(F.min("ret").alias("next_day")))
-    found = with_next.join(next_day_first, ["number", "call_date"], "left")
-    first = F.coalesce("same_day", "next_day")
+    hourly_firsts = (returns.groupBy("number", "call_date", F.hour("t")).agg(F.min("ret").alias("ret"))
+                     .select("number", "ret", F.explode(F.array("call_date", F.date_sub("call_date", 1))).alias("call_date"))
+                     .groupBy("number", "call_date").agg(F.collect_list("ret").alias("firsts")))
+    found = with_next.join(hourly_firsts, ["number", "call_date"], "left")
+    later = F.array_min(F.filter("firsts", lambda ret: ret >= F.col("t")))
+    first = F.coalesce("same_hour", later)
     in_time = first <= F.col("t") + F.make_dt_interval(hours=F.lit(within_hours))
     returned_at = F.when(in_time, first)
     return found.select(

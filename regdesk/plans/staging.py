@@ -42,32 +42,36 @@ def parse_sheet_date(c: F.Column) -> F.Column:
     return F.when(c.rlike(ISO_DATE), c.try_cast("date")).when(c.rlike(DAY_SERIAL), serial)
 
 
-# Most distinct column names a generic sheet import turns into columns.
-MAX_SHEET_COLUMNS = 16_384
-
-
-def sheet_table(cells: DataFrame, columns: list[str] | None = None, normalize: bool = True) -> DataFrame:
-    """Any uploaded sheet as a table of text columns, one row per (file, sheet,
-    row > 0) with a cell, named by the normalised headers (or the headers as
-    typed). Without ``columns`` the header names are listed first; a sheet has
-    at most 16,384 columns, which bounds that list. When two columns carry the
-    same name, the leftmost one's cell is kept."""
+def _named_cells(cells: DataFrame, normalize: bool) -> DataFrame:
+    """Cells below the headers, with the name of their column; empty text is NULL."""
     headers = normalize_headers(cells, normalize).select("file_name", "sheet_name", "col_no", "column_name")
-    if columns is None:
-        names = (headers.where(F.col("column_name").isNotNull() & (F.col("column_name") != ""))
-                 .select("column_name").distinct().limit(MAX_SHEET_COLUMNS + 1).collect())
-        if len(names) > MAX_SHEET_COLUMNS:
-            raise ValueError("more distinct header names than a sheet can hold columns")
-        columns = sorted(r[0] for r in names)
-    body = (cells.where(F.col("row_no") > 0)
+    return (cells.where(F.col("row_no") > 0)
             .join(headers, ["file_name", "sheet_name", "col_no"], "left")
             .select(*ROW_KEY, "column_name", "col_no",
                     F.when(F.col("cell_value") != "", F.col("cell_value")).alias("value")))
-    wide = (body.groupBy(*ROW_KEY).pivot("column_name", list(columns))
+
+
+def sheet_table(cells: DataFrame, columns: list[str], normalize: bool = True) -> DataFrame:
+    """Any uploaded sheet as a table of text ``columns``, one row per (file, sheet,
+    row > 0) with a cell, named by the normalised headers (or the headers as
+    typed). When two columns carry the same name, the leftmost one's cell is kept."""
+    wide = (_named_cells(cells, normalize).groupBy(*ROW_KEY).pivot("column_name", list(columns))
             .agg(F.min(F.struct("col_no", "value")).alias("cell")))
     return wide.select(*ROW_KEY, *[F.col(f"`{c}`.value").alias(c) for c in columns])
 
 
+def sheet_rows(cells: DataFrame, normalize: bool = True) -> DataFrame:
+    """As ``sheet_table`` for columns not known beforehand: each row's named cells
+    are a map (``cells``) from column name to text, so uploads may differ in
+    their columns without limit."""
+    cell = F.struct("column_name", "col_no", "value")
+    row = _named_cells(cells, normalize).groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(
+        F.when(F.col("column_name") != "", cell))).alias("row"))
+    first_of_name = F.filter("row", lambda c, i: (i == 0) | (F.get("row", i - 1)["column_name"] != c["column_name"]))
+    entries = F.transform(first_of_name, lambda c: F.struct(c["column_name"], c["value"]))
+    return row.select(*ROW_KEY, F.map_from_entries(entries).alias("cells"))
+
+
 def import_staging(cells: DataFrame, normalize: bool = True) -> DataFrame:
     """Staging rows from workbook cells, typed, with ``matched`` NULL. Each
     (file, sheet, row, column) holds one cell."""

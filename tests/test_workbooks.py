@@ -65,11 +65,24 @@ def test_any_sheet_as_text_table(spark):
         ("f.xlsx", "S", 1, 0, "7"), ("f.xlsx", "S", 1, 1, "B-01"), ("f.xlsx", "S", 1, 2, "8"),
         ("f.xlsx", "S", 2, 1, ""),
     ], "file_name string, sheet_name string, row_no int, col_no int, cell_value string")
-    from regdesk.plans.staging import sheet_table
+    from regdesk.plans.staging import sheet_rows, sheet_table
 
-    table = sheet_table(cells)
+    table = sheet_table(cells, ["branchcode", "sno"])
     assert table.columns == ["file_name", "sheet_name", "row_no", "branchcode", "sno"]
     rows = {r["row_no"]: (r["sno"], r["branchcode"]) for r in table.collect()}
     assert rows == {1: ("7", "B-01"), 2: (None, None)}
-    typed = sheet_table(cells, normalize=False)
-    assert typed.columns[3:] == [" Sno", "Branch Code", "SNO"]
+    maps = {r["row_no"]: r["cells"] for r in sheet_rows(cells).collect()}
+    assert maps == {1: {"sno": "7", "branchcode": "B-01"}, 2: {"branchcode": None}}
+    typed = {r["row_no"]: r["cells"] for r in sheet_rows(cells, normalize=False).collect()}
+    assert typed[1] == {" Sno": "7", "Branch Code": "B-01", "SNO": "8"}
+
+
+def test_uploads_with_many_different_headers(spark):
+    # Made-up uploads, one a row, each with a header of its own.
+    from regdesk.plans.staging import sheet_rows
+
+    cells = spark.range(40_000).selectExpr(
+        "concat('f', id div 2) as file_name", "'S' as sheet_name", "int(id % 2) as row_no", "0 as col_no",
+        "if(id % 2 = 0, concat('Head ', id div 2), 'x') as cell_value")
+    names = sheet_rows(cells).selectExpr("explode(map_keys(cells)) as name").distinct()
+    assert names.count() == 20_000
