@@ -35,6 +35,7 @@ ASIDE_MARKS = set(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies footer form header login menu modal nav navbar navigation newsletter notice popup promo related "
     "search share sharing sidebar social sponsor sponsored subscribe widget".split())
+HOST_SHARES = 64
 ROOT = "/"
 
 
@@ -151,7 +152,10 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    return hosted.join(templates(hosted), "host", "left").select(
+    # Pages meet their host's slot in one of several shares, so that a large host is many tasks' work.
+    slots = templates(hosted).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
+    shared = hosted.withColumn("share", F.pmod(F.xxhash64("page_id"), F.lit(HOST_SHARES)).cast("int"))
+    return shared.join(slots, ["host", "share"], "left").select(
         F.col("page_id").cast("long"), "url", "html", "slot").mapInArrow(extract, schema)
 
 
