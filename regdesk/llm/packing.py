@@ -10,8 +10,9 @@ bounded size, each packed on its own.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 GROUP_PIECES = 20_000
 # How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space that SPLIT's engine may run out of stack on.
+LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}")
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,11 +58,23 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
-def encoder(ranks: str) -> tiktoken.Encoding:
-    """The byte-level BPE tokenizer whose ranks lie in a ``.tiktoken`` file."""
+def encoder(ranks: str) -> Callable[[str], list[int]]:
+    """From a text to its ids by the byte-level BPE whose ranks lie in a ``.tiktoken`` file."""
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    split, whole = (tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+                    for p in (SPLIT, r"(?s:.+)"))
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text) if len(text) >= 100_000 else ():
+            # One piece, but for its last character, which belongs to the word after it.
+            end = space.end() - (space.end() < len(text))
+            ids += split(text[at:space.start()]) + whole(text[space.start():end])
+            at = end
+        return ids + split(text[at:])
+
+    return encode
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
@@ -70,7 +85,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int =
     but ``end_id``.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode_ordinary
+        encode = encoder(tokenizer)
         for batch in batches:
             out = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from regdesk.llm import exchange, language, packing, pieces, quality, scoring, simhash, substring
 
@@ -98,7 +99,7 @@ def test_packing_keeps_every_id_once(docs, rows):
     import numpy as np
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encode = packing.encoder(file).encode_ordinary
+    encode = packing.encoder(file)
     got = packing.pack(docs, file, capacity=256).collect()
     ids = {doc: [*encode(text or ""), 1] for doc, text, *_ in rows}
     for r in got:
@@ -112,6 +113,16 @@ def test_packing_keeps_every_id_once(docs, rows):
     assert max(ends.values()) <= 256
 
 
+def test_ids_equal_those_of_the_tokenizer_file():
+    folder = os.environ["TOKENIZER_DIR"]
+    encode = packing.encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    plain.encode_special_tokens = True
+    long = " " * 1_100_000
+    for text in ("", "It's 3 <|endoftext|>\x1c\x1f\u3000é", long, f"a{long}b", f"a {long}\nb\n{long}", "\n" * 1_100_000 + "\x1cx"):
+        assert encode(text) == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_backoff_scores(docs, rows):
     size, texts = exchange.plan(docs).words, {doc: words(text) for doc, text, *_ in rows}
     grams = {doc: Counter(tuple(w[i:i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1)) for doc, w in texts.items()}
