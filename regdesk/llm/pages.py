@@ -23,11 +23,14 @@ from regdesk.session import work_folder
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S | re.I)
-MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+MARK = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME = re.compile(r"[^\W\d_]+")
+# Classes that tell what a part has beside it, such as "no-sidebar".
+BESIDE = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
-             "strike strong sub sup time tt u var wbr".split())
+INLINE = set("a abbr b bdi bdo big br button cite code data del dfn em font i img ins kbd label mark q s samp small "
+             "span strike strong sub sup time tt u var wbr".split())
+WHOLE = set("html body main".split())
 CONTAINER = set("article body div main section td".split())
 # Parts of a page that are not its article, by tag and by words of class, id or role.
 ASIDE_TAGS = set("aside button dialog footer form head header iframe menu nav select title".split())
@@ -54,34 +57,49 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str | None]]:
         if text:
             yield *at, text
 
+    def close(name: str) -> None:
+        for depth in range(len(stack) - 1, 0, -1):
+            if stack[depth][0] == name:
+                del stack[depth:]
+                break
+
     for match in TOKEN.finditer(page):
         _, closing, name, rest, text = match.groups()
         if text is not None:
-            parts.append(text)
+            if stack[-1][2] == at[1]:  # else it lies in an aside within a line, such as a button
+                parts.append(text)
             continue
         if name is None:
             continue
-        name = name.lower()
+        name, marks = name.lower(), []
+        if not closing and (values := " ".join(m[1] or m[2] or m[3] or "" for m in MARK.finditer(rest))):
+            marks = sorted(set(NAME.findall(BESIDE.sub("", values.lower()))))  # without numbers, which differ by page
+        _, above, aside = stack[-1]
+        aside = aside or name in ASIDE_TAGS or name not in WHOLE and not ASIDE_MARKS.isdisjoint(marks)
         if name in INLINE:
             if name == "br":
                 parts.append(" ")
-            if not MARK.search(rest):
-                continue
+            elif closing and stack[-1][2]:
+                close(name)
+                if stack[-1][0] not in INLINE and stack[-1][1:] != at:
+                    yield from block()
+                    at = stack[-1][1:]
+            elif not closing and aside and name not in VOID:
+                stack.append((name, above, True))
+            continue
         yield from block()
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
+            close(name)
+        elif name not in VOID:
+            if name in ("p", "li"):
+                depth = max(i for i, (tag, *_) in enumerate(stack) if tag not in INLINE)
                 if stack[depth][0] == name:
                     del stack[depth:]
-                    break
-        elif name not in VOID:
-            if name in ("p", "li") and stack[-1][0] == name:
-                stack.pop()
-            values = " ".join(m[1] or m[2] or m[3] or "" for m in MARK.finditer(rest))
-            marks = sorted(set(NAME.findall(values.lower())))  # without numbers, which differ from page to page
-            _, above, aside = stack[-1]
+                    _, above, aside = stack[-1]
+                    aside = aside or not ASIDE_MARKS.isdisjoint(marks)
             path = f"{above}{name}{'.' if marks else ''}{'.'.join(marks[:4])}/"
-            stack.append((name, path, aside or name in ASIDE_TAGS or not ASIDE_MARKS.isdisjoint(marks)))
-            yield path, stack[-1][2], None
+            stack.append((name, path, aside))
+            yield path, aside, None
         at = stack[-1][1:]
     yield from block()
 

@@ -25,6 +25,14 @@ def test_main_text(spark):
     assert got[10] == ("plain text", 10)
 
 
+def test_asides_within_lines_and_unclosed_tags():
+    page = """<body class="no-sidebar"><div class="post with-comments"><p>See <a class="link" href="/x">this
+    page</a> now<button>Share</button>, <span class="ad"><span>buy</span> it</span>please.<p class="notice">Old<p>Next
+    <b class="promo">sale<p>Last</p><a class="ad" href="/y"><div>Deal</div>today</a>end</div><ul><li>one<li>two</ul>"""
+    assert [text for _, aside, text in pages.blocks(page) if text and not aside] == [
+        "See this page now, please.", "Next", "Last", "end", "one", "two"]
+
+
 def test_archives_round_trip(spark):
     html = ["<p>a", "<p>é\r\n\r\nWARC/1.1\r\n", "<p>a", None, "", "x" * 3_000_000]
     table = spark.createDataFrame([(i, f"http://h/{i}" if i else None, h) for i, h in enumerate(html)],
