@@ -183,16 +183,21 @@ def fit(texts: list[str], labels: list[str], length: int = 64, rounds: int = 4,
     return model
 
 
-def train(labelled: DataFrame, per_language: int = 300) -> Model | None:
+def train(labelled: DataFrame, per_language: int = 300, most_chars: int = 20_000) -> Model | None:
     """Fit on up to ``per_language`` random documents of each language of ``labelled`` (doc_id, text, lang).
 
-    None if no document has a language and a word.
+    A text longer than ``most_chars`` gives that much, from a random place, so the
+    sample's size is bounded. Of rows with one doc_id, one is used. None if no
+    document has a language and a word.
     """
     known = labelled.where(F.col("lang").isNotNull())
     by_chance = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(by_chance)).where(
         F.col("n") <= per_language).select("doc_id")
-    rows = known.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text", "lang").collect()
+    spare = F.greatest(F.length("text") - most_chars, F.lit(0))
+    passage = F.substring("text", (F.pmod(F.xxhash64("doc_id"), spare + 1) + 1).cast("int"), F.lit(most_chars))
+    rows = known.join(F.broadcast(chosen), "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min(F.struct(passage.alias("text"), "lang")).alias("one")).select("doc_id", "one.*").collect()
     rows = sorted((r.lang, r.doc_id, r.text) for r in rows if r.text and not r.text.isspace())
     return fit([r[2] for r in rows], [r[0] for r in rows]) if rows else None
 

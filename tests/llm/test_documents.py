@@ -146,6 +146,14 @@ def test_language_on_held_out_documents(spark):
     assert got.where("lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_language_sample_is_bounded(spark, monkeypatch):
+    long = " ".join(f"word{i}" for i in range(5_000))
+    table = spark.createDataFrame([(1, long, "en", None)] * 50 + [(2, "kurz", "de", None), (3, None, "de", None)], SCHEMA)
+    monkeypatch.setattr(language, "fit", lambda texts, labels: (texts, labels))
+    texts, labels = language.train(table, most_chars=1_000)
+    assert labels == ["de", "en"] and texts[0] == "kurz" and len(texts[1]) == 1_000 and texts[1] in long
+
+
 def test_language_of_texts_without_letters(docs):
     got = {r.doc_id: (r.lang_pred, r.score) for r in language.predict(docs, language.train(docs)).collect()}
     assert got[9] == got[12] == got[39] == ("und", 0.0)
