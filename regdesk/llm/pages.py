@@ -3,8 +3,8 @@
 A template token is a tag with the tags around it. Tokens that occur equally often
 on each page of a host form an equivalence class: the host's software put them
 there together. Classes nest as their tags do; between them lie slots that each page
-fills with its own. The deepest container of a valid class that holds nearly all of
-the pages' text is the article's slot, and its text is extracted.
+fills with its own. The deepest container of a valid class that holds all of the
+pages' article text is the article's slot, and its text is extracted.
 """
 
 from __future__ import annotations
@@ -127,7 +127,7 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["host", "page_id", "path", "times", "chars"])
 
 
-def templates(pages: DataFrame, least_share: float = 0.9) -> DataFrame:
+def templates(pages: DataFrame) -> DataFrame:
     """(host, slot) of ``pages`` (host, page_id, html): the path of the container that holds the articles.
 
     An occurrence vector is kept as one number, the XOR of a hash of page and count,
@@ -145,7 +145,7 @@ def templates(pages: DataFrame, least_share: float = 0.9) -> DataFrame:
     borders = classes.where(F.size("members") >= 2).select("host", F.explode("members").alias("m")).where(
         (F.col("m.most") == 1) & F.split(name, r"\.")[0].isin(sorted(CONTAINER))).select("host", "m.path", "m.chars")
     whole = tokens.where(F.col("path") == ROOT).select("host", F.col("chars").alias("total"))
-    return borders.join(whole, "host").where(F.col("chars") >= least_share * F.col("total")).groupBy("host").agg(
+    return borders.join(whole, "host").where(F.col("chars") == F.col("total")).groupBy("host").agg(
         F.max_by("path", F.struct(F.length(F.regexp_replace("path", "[^/]", "")), "path")).alias("slot"))
 
 

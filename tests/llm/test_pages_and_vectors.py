@@ -25,6 +25,13 @@ def test_main_text(spark):
     assert got[10] == ("plain text", 10)
 
 
+def test_title_and_lead_beside_the_body(spark):
+    page = "<body><article><h1>Title {0}</h1><p>Lead {0}</p><div class='body'><p>" + "Long text {0}. " * 40 + "</p></div></article>"
+    rows = [(i, f"http://h.example.com/{i}", page.format(i)) for i in range(6)]
+    for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        assert r.text.split("\n")[:2] == [f"Title {r.page_id}", f"Lead {r.page_id}"] and r.text.count("Long text") == 40
+
+
 def test_asides_within_lines_and_unclosed_tags():
     page = """<body class="no-sidebar"><div class="post with-comments"><p>See <a class="link" href="/x">this
     page</a> now<button>Share</button>, <span class="ad"><span>buy</span> it</span>please.<p class="notice">Old<p>Next
