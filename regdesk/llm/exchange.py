@@ -26,20 +26,18 @@ ANSWERED = "chunk long, bucket long, round long, answer binary"
 
 
 class Plan(NamedTuple):
-    """Sizes of an exchange: number of chunks, bits that name a bucket, and words in all (at most)."""
+    """Sizes of an exchange: number of chunks, and bits that name a bucket."""
 
     chunks: int
     bucket_bits: int
-    words: int
 
 
 def plan(docs: DataFrame) -> Plan:
     """Size chunks and buckets by the bytes of ``text`` in all of ``docs``."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    words = size // 5 + 1
-    return Plan(max(tasks, math.ceil(size / CHUNK_BYTES)),
-                math.ceil(math.log2(max(tasks, words / BUCKET_KEYS))), words)
+    keys = size / 5  # about one a word
+    return Plan(max(tasks, math.ceil(size / CHUNK_BYTES)), math.ceil(math.log2(max(tasks, keys / BUCKET_KEYS))))
 
 
 def chunked(docs: DataFrame, sizes: Plan) -> DataFrame:

@@ -12,12 +12,14 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from regdesk.llm import exchange
 from regdesk.llm.hashing import gram_hashes, inside, join_hashes, utf8, word_hashes, words_of
 
 ORDER = 3
 BACKOFF = 0.4
+WORD = r"[^\x09-\x0D\x20]+"
 SCORES = "doc_id long, n_words long, log10_sum double, score double"
 
 
@@ -74,7 +76,8 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
     null score; rows of one doc_id are documents of their own.
     """
     sizes = exchange.plan(docs)
-    bits = min(64, math.ceil(math.log2(sizes.words)) + 18)
+    all_words = docs.agg(F.sum(F.regexp_count("text", F.lit(WORD)))).first()[0] or 1
+    bits = min(64, math.ceil(math.log2(all_words)) + 18)
     chunks = exchange.chunked(docs.select("doc_id", "text"), sizes).groupBy("chunk")
 
     def count(table: pa.Table) -> pa.Table:
@@ -91,7 +94,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
         grams = _Grams(table, bits, order)
         seen = {n: grams.elsewhere(n, exchange.answers_of(answers, n, unpack_counts)) for n in grams.keys}
         place = np.arange(len(grams.doc)) - grams.firsts[grams.doc]
-        value = np.maximum(seen[1], 1) / sizes.words
+        value = np.maximum(seen[1], 1) / all_words
         for n in range(2, order + 1):
             # The n-gram that ends at a word starts n - 1 words before it, as does its context.
             start = np.maximum(np.arange(len(value)) - n + 1, 0)

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from regdesk.llm import exchange, language, packing, pieces, quality, scoring, simhash, substring
+from regdesk.llm import language, packing, pieces, quality, scoring, simhash, substring
 
 SCHEMA = "doc_id long, text string, lang string, measures string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -124,7 +124,8 @@ def test_ids_equal_those_of_the_tokenizer_file():
 
 
 def test_backoff_scores(docs, rows):
-    size, texts = exchange.plan(docs).words, {doc: words(text) for doc, text, *_ in rows}
+    texts = {doc: words(text) for doc, text, *_ in rows}
+    size = sum(map(len, texts.values()))
     grams = {doc: Counter(tuple(w[i:i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1)) for doc, w in texts.items()}
     total = sum(grams.values(), Counter())
     for r in scoring.backoff_scores(docs).collect():
