@@ -114,11 +114,11 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
-    """(doc_id, text) for every row of ``encoded`` (doc_id, ids): the normalised text that the ids stand for."""
+    """``encoded`` (doc_id, ids) with ``text``, the normalised text that the ids stand for."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model_file)
         for batch in batches:
             texts = [None if i is None else pieces.decode(i) for i in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(of, "doc_id long, text string")
+    return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(of, "doc_id long, ids array<int>, text string")

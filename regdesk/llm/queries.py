@@ -51,9 +51,10 @@ def near_vector_report_from(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.near_vector_report(read_table(spark, folder, EMBEDDINGS))
 
 
-def encode_from(spark: SparkSession, folder: str) -> DataFrame:
+def encode_and_decode_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of every document, and the text that they give back."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.encode(read_table(spark, folder, DOCUMENTS), model)
+    return pieces.decode(pieces.encode(read_table(spark, folder, DOCUMENTS), model), model)
 
 
 def backoff_scores_from(spark: SparkSession, folder: str) -> DataFrame:

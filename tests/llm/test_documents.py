@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from regdesk.llm import language, packing, pieces, quality, scoring, simhash, substring
+from regdesk.llm import language, packing, pieces, quality, queries, scoring, simhash, substring
 
 SCHEMA = "doc_id long, text string, lang string, measures string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -175,6 +175,14 @@ def test_pieces_round_trip_and_best_score(docs, rows):
         assert sum(score[model.model.id_to_piece(i)] for i in model.segment(word)) == pytest.approx(best[-1])
 
 
+def test_every_document_is_decoded(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).collect()}
+    got = {r.doc_id: r for r in queries.encode_and_decode_from(spark, folder).collect()}
+    assert {doc: r.text for doc, r in got.items()} == texts
+    assert all(bool(r.ids) == bool(r.text) for r in got.values())
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
