@@ -1,10 +1,9 @@
-"""Main text of web pages, through the template that pages of one host share.
+"""Main text of web pages, without the template that pages of one host share.
 
-A template token is a tag with the tags around it. Tokens that occur equally often
-on each page of a host form an equivalence class: the host's software put them
-there together. Classes nest as their tags do; between them lie slots that each page
-fills with its own. The deepest container of a valid class that holds all of the
-pages' article text is the article's slot, and its text is extracted.
+A token is a text at its place in the tags. Tokens found on nearly all pages of a
+host were put there by its software; what lies between them differs by page. Of
+that, parts whose tag or class tells that they lie beside an article are left out,
+unless the host marks most of its own text in that way.
 """
 
 from __future__ import annotations
@@ -15,10 +14,11 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regdesk.session import work_folder
+from regdesk.llm.hashing import utf8
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -31,27 +31,32 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo big br button cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 WHOLE = set("html body main".split())
-CONTAINER = set("article body div main section td".split())
 # Parts of a page that are not its article, by tag and by words of class, id or role.
 ASIDE_TAGS = set("aside button dialog footer form head header iframe menu nav select title".split())
 ASIDE_MARKS = set(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies footer form header login menu modal nav navbar navigation newsletter notice popup promo related "
     "search share sharing sidebar social sponsor sponsored subscribe widget".split())
+# A text is a template's if it is on this share of a host's pages, and on so many different ones.
+TEMPLATE_SHARE, LEAST_PAGES = 0.9, 10
+# A tag or word that marks more than this share of a host's own text does not tell what lies beside an article.
+PLAIN_SHARE = 0.75
 HOST_SHARES = 64
 ROOT = "/"
+NONE: frozenset[str] = frozenset()
 
 
-def blocks(page: str) -> Iterator[tuple[str, bool, str | None]]:
-    """(path, aside, text) of each block of text, and with None for each tag that opens.
+def blocks(page: str, plain: frozenset[str] = NONE) -> Iterator[tuple[str, frozenset[str], str]]:
+    """(path, signs, text) of each block of text.
 
-    ``path`` names the open tags around it, ``aside`` whether one of them is not part
-    of an article. White space in a block is one space, character references are
-    decoded; an unclosed tag ends with the tag around it.
+    ``path`` names the open tags around it, ``signs`` the tags and words among them,
+    but for those in ``plain``, that mark what is not part of an article. White space
+    in a block is one space, character references are decoded; an unclosed tag ends
+    with the tag around it.
     """
-    stack, parts, at = [("", ROOT, False)], [], (ROOT, False)
+    stack, parts, at = [("", ROOT, NONE)], [], (ROOT, NONE)
 
-    def block() -> Iterator[tuple[str, bool, str]]:
+    def block() -> Iterator[tuple[str, frozenset[str], str]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
@@ -66,16 +71,23 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str | None]]:
     for match in TOKEN.finditer(page):
         _, closing, name, rest, text = match.groups()
         if text is not None:
-            if stack[-1][2] == at[1]:  # else it lies in an aside within a line, such as a button
+            if bool(stack[-1][2]) == bool(at[1]):
                 parts.append(text)
+            elif text := " ".join(html.unescape(text).split()):  # an aside within a line, such as a button
+                yield *stack[-1][1:], text
             continue
         if name is None:
             continue
         name, marks = name.lower(), []
         if not closing and (values := " ".join(m[1] or m[2] or m[3] or "" for m in MARK.finditer(rest))):
             marks = sorted(set(NAME.findall(BESIDE.sub("", values.lower()))))  # without numbers, which differ by page
-        _, above, aside = stack[-1]
-        aside = aside or name in ASIDE_TAGS or name not in WHOLE and not ASIDE_MARKS.isdisjoint(marks)
+        _, above, signs = stack[-1]
+        own = NONE if name in WHOLE else ASIDE_MARKS.intersection(marks)
+        if name in ASIDE_TAGS:
+            own = own | {name}
+        if own:
+            own = own - plain - ({"header"} if "/article" in above else NONE)  # an article's header has its title
+            signs = signs | own
         if name in INLINE:
             if name == "br":
                 parts.append(" ")
@@ -84,8 +96,8 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str | None]]:
                 if stack[-1][0] not in INLINE and stack[-1][1:] != at:
                     yield from block()
                     at = stack[-1][1:]
-            elif not closing and aside and name not in VOID:
-                stack.append((name, above, True))
+            elif not closing and signs and name not in VOID:
+                stack.append((name, above, signs))
             continue
         yield from block()
         if closing:
@@ -95,66 +107,84 @@ def blocks(page: str) -> Iterator[tuple[str, bool, str | None]]:
                 depth = max(i for i, (tag, *_) in enumerate(stack) if tag not in INLINE)
                 if stack[depth][0] == name:
                     del stack[depth:]
-                    _, above, aside = stack[-1]
-                    aside = aside or not ASIDE_MARKS.isdisjoint(marks)
-            path = f"{above}{name}{'.' if marks else ''}{'.'.join(marks[:4])}/"
-            stack.append((name, path, aside))
-            yield path, aside, None
+                    _, above, signs = stack[-1]
+                    signs = signs | own
+            stack.append((name, f"{above}{name}{'.' if marks else ''}{'.'.join(marks[:4])}/", signs))
         at = stack[-1][1:]
     yield from block()
 
 
+def _token(path: str, text: str) -> int:
+    return int.from_bytes(xxhash.xxh64_digest(utf8(path + text)), "little", signed=True)
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+OUTLINE = pa.schema([("host", pa.string()), ("signs", pa.string()), ("token", pa.int64()), ("chars", pa.int64()),
+                     ("kind", pa.int64())])
+TEMPLATE = pa.schema([("host", pa.string()), ("plain", pa.list_(pa.string())), ("template", pa.list_(pa.int64()))])
+
+
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and token: how often it occurs and how much article text lies in it."""
+    """For each page with text, token 0 and each of its tokens; ``kind`` is one of 63 bits, the same for copies."""
+    for batch in batches:
+        rows = []
+        for host, page in zip(*(c.to_pylist() for c in batch.columns)):
+            chars, texts = Counter(), defaultdict(list)
+            for path, signs, text in blocks(page or ""):
+                chars[" ".join(sorted(signs)), _token(path, text)] += len(text)
+                texts[signs].append(text)
+            if chars:
+                # Menus and adverts may differ between copies, so the kind of text that there is most of tells.
+                kind = 1 << _token("", max(map("\n".join, texts.values()), key=len)) % 63
+                rows.append((host, "", 0, 0, kind))
+                rows += [(host, signs, token, n, kind) for (signs, token), n in chars.items()]
+        yield _table(rows, OUTLINE)
+
+
+def _deduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for host, page_id, page in zip(*(c.to_pylist() for c in batch.columns)):
-            times, chars = Counter({ROOT: 1}), defaultdict(int)
-            for path, aside, text in blocks(page or ""):
-                if aside:
-                    continue
-                if text is None:
-                    times[path] += 1
-                else:
-                    chars[path] += len(text)
-            for path, size in list(chars.items()):
-                while path != ROOT:
-                    path = path[:path.rfind("/", 0, -1) + 1]
-                    chars[path] += size
-            rows += [(host, page_id, path, n, chars[path]) for path, n in times.items()]
-        kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)],
-                                         ["host", "page_id", "path", "times", "chars"])
+        for host, pages, parts in zip(*(c.to_pylist() for c in batch.columns)):
+            own, shared = Counter(), []
+            for part in parts:
+                always = [t for t in part["repeated"] if t["pages"] >= TEMPLATE_SHARE * pages]
+                signs = frozenset(part["signs"].split())
+                own[signs] += part["chars"] - sum(t["chars"] for t in always)
+                shared += [(signs, t["token"]) for t in always]
+            plain = {word for word in NONE.union(*own)
+                     if sum(n for signs, n in own.items() if word in signs) > PLAIN_SHARE * own.total()}
+            rows.append((host, sorted(plain), [token for signs, token in shared if token and signs <= plain]))
+        yield _table(rows, TEMPLATE)
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, slot) of ``pages`` (host, page_id, html): the path of the container that holds the articles.
+    """For each host of ``pages`` (host, html): ``template``, the tokens that its pages share outside of
+    asides, and ``plain``, the tags and words that do not mark asides there.
 
-    An occurrence vector is kept as one number, the XOR of a hash of page and count,
-    so a host's pages are summed up wherever they lie. A class is valid if it has two
-    tokens or more; its tokens open once on a page to be a slot's border.
+    Copies of a page count as one different page, so that a text is not taken for a
+    template's because its page was stored often.
     """
-    spark, folder = pages.sparkSession, work_folder(pages.sparkSession, "templates")
-    (pages.select("host", "page_id", "html")
-     .mapInArrow(_outline, "host string, page_id long, path string, times long, chars long")
-     .groupBy("host", "path").agg(F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"),
-                                  F.max("times").alias("most"), F.sum("chars").alias("chars")).write.parquet(folder))
-    tokens = spark.read.schema("host string, path string, vector long, most long, chars long").parquet(folder)
-    classes = tokens.groupBy("host", "vector").agg(F.collect_list(F.struct("path", "most", "chars")).alias("members"))
-    name = F.element_at(F.split(F.col("m.path"), "/"), -2)
-    borders = classes.where(F.size("members") >= 2).select("host", F.explode("members").alias("m")).where(
-        (F.col("m.most") == 1) & F.split(name, r"\.")[0].isin(sorted(CONTAINER))).select("host", "m.path", "m.chars")
-    whole = tokens.where(F.col("path") == ROOT).select("host", F.col("chars").alias("total"))
-    return borders.join(whole, "host").where(F.col("chars") == F.col("total")).groupBy("host").agg(
-        F.max_by("path", F.struct(F.length(F.regexp_replace("path", "[^/]", "")), "path")).alias("slot"))
+    tokens = pages.select("host", "html").mapInArrow(
+        _outline, "host string, signs string, token long, chars long, kind long").groupBy("host", "signs", "token").agg(
+        F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.bit_or("kind").alias("kinds"))
+    repeated = F.when(F.bit_count("kinds") >= LEAST_PAGES, F.struct("token", "pages", "chars"))
+    parts = tokens.groupBy("host", "signs").agg(
+        F.max(F.when(F.col("token") == 0, F.col("pages"))).alias("pages"), F.sum("chars").alias("chars"),
+        F.collect_list(repeated).alias("repeated"))
+    return parts.groupBy("host").agg(
+        F.max("pages").alias("pages"), F.collect_list(F.struct("signs", "chars", "repeated")).alias("parts")).mapInArrow(
+        _deduce, "host string, plain array<string>, template array<long>")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (page_id, url, html) with ``text`` in place of ``html``: the article's blocks, a line each.
 
-    A page without its host's slot gives all text that is not aside. A null or empty
-    page, or one without an article, gives an empty text; pages without a host in
-    their url are taken as one host's.
+    A null or empty page, or one without an article, gives an empty text; pages
+    without a host in their url are taken as one host's.
     """
     at = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#]*)", 1)), F.lit(""))
     hosted = pages.select("page_id", "url", "html", at.alias("host"))
@@ -163,18 +193,19 @@ def main_text(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, slot in zip(batch.column("html"), batch.column("slot").to_pylist()):
-                found = [(path, text) for path, aside, text in blocks(page.as_py() or "") if text and not aside]
-                inside = [text for path, text in found if slot and path.startswith(slot)]
-                texts.append("\n".join(inside or [text for _, text in found]))
+            for page, plain, template in zip(*(batch.column(c) for c in ("html", "plain", "template"))):
+                shared = set(template.as_py() or ())
+                texts.append("\n".join(
+                    text for path, signs, text in blocks(page.as_py() or "", frozenset(plain.as_py() or ()))
+                    if not signs and not (shared and _token(path, text) in shared)))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    # Pages meet their host's slot in one of several shares, so that a large host is many tasks' work.
-    slots = templates(hosted).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
+    # Pages meet their host's template in one of several shares, so that a large host is many tasks' work.
+    found = templates(hosted).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
     shared = hosted.withColumn("share", F.pmod(F.xxhash64("page_id"), F.lit(HOST_SHARES)).cast("int"))
-    return shared.join(slots, ["host", "share"], "left").select(
-        F.col("page_id").cast("long"), "url", "html", "slot").mapInArrow(extract, schema)
+    return shared.join(found, ["host", "share"], "left").select(
+        F.col("page_id").cast("long"), "url", "html", "plain", "template").mapInArrow(extract, schema)
 
 
 def main_text_report(pages: DataFrame) -> DataFrame:

@@ -32,6 +32,19 @@ def test_title_and_lead_beside_the_body(spark):
         assert r.text.split("\n")[:2] == [f"Title {r.page_id}", f"Lead {r.page_id}"] and r.text.count("Long text") == 40
 
 
+def test_shared_notice_goes_and_marked_article_stays(spark):
+    page = """<body><nav>Home</nav><div class="elementor-widget"><article><header><h1>Title {0}</h1></header><p>Text {0} of
+    this page</p><div class="info">We move house in May.</div><p>End {0}</p></article></div><div class="ad">Buy</div></body>"""
+    rows = [(i, f"http://h.example.com/{i}", page.format(i)) for i in range(40)]
+    # Copies of one page do not make its text a template.
+    rows += [(i, f"http://copies.example.com/{i}", page.format(7)) for i in range(40, 80)]
+    got = {r.page_id: r.text for r in pages.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(40):
+        assert got[i] == f"Title {i}\nText {i} of this page\nEnd {i}"
+        assert got[i + 40] == "Title 7\nText 7 of this page\nWe move house in May.\nEnd 7"
+
+
 def test_asides_within_lines_and_unclosed_tags():
     page = """<body class="no-sidebar"><div class="post with-comments"><p>See <a class="link" href="/x">this
     page</a> now<button>Share</button>, <span class="ad"><span>buy</span> it</span>please.<p class="notice">Old<p>Next
