@@ -238,7 +238,14 @@ def language_report(docs: DataFrame) -> DataFrame:
     return predict(docs.select("doc_id", held_out().alias("held_out"), "text"), model).drop("text")
 
 
-def in_known_language(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
-    """``docs`` without texts in no language: no letter, or no language with a mean probability of ``least_score``."""
-    return predict(docs, train(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(
-        docs.columns)
+def in_known_language(docs: DataFrame, least_score: float = 0.45) -> DataFrame:
+    """``docs`` without texts in no language: no letter, or no language with a mean probability of ``least_score``.
+
+    A text half in one learned language and half in another scores 0.5, and stays.
+    Texts in no learned language often score less, but some pass for one. Where no
+    document tells its language, each text with a letter is kept.
+    """
+    model = train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return predict(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(docs.columns)

@@ -161,6 +161,19 @@ def test_language_of_texts_without_letters(docs):
     assert got[18][0] == "en" and 0 < got[18][1] <= 1
 
 
+def test_texts_in_no_learned_language_go_and_others_stay(spark):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert language.in_known_language(unlabelled).count() == table.where(F.col("text").rlike(r"\p{L}")).count() > 0
+    # German texts pass for unlabelled ones of a corpus whose labels name three other languages.
+    three = table.withColumn("lang", F.when(F.col("lang") != "de", F.col("lang")))
+    kept = {r.doc_id for r in language.in_known_language(three).select("doc_id").collect()}
+    share = lambda rows: sum(r.doc_id in kept for r in rows) / len(rows)
+    lettered = table.where(F.col("text").rlike(r"\p{L}"))
+    assert share(lettered.where("lang = 'de'").collect()) < 0.9
+    assert share(lettered.where("lang != 'de'").collect()) > 0.99
+
+
 def test_pieces_round_trip_and_best_score(docs, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     got = {r.doc_id: r.text for r in pieces.decode(pieces.encode(docs, file), file).collect()}
