@@ -16,6 +16,8 @@ SOLID = np.ones(256, bool)
 SOLID[[9, 10, 11, 12, 13, 32]] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+# For bytes.translate: A-Z become a-z, other ASCII than letters and digits a space.
+PLAIN = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 BATCH_BYTES = 1 << 19
 
 _U = np.uint64

@@ -6,12 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regdesk.llm import embeddings, language, packing, pages, pieces, quality, scoring, simhash, substring, warc
+from regdesk.llm import (
+    embeddings, language, licenses, manifest, packing, pages, pieces, quality, scoring, search, simhash, substring, warc,
+)
 from regdesk.sources.tables import read_table
 
 DOCUMENTS = "documents"
 PAGES = "pages"
 EMBEDDINGS = "embeddings"
+BENCHMARK = "benchmark"
 
 
 def rank_file() -> str:
@@ -59,3 +62,16 @@ def encode_and_decode_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def backoff_scores_from(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.backoff_scores(read_table(spark, folder, DOCUMENTS))
+
+
+def ranked_search_from(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that resemble each benchmark item most."""
+    return search.search(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, BENCHMARK))
+
+
+def manifest_report_from(spark: SparkSession, folder: str) -> DataFrame:
+    return manifest.tamper_report(read_table(spark, folder, DOCUMENTS))
+
+
+def license_report_from(spark: SparkSession, folder: str) -> DataFrame:
+    return licenses.license_report(read_table(spark, folder, DOCUMENTS))
