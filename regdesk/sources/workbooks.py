@@ -5,8 +5,10 @@ executors, one file per row, with ``mapInPandas``: an ``.xlsx`` file is a zip
 of XML parts, read here with the standard library only. The result has the
 ``sheet_cells`` shape (file, sheet, row, column, text; row 0 is the header), so
 ``plans.staging.import_staging`` turns it into staging rows. A workbook cannot
-be split, but its size is bounded by the format (at most 1,048,576 rows per
-sheet), and many workbooks spread over many tasks.
+be split, but many workbooks spread over many tasks, and its sheets are decoded row by
+row: a task holds the compressed file, its shared strings and one batch of rows.
+``read_workbook_rows`` takes the first row of each sheet as column names instead and
+gives typed rows.
 
 Cell text is kept as stored: shared and inline strings as text, numbers (dates
 included, as day serials) as their stored decimal text, booleans as ``TRUE`` or
@@ -19,10 +21,14 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, StringType, StructType
 
 CELLS_SCHEMA = "file_name string, sheet_name string, row_no int, col_no int, cell_value string"
 
@@ -30,6 +36,10 @@ MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+# A character that XML cannot hold, by its code.
+ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+# Cells or rows handed to Spark at once.
+BATCH = 10_000
 
 
 def column_number(letters: str) -> int:
@@ -41,7 +51,8 @@ def column_number(letters: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
+    text = "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
+    return ESCAPED.sub(lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
 
 
 def _sheet_parts(book: zipfile.ZipFile) -> list[tuple[str, str]]:
@@ -72,8 +83,12 @@ def decode_workbook(file_name: str, content: bytes, sheet: str | None = None):
             parts = [p for p in parts if p[0] == sheet]
         for sheet_name, path in parts:
             with book.open(path) as stream:
-                row_no = -1
-                for _, node in ElementTree.iterparse(stream):
+                row_no, parents = -1, []
+                for event, node in ElementTree.iterparse(stream, ("start", "end")):
+                    if event == "start":
+                        parents.append(node)
+                        continue
+                    parents.pop()
                     if node.tag != f"{MAIN}row":
                         continue
                     row_no = int(node.get("r")) - 1 if node.get("r") else row_no + 1
@@ -96,22 +111,70 @@ def decode_workbook(file_name: str, content: bytes, sheet: str | None = None):
                             text = value.text
                         if text is not None:
                             yield file_name, sheet_name, row_no, col_no, text
-                    node.clear()
+                    parents[-1].clear()  # rows already read
+
+
+def _batches(rows: Iterable[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    rows = iter(rows)
+    while some := list(islice(rows, BATCH)):
+        yield pd.DataFrame(some, columns=columns)
 
 
 def read_workbook_cells(spark: SparkSession, path: str, sheet: str | None = None,
                         glob: str = "*.xlsx") -> DataFrame:
     """Cells of every workbook under ``path`` (a folder or glob) matching ``glob``."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-
     columns = ["file_name", "sheet_name", "row_no", "col_no", "cell_value"]
 
     def decode(batches):
         for batch in batches:
             for file_path, content in zip(batch["path"], batch["content"]):
-                rows = list(decode_workbook(posixpath.basename(file_path), bytes(content), sheet))
-                if rows:
-                    yield pd.DataFrame(rows, columns=columns)
+                yield from _batches(decode_workbook(posixpath.basename(file_path), bytes(content), sheet), columns)
+
+    return _files(spark, path, glob).mapInPandas(decode, CELLS_SCHEMA)
+
+
+def _files(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+
+
+def _named_rows(cells: Iterable[tuple], columns: list[str]) -> Iterator[tuple]:
+    """Rows of text under their sheet's headers; of headers that are alike the first counts."""
+    places: dict[int, int] = {}
+    for (workbook, sheet, row_no), row in groupby(cells, lambda cell: cell[:3]):
+        if row_no == 0:
+            names = {text: col_no for *_, col_no, text in reversed(list(row))}
+            places = {names[c]: at for at, c in enumerate(columns) if c in names}
+            continue
+        values: list[str | None] = [None] * len(columns)
+        for *_, col_no, text in row:
+            if col_no in places:
+                values[places[col_no]] = text or None
+        yield workbook, sheet, row_no, *values
+
+
+def _typed(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, DateType):
+        serial = F.date_add(F.lit("1899-12-30").cast("date"), text.try_cast("int"))
+        return F.when(text.rlike(r"^[0-9]+\z"), serial).otherwise(text.try_cast("date"))
+    return text if isinstance(kind, StringType) else text.try_cast(kind)
+
+
+def read_workbook_rows(spark: SparkSession, path: str, schema: StructType, sheet: str | None = "*",
+                       glob: str = "*.xlsx") -> DataFrame:
+    """Rows of the workbooks under ``path`` with the columns of ``schema``, as the first
+    row of each sheet names them, after ``workbook_name``, ``sheet_name`` and ``row_no``.
+    Empty cells, columns that a sheet lacks and text that is not of the column's type
+    are NULL; a row without any cell is left out."""
+    keys = ["workbook_name", "sheet_name", "row_no"]
+    named = keys + [f"c{n}" for n in range(len(schema))]
+
+    def decode(batches):
+        for batch in batches:
+            for file_path, content in zip(batch["path"], batch["content"]):
+                cells = decode_workbook(posixpath.basename(file_path), bytes(content), sheet)
+                yield from _batches(_named_rows(cells, schema.names), named)
 
-    return files.mapInPandas(decode, CELLS_SCHEMA)
+    rows = _files(spark, path, glob).mapInPandas(
+        decode, ", ".join(f"{c} {'int' if c == 'row_no' else 'string'}" for c in named))
+    return rows.select(*keys, *(_typed(F.col(f"c{n}"), f.dataType).alias(f.name) for n, f in enumerate(schema)))
