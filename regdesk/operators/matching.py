@@ -27,6 +27,11 @@ MAX_LITERAL_SHARDS = 10_000
 STAGING_KEY = ["sno", "dividend_no"]
 
 
+def preview_sheets() -> dict[str, Column]:
+    """Sheets of a preview workbook, and the rows on each."""
+    return {status: F.col("match_status") == status for status in (MATCHED, UNMATCHED)} | {"All": F.lit(True)}
+
+
 def with_dividend_no(staging: DataFrame) -> DataFrame:
     """Staging rows with their parsed dividend number, NULL when unreadable."""
     return staging.withColumn("dividend_no", dividend_number("divno"))

@@ -1,9 +1,7 @@
-"""Reports for managers and operators who read files rather than tables.
+"""Workbooks for managers and operators who read reports rather than tables.
 
-Scorecards become one CSV report per period; a payment preview becomes, for
-each payment file of a register, a report with Matched, Unmatched and All
-sections. Reports are written with one task per report (see ``sinks.reports``)
-and read back as a table of every row written.
+Scorecards become one workbook per period; a payment preview becomes, for each payment
+file of a register, a workbook with Matched, Unmatched and All sheets.
 """
 
 from __future__ import annotations
@@ -12,42 +10,39 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regdesk.operators.matching import preview_sheets
 from regdesk.plans.reconcile import payment_preview
 from regdesk.plans.scorecard import DEFAULT_AS_OF, agent_scorecards
 from regdesk.session import work_folder
-from regdesk.sinks.reports import write_reports, write_sections
+from regdesk.sinks.workbooks import file_title, write_workbooks
 from regdesk.sources.tables import DIVIDEND_LEDGER, PAYMENT_STAGING, WALKIN_VISITS, read_table
+from regdesk.sources.workbooks import read_workbook_rows
 
 # Register (issuer database) the registered preview export is filed under.
 DEFAULT_REGISTER = "register"
 
 
 def export_scorecard_reports(scorecards: DataFrame, path: str) -> None:
-    """One report per period, rows in rank order."""
-    write_reports(scorecards, path, keys=["period"], order_by=["rank"], single_file=True)
+    """One workbook per period, named after it, rows in rank order."""
+    write_workbooks(scorecards, path, file_title("period"), order_by=["rank"])
 
 
 def export_preview_sections(preview: DataFrame, path: str, register: str) -> None:
-    """One sectioned report per payment file under ``path/<register>``."""
-    write_sections(preview, f"{path.rstrip('/')}/{register}", keys=["batch_file"],
-                   section_col="match_status", order_by=["staging_row"])
+    """One workbook per payment file under ``path/<register>``, named after the file."""
+    write_workbooks(preview, f"{path.rstrip('/')}/{register}", file_title("batch_file"), preview_sheets(), ["staging_row"])
 
 
-def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Every row of the CSV reports under ``path``, report keys as columns."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
-
-
-def export_scorecard_reports_from(spark: SparkSession, folder: str,
-                                  as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def export_scorecard_reports_from(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Write the reports and read every row of them back."""
     path = f"{work_folder(spark, 'scorecard_reports')}/reports"
-    export_scorecard_reports(agent_scorecards(read_table(spark, folder, WALKIN_VISITS), as_of), path)
-    return read_reports(spark, path)
+    cards = agent_scorecards(read_table(spark, folder, WALKIN_VISITS), as_of)
+    export_scorecard_reports(cards, path)
+    return read_workbook_rows(spark, path, cards.schema)
 
 
 def export_preview_sections_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the previews and read every row of them back."""
     path = f"{work_folder(spark, 'preview_reports')}/reports"
-    preview = payment_preview(read_table(spark, folder, DIVIDEND_LEDGER),
-                              read_table(spark, folder, PAYMENT_STAGING))
+    preview = payment_preview(read_table(spark, folder, DIVIDEND_LEDGER), read_table(spark, folder, PAYMENT_STAGING))
     export_preview_sections(preview, path, DEFAULT_REGISTER)
-    return read_reports(spark, f"{path}/{DEFAULT_REGISTER}")
+    return read_workbook_rows(spark, f"{path}/{DEFAULT_REGISTER}", preview.schema)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from regdesk.functions.dividends import NO_SHARD, dividend_number, routing_problem
 from regdesk.operators import matching
 from regdesk.operators.joins import broadcast_if_small
-from regdesk.sinks.reports import write_sections
 from regdesk.sinks.tables import replace_partitions, replace_table
+from regdesk.sinks.workbooks import file_title, write_workbooks
 from regdesk.sources.tables import DIVIDEND_LEDGER, PAYMENT_METHODS, PAYMENT_STAGING, read_table
 
 # Method code the registered reconciliation jobs apply.
@@ -478,7 +478,8 @@ def commit_reconciliation(run: Reconciliation, ledger_path: str, staging_path: s
                           dry_run: bool = False) -> None:
     """Write a reconciliation in a repeatable order.
 
-    1. The preview (Matched, Unmatched and All sections) goes out first.
+    1. The preview (a workbook per payment file with Matched, Unmatched and All sheets)
+       goes out first.
     2. With ``dry_run`` nothing else is written.
     3. The new rows of the ledger shards that change, and the marked staging
        table, are staged in a new folder under ``work_dir``; the update summary,
@@ -495,8 +496,8 @@ def commit_reconciliation(run: Reconciliation, ledger_path: str, staging_path: s
     refused with :class:`UnfinishedCommitError`.
     """
     spark = run.preview.sparkSession
-    write_sections(run.preview, f"{report_dir}/preview/{register}", keys=["batch_file"],
-                   section_col="match_status")
+    write_workbooks(run.preview, f"{report_dir}/preview/{register}", file_title("batch_file"), matching.preview_sheets(),
+                    ["staging_row"])
     if dry_run:
         return
     marks = run.staging.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*run.staging.columns))).first()

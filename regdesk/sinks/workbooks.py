@@ -203,18 +203,18 @@ class WorkbookFiles(DataSource):
 
 
 def write_workbooks(df: DataFrame, path: str, workbook: Column, sheets: dict[str, Column] | None = None,
-                    order_by: Sequence[str] = ()) -> None:
+                    order_by: Sequence[str] = (), columns: Sequence[str] | None = None) -> None:
     """Write ``df`` under ``path`` as one workbook per value of ``workbook``, its file name without ``.xlsx``.
 
     ``sheets`` names each sheet and says which rows it holds; a row may stand in
-    several, and every workbook has all of them. By default there is one. Column names
-    are in the first row. Rows beyond a sheet's limit go on to further sheets, text
+    several, and every workbook has all of them. By default there is one. ``columns`` are
+    those written, by default all; their names are in the first row. Rows beyond a sheet's limit go on to further sheets, text
     beyond a cell's is cut, and a workbook of the same name is replaced.
     """
-    spark, sheets = df.sparkSession, sheets or {"Sheet1": F.lit(True)}
+    spark, sheets, columns = df.sparkSession, sheets or {"Sheet1": F.lit(True)}, columns or df.columns
     header = "".join(f"<c t=\"inlineStr\"><is><t>{name}</t></is></c>" for name in
-                     (c.replace("&", "&amp;").replace("<", "&lt;") for c in df.columns))
-    row = F.concat(F.lit("<row>"), *(cell_xml(F.col(f"`{f.name}`"), f.dataType) for f in df.schema), F.lit("</row>"))
+                     (c.replace("&", "&amp;").replace("<", "&lt;") for c in columns))
+    row = F.concat(F.lit("<row>"), *(cell_xml(F.col(f"`{c}`"), df.schema[c].dataType) for c in columns), F.lit("</row>"))
     held = F.array_compact(F.array(*(F.when(test, F.lit(n)) for n, test in enumerate(sheets.values()))))
     keys = {f"key{n}": F.col(c) for n, c in enumerate(order_by)}
     rows = df.select(F.concat(workbook, F.lit(".xlsx")).alias("workbook"), held.alias("held"), row.alias("row"),

@@ -12,6 +12,9 @@ PAYMENT_METHODS = "payment_methods"
 MAIL_MESSAGES = "mail_messages"
 SHEET_CELLS = "sheet_cells"
 REPORT_MAIL = "report_mail"
+REGISTER_LEDGER = "register_ledger"
+PAYMENT_FILES = "payment_files"
+REGISTER_PAYMENTS = "register_payments"
 
 
 def table_path(folder: str, name: str) -> str:

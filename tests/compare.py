@@ -9,7 +9,8 @@ import math
 import duckdb
 
 TABLES = ("walkin_visits", "call_legs", "dividend_ledger", "payment_staging", "payment_methods",
-          "mail_messages", "sheet_cells", "report_mail")
+          "mail_messages", "sheet_cells", "report_mail",
+          "register_ledger", "payment_files", "register_payments")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

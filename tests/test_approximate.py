@@ -71,12 +71,12 @@ def test_scorecard_reports_hold_the_scorecards(spark):
     cards = scorecard.agent_scorecards(visits)
     back = exports.export_scorecard_reports_from(spark, folder("odd"))
     assert back.count() == cards.count()
-    want = {(r["period"], r["username"], str(r["score"])) for r in cards.collect()}
+    want = {(r["period"], r["username"], r["score"]) for r in cards.collect()}
     got = {(r["period"], r["username"], r["score"]) for r in back.collect()}
     assert got == want
 
 
 def test_preview_sections(spark):
     back = exports.export_preview_sections_from(spark, folder("odd"))
-    sections = {r[0]: r[1] for r in back.groupBy("section").count().collect()}
+    sections = {r[0]: r[1] for r in back.groupBy("sheet_name").count().collect()}
     assert sections["All"] == sections["Matched"] + sections["Unmatched"]

@@ -4,8 +4,10 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from regdesk.plans import reconcile
+from regdesk.sources.workbooks import read_workbook_rows
 
 LEDGER_SCHEMA = ("shard_no int, shareholder_no bigint, dividend_no int, payment_date date, "
                  "method_code int, paid int, shares bigint, amount decimal(18,2)")
@@ -106,7 +108,8 @@ def test_commit_rewrites_only_named_shards_and_can_be_repeated(spark, scratch):
 
     run("dry", dry_run=True)
     assert spark.read.parquet(ledger_path).where("paid = 1").count() == 1
-    assert spark.read.option("header", True).csv(f"{scratch}/reports/preview").count() == 20
+    columns = StructType([StructField("staging_row", LongType())])
+    assert read_workbook_rows(spark, f"{scratch}/reports/preview", columns).count() == 20
     run("first")
     after = sorted(map(tuple, spark.read.parquet(ledger_path).collect()))
     assert spark.read.parquet(ledger_path).where("paid = 1").count() == 4

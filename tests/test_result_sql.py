@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from regdesk.plans import calls, dashboard, mail, reconcile, scorecard, staging
+from regdesk.plans import calls, dashboard, mail, reconcile, registers, scorecard, staging
 from tests.compare import same_rows
 
 CASES = {
@@ -34,7 +34,7 @@ for _name in ("CLEAN_CALLS", "CALL_DURATIONS", "INTERNAL_CALL_FLAGS", "DAILY_CAL
               "MISSED_CALLS_BY_EXTENSION", "MISSED_CALL_RETURNS", "CALL_REPORT_AUDIT", "LOAD_DAILY_CALL_REPORT"):
     if hasattr(calls, _name + "_SQL"):
         CASES[_name.lower()] = (getattr(calls, _name.lower() + "_from"), getattr(calls, _name + "_SQL"))
-for _module in (reconcile, mail, staging):
+for _module in (reconcile, registers, mail, staging):
     for _attr in dir(_module):
         if _attr.endswith("_SQL") and hasattr(_module, _attr[:-4].lower() + "_from"):
             CASES[_attr[:-4].lower()] = (getattr(_module, _attr[:-4].lower() + "_from"), getattr(_module, _attr))

@@ -1,4 +1,4 @@
-"""Readers and writers: CSV call reports, mailed report files, reports per key."""
+"""Readers and writers: CSV call reports, mailed report files."""
 
 import datetime as dt
 import os
@@ -6,7 +6,6 @@ import os
 from pyspark.sql import functions as F
 
 from regdesk.plans import mail
-from regdesk.sinks.reports import write_reports, write_sections
 from regdesk.sources.call_reports import daily_report_name, read_call_reports, read_daily_report
 from regdesk.sources.tables import read_table
 
@@ -47,16 +46,3 @@ def test_mail_reports_land_as_files_the_report_reader_finds(spark, scratch):
     lines = bytes(one["content"]).decode("utf-8").strip().splitlines()
     assert legs.count() == len(lines) - 1
     assert legs.where(F.col("call_time").isNull()).count() == 0
-
-
-def test_reports_per_key_and_sections(spark, scratch):
-    df = spark.createDataFrame([("p1", 1, "Matched"), ("p1", 2, "Unmatched"), ("p2", 3, "Matched")],
-                               "period string, n int, match_status string")
-    write_reports(df, f"{scratch}/by_period", ["period"], ["n"], single_file=True)
-    assert sorted(d for d in os.listdir(f"{scratch}/by_period") if d.startswith("period=")) == ["period=p1", "period=p2"]
-    for d in ("period=p1", "period=p2"):
-        assert len([f for f in os.listdir(f"{scratch}/by_period/{d}") if f.endswith(".csv")]) == 1
-    write_sections(df, f"{scratch}/sections", ["period"], "match_status")
-    back = spark.read.option("header", True).csv(f"{scratch}/sections")
-    assert back.where("section = 'All'").count() == 3
-    assert back.where("section = 'Matched'").count() == 2
