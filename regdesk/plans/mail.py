@@ -2,22 +2,27 @@
 names the report store expects, and the files that saving them would leave.
 
 Saving mail in arrival order lets a later message overwrite an earlier file at
-the same path. Here that is a "latest wins" aggregation per (folder, file name):
-``max`` over ``(message_id, position, content)`` is computed partially in every
-task, so a folder that receives a third of all mail is still spread over all
-tasks, and no group is ever gathered whole.
+the same path. Which file stays is decided on names and numbers alone: one number
+orders files by message and position, and its greatest value per path is aggregated
+partially in every task, so a folder that receives a third of all mail is still spread
+over all tasks. Only then are the contents of the files that stay fetched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regdesk.functions.text import BODY_FILE_NAME, REPORT_SUBJECT, attachment_name, subject_folder
+from regdesk.operators.joins import broadcast_if_small
 from regdesk.sources.tables import MAIL_MESSAGES, read_table
 
 # Year the dated report names carry.
 DEFAULT_REPORT_YEAR = 2025
+# More than any message has attachments: message numbers are multiplied by it to order files.
+POSITIONS = 10**9
+# Files whose names are sent to every task to find their contents.
+MAX_BROADCAST_FILES = 200_000
 
 
 def report_messages(messages: DataFrame, subject: str = REPORT_SUBJECT) -> DataFrame:
@@ -47,55 +52,61 @@ def sanitize_subjects(messages: DataFrame) -> DataFrame:
 
 
 def named_attachments(messages: DataFrame, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
-    """Attachments with their folder and stored name."""
-    folder = subject_folder("subject")
-    return attachments(messages).select(
-        "message_id", "position", F.col("file_name").alias("original"), folder.alias("folder"),
-        attachment_name(F.col("file_name"), F.col("position"), folder, year).alias("file_name"),
-        "content")
+    """Attachments with their folder and stored name; their contents are not read."""
+    names = messages.select("message_id", "subject", F.posexplode("attachments.file_name").alias("pos", "original"))
+    folder, position = subject_folder("subject"), (F.col("pos") + 1).cast("int")
+    return names.select("message_id", position.alias("position"), "original", folder.alias("folder"),
+                        attachment_name(F.col("original"), position, folder, year).alias("file_name"))
 
 
 def attachment_names(messages: DataFrame, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     """Every attachment of every message with the folder and name the report store gives it."""
-    return named_attachments(messages, year).drop("content")
+    return named_attachments(messages, year)
 
 
-def latest_file(files: DataFrame, with_versions: bool = False) -> DataFrame:
-    """The newest file per (folder, file_name): greatest ``message_id``, then
-    greatest ``position``."""
-    aggs = [F.max(F.struct("message_id", "position", "content")).alias("w")]
-    if with_versions:
-        aggs.append(F.count(F.lit(1)).alias("versions"))
-    latest = files.groupBy("folder", "file_name").agg(*aggs)
-    cols = ["folder", "file_name", F.col("w.message_id").alias("message_id"),
-            F.col("w.position").alias("position"), F.col("w.content").alias("content")]
-    if with_versions:
-        cols.append("versions")
-    return latest.select(*cols)
+def newest_files(files: DataFrame, *extra: Column) -> DataFrame:
+    """The file that stays at each (folder, file_name): greatest ``message_id``, then
+    greatest ``position``. ``extra`` aggregates are added."""
+    arrival = F.col("message_id").cast("decimal(20,0)") * POSITIONS + F.col("position")
+    newest = files.groupBy("folder", "file_name").agg(F.max(arrival).alias("arrival"), *extra)
+    message = F.floor(F.col("arrival") / POSITIONS)
+    return newest.withColumns({"message_id": message.cast("long"), "position": (
+        F.col("arrival") - message * POSITIONS).cast("int")}).drop("arrival")
+
+
+def with_content(files: DataFrame, messages: DataFrame) -> DataFrame:
+    """``files`` (message_id, position and others) with their ``content`` from the messages; position 0 is the body.
+
+    Up to ``MAX_BROADCAST_FILES`` files are looked up where the messages lie, so that no
+    content is moved; more are joined by a shuffle.
+    """
+    held = messages.select("message_id", "body", F.col("attachments.content").alias("contents"))
+    content = F.when(F.col("position") == 0, F.encode(F.coalesce("body", F.lit("")), "UTF-8")).otherwise(
+        F.get("contents", F.col("position") - 1))
+    return held.join(broadcast_if_small(files, MAX_BROADCAST_FILES), "message_id").select(
+        *files.columns, content.alias("content"))
 
 
 def latest_per_path(messages: DataFrame, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     """Every attachment of every message with a subject; one row per path."""
     files = named_attachments(messages.where(F.col("subject").isNotNull()), year)
-    return latest_file(files, with_versions=True)
+    newest = newest_files(files, F.count(F.lit(1)).alias("versions"))
+    return with_content(newest, messages).select("folder", "file_name", "message_id", "position", "content", "versions")
 
 
 def report_files(messages: DataFrame, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     """All files report messages produce: a body file (position 0) and each
     renamed attachment; several may share a path."""
     reports = report_messages(messages)
-    bodies = reports.select(
-        "message_id", F.lit(0).alias("position"), subject_folder("subject").alias("folder"),
-        F.lit(BODY_FILE_NAME).alias("file_name"),
-        F.encode(F.coalesce(F.col("body"), F.lit("")), "UTF-8").alias("content"))
-    attached = named_attachments(reports, year).select(
-        "message_id", "position", "folder", "file_name", "content")
-    return bodies.unionByName(attached)
+    bodies = reports.select("message_id", F.lit(0).alias("position"), subject_folder("subject").alias("folder"),
+                            F.lit(BODY_FILE_NAME).alias("file_name"))
+    return bodies.unionByName(named_attachments(reports, year).drop("original"))
 
 
 def extract_mail_reports(messages: DataFrame, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     """The files left after saving every report message in order."""
-    return latest_file(report_files(messages, year)).select("folder", "file_name", "content", "message_id")
+    return with_content(newest_files(report_files(messages, year)), messages).select(
+        "folder", "file_name", "content", "message_id")
 
 
 def save_mail_reports(messages: DataFrame, root: str, year: int = DEFAULT_REPORT_YEAR) -> None:

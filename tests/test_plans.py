@@ -6,7 +6,7 @@ import contextlib
 import io
 import os
 
-from regdesk.plans import calls, reconcile, scorecard
+from regdesk.plans import calls, mail, reconcile, scorecard
 from regdesk.sources.tables import read_table
 
 
@@ -67,3 +67,14 @@ def test_routing_needs_no_join_on_the_dividend_number(spark):
     ledger = read_table(spark, folder(), "dividend_ledger")
     staging = read_table(spark, folder(), "payment_staging")
     assert "Join" not in plan(reconcile.route_dividend_shard(ledger, staging))
+
+
+def test_newest_mail_files_are_chosen_before_contents_are_read(spark):
+    messages = read_table(spark, folder(), "mail_messages")
+    for job in (mail.latest_per_path, mail.extract_mail_reports):
+        text = plan(job(messages))
+        assert "SortAggregate" not in text and "BroadcastHashJoin" in text
+        scans = [line.split("ReadSchema:")[1] for line in text.splitlines() if "ReadSchema:" in line]
+        assert sum("content:binary" in scan for scan in scans) == 1
+        shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffles and not any("content" in line for line in shuffles)

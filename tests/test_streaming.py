@@ -101,16 +101,36 @@ def test_refresh_calls_keeps_newest_report(spark, scratch):
 def test_stream_mail_reports(spark, scratch):
     messages = read_table(spark, odd_folder(), "mail_messages")
     target, ck = f"{scratch}/mail", f"{scratch}/ck"
+    archive = lambda: spark.read.parquet(f"{scratch}/landing")
     run_twice(spark, scratch, messages, "received_ts",
-              lambda s: stream_mail.stream_mail_reports(s, target, ck))
+              lambda s: stream_mail.stream_mail_reports(s, archive, target, ck))
     expected = mail.extract_mail_reports(messages)
-    got = stream_mail.read_mail_index(spark, target)
-    assert rows(got) == rows(expected)
+    got = mail.with_content(stream_mail.read_mail_index(spark, target), messages)
+    assert rows(got.select(expected.columns)) == rows(expected)
     for one in expected.collect():
         with open(f"{target}/files/{one['folder']}/{one['file_name']}", "rb") as f:
             assert f.read() == bytes(one["content"])
 
 
+def test_mail_state_does_not_grow_with_attachments(spark, scratch):
+    """The same mails with attachments a thousand times as long leave as much state."""
+    sizes = []
+    for n, length in enumerate((10, 10_000)):
+        root = f"{scratch}/{n}"
+        mails = spark.range(40).select(
+            F.col("id").alias("message_id"), F.lit("Your Scheduled Call Reports are ready").alias("subject"), F.lit("b").alias("body"),
+            F.array(F.struct(F.concat(F.lit("thismonth_01"), F.lpad(F.col("id") % 9, 2, "0"), F.lit("_a.csv")).alias("file_name"),
+                             F.repeat(F.hex("id"), length).cast("binary").alias("content"))).alias("attachments"))
+        mails.write.parquet(f"{root}/mails")
+        archive = lambda: spark.read.parquet(f"{root}/mails")
+        run_to_end(stream_mail.stream_mail_reports(path_stream(spark, f"{root}/mails", mails.schema), archive, f"{root}/out", f"{root}/ck"))
+        kept = spark.read.format("statestore").load(f"{root}/ck")
+        sizes.append(kept.agg(F.sum(F.length(F.to_json("value")))).first()[0])
+        with open(f"{root}/out/files/Your Scheduled Call Reports are ready/3CX_Report_20250104.csv", "rb") as f:
+            assert f.read() == b"1F" * length
+    assert sizes[0] == sizes[1]
+
+
 def test_stream_payment_matching(spark, scratch):
     ledger = read_table(spark, odd_folder(), "dividend_ledger")
     staging = read_table(spark, odd_folder(), "payment_staging")
