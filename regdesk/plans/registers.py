@@ -149,10 +149,11 @@ def likely_holders(ledger: DataFrame, files: DataFrame, payments: DataFrame, mos
     Names are learnt from payments that did match. A holder of the same register is
     likely when one of the names known for them differs from the typed one in ``most``
     characters or fewer; those with the payment's amount in the ledger come first
-    among equally close ones.
+    among equally close ones. Payments are matched once and kept under the checkpoint folder.
     """
     marked = with_match_status(ledger, keyed_payments(payments, files)).withColumn("name", fold_text("holder_name"))
-    named = marked.where("name is not null and register is not null")
+    named = marked.where("name is not null and register is not null").select(
+        "payment_row", *KEY, "amount", "name", "match_status").checkpoint()
     known = named.where(F.col("match_status") == MATCHED).select(
         "register", "shareholder_no", F.col("name").alias("known_name")).distinct()
     unmatched = named.where(F.col("match_status") == UNMATCHED)
@@ -160,7 +161,7 @@ def likely_holders(ledger: DataFrame, files: DataFrame, payments: DataFrame, mos
                         known.select("register", F.col("known_name").alias("name")).distinct(), "register", most)
     holders = close.join(known, ["register", "known_name"]).groupBy("register", "name", "shareholder_no").agg(
         F.min("distance").alias("distance"))
-    rows = unmatched.select("payment_row", "register", "name", "dividend_no", "amount").join(holders, ["register", "name"])
+    rows = unmatched.select("payment_row", "register", "name", "dividend_no", "amount").join(holders, ["register", "name"]).checkpoint()
     due = [*KEY, "amount"]
     owed = ledger.select(*due).join(rows.select(*due).distinct(), due, "left_semi").distinct()
     order = Window.partitionBy("payment_row").orderBy("distance", F.col("same_amount").desc(), "shareholder_no")
