@@ -3,23 +3,30 @@
 An Aho-Corasick automaton over the vocabulary finds every piece that ends at each
 character in one pass; each one found relaxes the best score of reaching that
 character, so the best segmentation is known at the end of the text. Words repeat,
-so each distinct word is segmented once and remembered, up to a bound.
+so each distinct word is segmented once and remembered, up to a bound in bytes. Texts are
+taken in slices of half a megabyte, and ids are kept as 32-bit numbers throughout.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regdesk.llm.hashing import runs
+
 SPACE = "▁"
-REMEMBERED = 500_000
+# Bytes of words and ids remembered by a task, with what Python needs for an entry.
+REMEMBERED, ENTRY = 64 << 20, 200
 UNKNOWN_PENALTY = 10.0
 MODEL_SPACE = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -49,7 +56,10 @@ class Pieces:
         self.bytes = {self.model.id_to_piece(i): i for i in ids if self.model.is_byte(i)}
         # Pieces that hold a space after another character would cross word borders.
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for _, piece, _ in plain)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+        self.single = {piece for _, piece, _ in plain if len(piece) == 1}
+        self.sizes = {i: len(piece) for i, piece, _ in plain}
 
     def _fallback(self, char: str) -> list[int]:
         if not self.bytes:
@@ -58,6 +68,22 @@ class Pieces:
 
     def segment(self, text: str) -> list[int]:
         """Ids of the best-scoring pieces that make up ``text``; the longest last piece wins a tie."""
+        if not self.single.issuperset(text):
+            return self._segment_with_unknown(text)
+        n = len(text)
+        best, taken = [0.0] + [-math.inf] * n, [0] * (n + 1)
+        for last, (size, i, score) in self.automaton.iter(text):
+            total = best[last + 1 - size] + score
+            if total > best[last + 1]:
+                best[last + 1], taken[last + 1] = total, i
+        out = []
+        while n:
+            out.append(taken[n])
+            n -= self.sizes[taken[n]]
+        return out[::-1]
+
+    def _segment_with_unknown(self, text: str) -> list[int]:
+        """As ``segment``, for a text with characters that no piece covers alone."""
         n = len(text)
         best, came, taken = [0.0] + [-math.inf] * n, [0] * (n + 1), [-1] * (n + 1)
         reached = 0
@@ -82,21 +108,31 @@ class Pieces:
             n = came[n]
         return [i for part in reversed(out) for i in part]
 
-    def encode(self, text: str) -> list[int]:
-        plain, ids = self.model.normalize(text), []
-        for word in MODEL_SPACE.findall(plain) if self.by_word else [plain]:
-            found = self.known.get(word)
-            if found is None:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                found = self.segment(word)
-                if len(word) < 64:
-                    self.known[word] = found
-            ids += found
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        return self.model.decode(ids)
+    def encode(self, text: str) -> bytes:
+        """Ids of a text, as 32-bit numbers one after another."""
+        plain = self.model.normalize(text)
+        words = MODEL_SPACE.findall(plain) if self.by_word else [plain]
+        if self.held > REMEMBERED:
+            self.known.clear()
+            self.held = 0
+        once = {}  # long words, not worth remembering
+        for word in set(words).difference(self.known):
+            ids = array("i", self.segment(word)).tobytes()
+            if len(word) < 64:
+                self.known[word] = ids
+                self.held += ENTRY + len(word) + len(ids)
+            else:
+                once[word] = ids
+        if once:
+            return b"".join([once.get(word) or self.known[word] for word in words])
+        return b"".join(map(self.known.__getitem__, words))
+
+
+def _slices(batches: Iterator[pa.RecordBatch], size: Callable[[pa.RecordBatch], pa.Array]) -> Iterator[pa.RecordBatch]:
+    """Batches cut into slices of half a megabyte, or one larger row."""
+    for batch in batches:
+        for a, b in runs(pc.fill_null(size(batch), 0).to_pylist()):
+            yield batch.slice(a, b - a)
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -106,9 +142,13 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model_file)
-        for batch in batches:
-            ids = [None if t is None else pieces.encode(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+        for batch in _slices(batches, lambda b: pc.binary_length(b.column("text"))):
+            texts = batch.column("text")
+            found = [b"" if t is None else pieces.encode(t) for t in texts.to_pylist()]
+            cuts = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.frombuffer(b"".join(found), np.int32)),
+                                           mask=texts.is_null())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of, "doc_id long, ids array<int>")
 
@@ -116,9 +156,9 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``text``, the normalised text that the ids stand for."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_file)
-        for batch in batches:
-            texts = [None if i is None else pieces.decode(i) for i in batch.column("ids").to_pylist()]
+        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        for batch in _slices(batches, lambda b: pc.multiply(pc.list_value_length(b.column("ids")), 4)):
+            texts = [None if i is None else model.decode(i) for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(of, "doc_id long, ids array<int>, text string")

@@ -181,11 +181,24 @@ def test_pieces_round_trip_and_best_score(docs, rows):
     model = pieces.Pieces(file)
     score = {model.model.id_to_piece(i): s for i in range(model.model.get_piece_size())
              for _, j, s in [model.automaton.get(model.model.id_to_piece(i), (0, -1, 0))] if j == i}
-    for word in ("▁undertaking", "▁zebra", "▁été"):
+    chance = random.Random(4)
+    for word in ["▁undertaking", "▁zebra", "▁été", *("▁" + "".join(chance.choices("abcdeéinrstu", k=chance.randint(1, 15))) for _ in range(300))]:
         best = [0.0]
         for end in range(1, len(word) + 1):
             best.append(max(best[at] + score.get(word[at:end], -1e9) for at in range(end)))
-        assert sum(score[model.model.id_to_piece(i)] for i in model.segment(word)) == pytest.approx(best[-1])
+        ids = model.segment(word)
+        assert "".join(map(model.model.id_to_piece, ids)) == word and ids == model._segment_with_unknown(word)
+        assert sum(score[model.model.id_to_piece(i)] for i in ids) == pytest.approx(best[-1])
+
+
+def test_pieces_of_odd_and_no_texts(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["", None, " ", "\u4e00\U0001f600" * 40, "x" * 100_000, "long" * 40 + " a", "\x00 b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in pieces.decode(pieces.encode(docs, file), file).collect()}
+    assert [got[i].text for i in range(len(texts))] == texts
+    assert got[0].ids == [] and got[1].ids is None
+    assert pieces.decode(pieces.encode(docs.limit(0), file), file).count() == 0
 
 
 def test_every_document_is_decoded(spark):
