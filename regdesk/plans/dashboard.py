@@ -83,10 +83,13 @@ def busiest_hours(visits: DataFrame) -> DataFrame:
 
 def _mean_per_agent_and_overall(visits: DataFrame, column: str, name: str) -> DataFrame:
     """Mean of ``column`` per agent plus one overall row (``username`` NULL),
-    pooled over rows; ``rollup`` computes both from the same partial aggregates."""
+    pooled over rows; ``rollup`` computes both from the same partial aggregates.
+    Without any usable row the overall row has no mean and 0 visits."""
     used = feed_rows(visits).where(usable_minutes(column))
-    return (used.rollup("username")
-            .agg(F.avg(column).alias(name), F.count(F.lit(1)).alias("visits")))
+    means = (used.rollup("username")
+             .agg(F.avg(column).alias(name), F.count(F.lit(1)).alias("visits")))
+    nothing = visits.sparkSession.createDataFrame([(None, None, 0)], means.schema)
+    return means.unionByName(nothing).groupBy("username").agg(F.max(name).alias(name), F.sum("visits").alias("visits"))
 
 
 def avg_wait(visits: DataFrame) -> DataFrame:

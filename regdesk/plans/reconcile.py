@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from regdesk.functions.dividends import NO_SHARD, dividend_number, routing_problem
 from regdesk.operators import matching
 from regdesk.operators.joins import broadcast_if_small
-from regdesk.sinks.tables import replace_partitions, replace_table
+from regdesk.sinks.tables import replace_partitions, replace_table, store_for_joins
 from regdesk.sinks.workbooks import file_title, write_workbooks
 from regdesk.sources.tables import DIVIDEND_LEDGER, PAYMENT_METHODS, PAYMENT_STAGING, read_table
 
@@ -320,6 +320,12 @@ def reconcile_payments(ledger: DataFrame, staging: DataFrame, method_code: int |
     )
 
 
+def store_ledger(ledger: DataFrame, table: str, buckets: int, path: str | None = None) -> DataFrame:
+    """Keep the ledger as a catalog table that previews and updates join without shuffling it,
+    also when a payment file is too large to be sent to every task."""
+    return store_for_joins(ledger, table, ["shareholder_no", "dividend_no"], buckets, path)
+
+
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, DIVIDEND_LEDGER)
 

@@ -22,6 +22,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
      .partitionBy(*partition_by).parquet(path))
 
 
+def store_for_joins(df: DataFrame, table: str, keys: Sequence[str], buckets: int, path: str | None = None) -> DataFrame:
+    """Replace catalog table ``table`` by ``df``, bucketed and sorted by ``keys``, and read it.
+
+    Joins and aggregations on exactly ``keys`` then take the table as it lies: only the
+    other side is shuffled, into ``buckets`` parts. Choose at least as many as there are
+    shuffle partitions, so that joins lose no parallelism.
+    """
+    writer = df.repartition(buckets, *keys).write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+    (writer.option("path", path) if path else writer).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def replace_database_table(df: DataFrame, url: str, table: str, options: dict[str, str] | None = None,
                            batch_size: int = 10_000, num_partitions: int | None = None) -> None:
     """Replace a database table over JDBC, loading in batches of ``batch_size``

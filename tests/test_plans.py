@@ -78,3 +78,22 @@ def test_newest_mail_files_are_chosen_before_contents_are_read(spark):
         assert sum("content:binary" in scan for scan in scans) == 1
         shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
         assert shuffles and not any("content" in line for line in shuffles)
+
+
+def test_stored_ledger_is_joined_as_it_lies(spark, scratch):
+    """Staged payments too large to broadcast are shuffled to the ledger, never the ledger to them."""
+    ledger, staging = (read_table(spark, folder(), t) for t in ("dividend_ledger", "payment_staging"))
+    stored = reconcile.store_ledger(ledger, "stored_ledger", 8, f"{scratch}/ledger")
+    jobs = (reconcile.payment_preview, reconcile.mark_matched, lambda books, file: reconcile.apply_payments(books, file, 4))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in jobs:
+            text = plan(job(stored, staging))
+            assert "SortMergeJoin" in text and "Bucketed: true" in text
+            for branch in text.split("Exchange")[1:]:
+                below = branch.split("FileScan parquet")[1].split("[")[0]
+                assert "stored_ledger" not in below
+            assert sorted(map(str, job(stored, staging).collect())) == sorted(map(str, job(ledger, staging).collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP TABLE stored_ledger")

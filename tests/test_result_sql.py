@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from regdesk.plans import calls, dashboard, mail, reconcile, registers, scorecard, staging
+from regdesk.plans import calls, dashboard, desk_queue, mail, reconcile, registers, scorecard, staging
 from tests.compare import same_rows
 
 CASES = {
@@ -27,6 +27,7 @@ CASES = {
     "monthly_visit_summary": (dashboard.monthly_visit_summary_from, dashboard.MONTHLY_VISIT_SUMMARY_SQL),
     "parse_visit_times": (dashboard.parse_visit_times_from, dashboard.PARSE_VISIT_TIMES_SQL),
     "valid_visit_durations": (dashboard.valid_visit_durations_from, dashboard.VALID_VISIT_DURATIONS_SQL),
+    "desk_queue_history": (desk_queue.desk_queue_history_from, desk_queue.DESK_QUEUE_HISTORY_SQL),
     "visit_data_quality": (dashboard.visit_data_quality_from, dashboard.VISIT_DATA_QUALITY_SQL),
 }
 for _name in ("CLEAN_CALLS", "CALL_DURATIONS", "INTERNAL_CALL_FLAGS", "DAILY_CALL_VOLUME",
