@@ -10,6 +10,7 @@ passed over without being decoded. Payloads that the query does not ask for
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
@@ -81,7 +82,9 @@ class WarcReader(DataSourceReader):
         found = system.get_file_info(fs.FileSelector(path, recursive=True))
         return [ArchivePart(f.path) for f in found if f.is_file and f.path.endswith((".warc", ".warc.gz"))]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
+    def read(self, partition: InputPartition | None) -> Iterator[tuple]:
+        if partition is None:  # Spark asks so when no archive was planned
+            return
         system, _ = _open(self.path)
         with system.open_input_stream(partition.path, compression="detect", buffer_size=1 << 20) as raw:
             file = Lines(raw)
@@ -103,9 +106,10 @@ class WarcReader(DataSourceReader):
             if line == b"\r\n":
                 break
             lines.append(line)
-        length = int(_fields(lines[1:]).get("content-length", left))
-        stored = self.payloads and header["warc-type"] != "revisit"
-        return length, file.read(left) if stored else file.skip(left)
+        if header["warc-type"] == "revisit":
+            return int(_fields(lines[1:]).get("content-length", left)), file.skip(left)
+        # Counted, as web servers often name another length.
+        return left, file.read(left) if self.payloads else file.skip(left)
 
 
 class Lines:
@@ -179,27 +183,31 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
     """Write a record per row of ``pages`` (page_id, url, payload binary) to gzipped archives in ``folder``.
 
     Of pages with equal payloads of ``least_revisit_bytes`` or more, the one of
-    smallest page_id is stored; the others become revisit records of it. Returns the
-    number of records. A retried task writes its archive under a name of its own;
+    smallest page_id is stored; the others become revisit records of it, a repeated row
+    of that page too. Every record is a gzip member of its own, as readers that jump to a
+    record expect. Returns the number of records. A retried task writes its archive under a name of its own;
     the caller reads those that the result names, so nothing comes twice.
     """
     marked = pages.withColumn("sha", F.sha1("payload"))
     first = marked.where(F.octet_length("payload") >= least_revisit_bytes).groupBy("sha").agg(
         F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    name = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
-    rows = marked.join(first, "sha", "left").select(
-        name("page_id").alias("record_id"), F.col("url").alias("target_uri"), "payload",
-        F.when(F.col("first") != F.col("page_id"), name("first")).alias("refers_to"), F.lit(date).alias("date"))
+    name = lambda c, *copy: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), *copy, F.lit(">"))
+    again = F.col("copy") > 1
+    rows = marked.join(first, "sha", "left").withColumn(
+        "copy", F.row_number().over(Window.partitionBy("sha", "page_id").orderBy("page_id"))).select(
+        name("page_id", F.when(again, F.concat(F.lit(":"), "copy")).otherwise("")).alias("record_id"),
+        F.col("url").alias("target_uri"), "payload",
+        F.when((F.col("first") != F.col("page_id")) | again, F.when(F.col("first").isNotNull(), name("first"))).alias("refers_to"),
+        F.lit(date).alias("date"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _open(folder)
         count, target = 0, f"{path}/{uuid.uuid4().hex}"
-        with system.open_output_stream(f"{target}.part", compression=None) as raw, \
-                pa.CompressedOutputStream(raw, "gzip") as out:
+        with system.open_output_stream(f"{target}.part", compression=None) as out:
             for batch in batches:
                 for page in batch.to_pylist():
                     sha = base64.b32encode(hashlib.sha1(page["payload"]).digest()).decode()
-                    out.write(_record(page, sha))
+                    out.write(gzip.compress(_record(page, sha), 6, mtime=0))
                     count += 1
         yield pa.RecordBatch.from_pydict({"file": [target], "records": [count]})
 
@@ -211,15 +219,25 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
     return sum(r.records for r in done)
 
 
+def _base32_sha1(payload: Column) -> Column:
+    """SHA-1 in base 32: each 20 bits, five hexadecimal digits, are four of its letters."""
+    digits = F.concat(*(F.lpad(F.conv(F.substring(F.sha1(payload), at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)))
+    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+
 def archive_report(pages: DataFrame) -> DataFrame:
-    """Write ``pages`` (page_id, url, html) to archives, read them back, and give one row per page."""
+    """Write ``pages`` (page_id, url, html) to archives, read them back, and give one row per page.
+
+    Length and digest of a stored page are those of the payload that was read; a revisit
+    has only its header to go by.
+    """
     spark: SparkSession = pages.sparkSession
     folder = work_folder(spark, "warc")
     write_archives(pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")), folder)
     register(spark)
-    page = lambda c: F.regexp_extract(c, r"(-?\d+)>$", 1).cast("long")
-    return (spark.read.format("warc").option("payloads", "false").load(folder)
+    page = lambda c: F.regexp_extract(c, r"page:(-?\d+)", 1).try_cast("long")
+    return (spark.read.format("warc").load(folder)
             .where(F.col("record_type").isin("response", "revisit"))
-            .select(page("record_id").alias("page_id"), "payload_bytes",
-                    F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type",
-                    page("refers_to").alias("refers_to"), "target_uri"))
+            .select(page("record_id").alias("page_id"), F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+                    F.coalesce(_base32_sha1(F.col("payload")), F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"),
+                    "record_type", page("refers_to").alias("refers_to"), "target_uri"))

@@ -66,6 +66,14 @@ def test_archives_round_trip(spark):
         assert tuple(got[i])[1:5] == (len(body), digest, "response" if source == i else "revisit", None if source == i else source)
 
 
+def test_archives_of_repeated_and_no_pages(spark):
+    schema = "page_id long, url string, html string"
+    twice = spark.createDataFrame([(1, "u", "same"), (1, "u", "same"), (2, "u", "same"), (None, "u", "other")], schema)
+    got = sorted((r.page_id or 0, r.record_type, r.refers_to) for r in warc.archive_report(twice).collect())
+    assert got == [(0, "response", None), (1, "response", None), (1, "revisit", 1), (2, "revisit", 1)]
+    assert warc.archive_report(twice.limit(0)).count() == 0
+
+
 def test_archive_filters_and_payloads(spark, scratch):
     table = spark.createDataFrame([(1, "http://a", bytearray(b"one")), (2, "http://b", bytearray(b"one"))],
                                   "page_id long, url string, payload binary")
