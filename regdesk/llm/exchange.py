@@ -42,7 +42,7 @@ def plan(docs: DataFrame) -> Plan:
 
 def chunked(docs: DataFrame, sizes: Plan) -> DataFrame:
     """(doc_id, text, row, chunk): ``row`` holds the other columns; rows of one doc_id share a chunk."""
-    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(True).alias("none")]
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(True).alias("none")]
     return docs.select(F.col("doc_id").cast("long"), "text", F.struct(*others).alias("row"),
                        F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(sizes.chunks)).alias("chunk"))
 

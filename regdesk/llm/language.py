@@ -10,7 +10,6 @@ that it sees changes of language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 
 from regdesk.llm.hashing import LOWER, Words, runs, utf8, word_hashes, words_of
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 AFFIX = 4
 SLOTS = 1 << 16
@@ -216,7 +214,7 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
                 part = batch.slice(a, b - a)
                 texts = part.column("text").to_pylist()
                 names, marks = [UNKNOWN] * len(texts), np.zeros(len(texts))
-                lettered = [i for i, t in enumerate(texts) if model and t and LETTER.search(t)]
+                lettered = [i for i, t in enumerate(texts) if model and t and any(map(str.isalpha, t))]
                 if lettered:
                     likely, firsts = word_languages([texts[i] for i in lettered], model)
                     means = np.add.reduceat(likely, firsts[:-1], axis=0) / np.diff(firsts)[:, None]
@@ -248,4 +246,8 @@ def in_known_language(docs: DataFrame, least_score: float = 0.45) -> DataFrame:
     model = train(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return predict(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(docs.columns)
+    # The other columns travel as one, so that none is taken for a prediction.
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    judged = predict(docs.select("text", others.alias("row")), model)
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(
+        *(F.col(c if c == "text" else f"row.`{c}`") for c in docs.columns))

@@ -122,7 +122,10 @@ def near_duplicate_report(docs: DataFrame) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that have a near copy of smaller doc_id in their group."""
+    """``docs`` without the documents that have a near copy of smaller doc_id in their group.
+
+    A document without a doc_id cannot be named as a copy, so it stays.
+    """
     groups = near_duplicates(docs)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").union(docs.where(F.col("doc_id").isNull()))

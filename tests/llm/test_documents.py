@@ -174,6 +174,30 @@ def test_texts_in_no_learned_language_go_and_others_stay(spark):
     assert share(lettered.where("lang != 'de'").collect()) > 0.99
 
 
+def test_stages_leave_other_columns_alone(spark):
+    rows = [(i, "the rain fell on the old house and the river rose", "en", 7.5, "x", "u") for i in (1, None)]
+    rows += [(3, "½ ②", None, 7.5, "x", "u"), (4, "la pluie tombe sur la maison et la rivière monte", "fr", 7.5, "x", "u")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string, `meta.url` string")
+    for stage, left in ((language.in_known_language, 3), (simhash.first_of_each_group, 4), (substring.without_repeats, 4)):
+        got = stage(docs).collect()
+        assert len(got) == left and {tuple(r)[3:] for r in got} == {(7.5, "x", "u")}
+    judged = {r.doc_id: r.lang_pred for r in language.language_report(docs).collect()}
+    assert judged[3] == "und"
+
+
+def test_corpus_becomes_sequences(spark, scratch):
+    """The whole pipeline: an exact copy and a text without letters go, the rest is packed."""
+    import corpus_pipeline
+
+    chance, common = random.Random(9), "the of and to in is that for it rain house river old street".split()
+    texts = [" ".join(chance.choices(common, k=80)) for _ in range(12)]
+    rows = [(i, t, "en", "made up", len(t or "")) for i, t in enumerate([*texts, texts[0], "1 2 3 " * 20, "short", None])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        f"{scratch}/documents.parquet")
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    assert {r.doc_id for r in packed} == set(range(12))
+
+
 def test_pieces_round_trip_and_best_score(docs, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     got = {r.doc_id: r.text for r in pieces.decode(pieces.encode(docs, file), file).collect()}
