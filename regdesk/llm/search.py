@@ -209,7 +209,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, cells: int = CELLS,
     spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "search")
     asked = queries.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     size = asked.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    groups = 1 + max(size[0] // QUERIES, size[1] // QUERY_BYTES)
+    groups = max(1, math.ceil(size[0] / QUERIES), math.ceil(size[1] / QUERY_BYTES))
     best = spark.createDataFrame([], RANKED)
     for group in range(groups):
         some = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).collect()
