@@ -147,6 +147,12 @@ def daily_call_volume(clean: DataFrame) -> DataFrame:
                  F.coalesce(exact_minutes_sum("talking_min"), F.lit(0.0)).alias("talk_minutes")))
 
 
+def add_call_volumes(volumes: DataFrame) -> DataFrame:
+    """One row per day and direction of daily volumes that count different calls."""
+    return volumes.groupBy("call_date", "direction").agg(
+        *(F.sum(c).alias(c) for c in ("calls", "answered", "unanswered")), exact_minutes_sum("talk_minutes").alias("talk_minutes"))
+
+
 # Cleaned columns unanswered_rate_by_day reads.
 UNANSWERED_RATE_BY_DAY_COLUMNS = ('call_date', 'direction', 'status')
 

@@ -10,26 +10,37 @@ tables, and a small pointer table names the current one, so the three tables
 change together; a micro-batch replayed after a failure finds its own version
 already published and does nothing.
 
-``stream_call_volume`` keeps the daily call volume as streaming state. The
-de-duplication by ``row_id`` keeps every seen ``row_id`` in the state store
-(a report may be re-sent at any time); use the RocksDB state store provider for
-large histories.
+``stream_call_volume`` adds up calls per day as reports arrive. A report may be
+re-sent at any time, so the ids of all its rows are remembered, as one compressed
+set per report (and block of ids, so that a huge report is shared out): about a byte
+a row where ids are consecutive. A set is read and written only when its own report
+comes again.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from regdesk.functions.times import report_date_from_name
-from regdesk.plans.calls import clean_calls, clean_legs, daily_call_volume, publish_clean_calls
+from regdesk.plans.calls import (
+    DAILY_CALL_VOLUME_COLUMNS, add_call_volumes, clean_calls, clean_legs, daily_call_volume, publish_clean_calls,
+)
 from regdesk.session import work_folder
 from regdesk.sources.tables import CALL_LEGS
 from regdesk.streaming.sources import run_to_end, table_stream
 
 POINTER = "_current"
 ENTRY = "number long, report_date date, version string"
+# Rows of a report are shared out over so many states, in runs of 2^15 consecutive ids.
+ID_BLOCKS = 64
 
 
 def read_pointer(spark: SparkSession, target: str):
@@ -88,14 +99,48 @@ def refresh_calls(legs: DataFrame, target: str, checkpoint: str, trigger: dict |
             .start())
 
 
+def pack_ids(ids: np.ndarray) -> bytes:
+    """A sorted set of ids, as the compressed steps between them."""
+    return zlib.compress(np.diff(ids, prepend=np.int64(0)).tobytes())
+
+
+def unpack_ids(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(data), np.int64))
+
+
+def unseen_calls(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Rows of one report whose id has not come before; the state remembers their ids."""
+    known = unpack_ids(state.get[0]) if state.exists else np.zeros(0, np.int64)
+    before = len(known)
+    for batch in batches:
+        new = batch[~batch["row_id"].isin(known)].drop_duplicates("row_id")
+        if len(new):
+            known = np.union1d(known, new["row_id"].to_numpy(np.int64))
+            yield new[list(DAILY_CALL_VOLUME_COLUMNS)]
+    if len(known) > before:
+        state.update((pack_ids(known),))
+
+
 def stream_call_volume(legs: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
-    """Start the streaming daily call volume; republished after each batch."""
-    volume = daily_call_volume(clean_legs(legs).dropDuplicates(["row_id"]))
+    """Start the streaming daily call volume; republished after each batch.
+
+    The volume up to a batch lies beside the stream's own state, in two folders that
+    take turns: a batch adds to what the one before it left, so one that is repeated
+    after a stop counts once.
+    """
+    calls = clean_legs(legs).select(
+        "report_file", F.pmod(F.shiftright("row_id", 15), F.lit(ID_BLOCKS)).alias("block"), "row_id", *DAILY_CALL_VOLUME_COLUMNS)
+    unseen = calls.groupBy("report_file", "block").applyInPandasWithState(
+        unseen_calls, calls.select(*DAILY_CALL_VOLUME_COLUMNS).schema, "ids binary", "append", GroupStateTimeout.NoTimeout)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        spark, volume, totals = batch.sparkSession, daily_call_volume(batch), f"{checkpoint}/call_volume"
+        if epoch_id:
+            volume = add_call_volumes(spark.read.parquet(f"{totals}/{(epoch_id - 1) % 2}").unionByName(volume))
+        volume.write.mode("overwrite").parquet(f"{totals}/{epoch_id % 2}")
+        spark.read.parquet(f"{totals}/{epoch_id % 2}").write.mode("overwrite").parquet(target)
 
-    return (volume.writeStream.outputMode("complete")
+    return (unseen.writeStream.outputMode("append")
             .foreachBatch(publish)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))

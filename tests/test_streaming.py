@@ -5,6 +5,7 @@ job over the whole table."""
 import datetime as dt
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from regdesk.plans import calls, dashboard, mail, reconcile, scorecard
@@ -85,6 +86,29 @@ def test_stream_call_volume_counts_resent_rows_once(spark, scratch):
     assert rows(spark.read.parquet(target)) == rows(calls.daily_call_volume(calls.clean_calls(legs)))
 
 
+def test_call_volume_state_is_small(spark, scratch):
+    """A report of 50,000 calls that comes twice counts once, and leaves about a byte a call."""
+    # Made-up calls, one a second.
+    legs = spark.range(50_000).select(
+        F.col("id").alias("row_id"), F.lit("3CX_Report_20250201.csv").alias("report_file"),
+        F.date_format(F.timestamp_seconds(F.col("id") + 1_735_718_400), "yyyy-MM-dd HH:mm:ss").alias("call_time"),
+        F.lit("0700000001").alias("caller"), F.lit("1001").alias("callee"), F.lit("Inbound").alias("direction"),
+        F.lit("Answered").alias("status"), F.lit("00:00:05").alias("ringing"), F.lit("00:01:30").alias("talking"),
+        F.lit("Via trunk").alias("details"))
+    for _ in range(2):
+        legs.coalesce(1).write.mode("append").parquet(f"{scratch}/legs")
+        run_to_end(stream_calls.stream_call_volume(path_stream(spark, f"{scratch}/legs", legs.schema), f"{scratch}/out", f"{scratch}/ck"))
+    totals = spark.read.parquet(f"{scratch}/out").agg(F.sum("calls"), F.sum("talk_minutes")).first()
+    assert tuple(totals) == (50_000, 75_000.0)
+    kept = spark.read.format("statestore").load(f"{scratch}/ck")
+    assert kept.agg(F.sum(F.length(F.to_json("value")))).first()[0] < 50_000
+
+
+def test_ids_of_any_size_are_packed():
+    ids = np.array([-2**63, -5, 0, 1, 2, 2**63 - 1])
+    assert stream_calls.unpack_ids(stream_calls.pack_ids(ids)).tolist() == ids.tolist()
+
+
 def test_refresh_calls_keeps_newest_report(spark, scratch):
     legs = read_table(spark, odd_folder(), "call_legs")
     target, ck = f"{scratch}/calls", f"{scratch}/ck"
