@@ -155,7 +155,7 @@ class DuplicatePaymentsError(ValueError):
 
 
 def apply_payments(ledger: DataFrame, staging: DataFrame, method_code: int | None,
-                   profile: str = "full", duplicates: str = "latest") -> DataFrame:
+                   profile: str = "full", duplicates: str = "latest", mark: str | None = None) -> DataFrame:
     """The ledger after payment: every row that some staging row matches gets
     the latest staged ``pay_date`` (NULL only when all are NULL) and, as the
     profile says, ``method_code`` and ``paid = 1``. Other rows are unchanged.
@@ -166,7 +166,8 @@ def apply_payments(ledger: DataFrame, staging: DataFrame, method_code: int | Non
 
     ``duplicates`` says what to do when a holder and dividend are staged more
     than once: ``"latest"`` takes the latest payment date, ``"fail"`` raises
-    :class:`DuplicatePaymentsError` before anything is computed.
+    :class:`DuplicatePaymentsError` before anything is computed. ``mark`` names a
+    further column that says whether a payment matches the row.
     """
     if profile not in PROFILES:
         raise ValueError(f"unknown profile {profile!r}; expected one of {sorted(PROFILES)}")
@@ -196,4 +197,7 @@ def apply_payments(ledger: DataFrame, staging: DataFrame, method_code: int | Non
             columns.append(F.when(hit, new_values[c]).otherwise(F.col(c)).cast(ledger.schema[c].dataType).alias(c))
         else:
             columns.append(F.col(c))
+    if mark:
+        columns.append(hit.alias(mark))
+        untouched = untouched.withColumn(mark, F.lit(False))
     return untouched.unionByName(joined.select(*columns))

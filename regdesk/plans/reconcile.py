@@ -144,7 +144,12 @@ def update_summary(ledger: DataFrame, staging: DataFrame) -> DataFrame:
     """Ledger rows a reconciliation updates per staged shard, shards reported
     missing, and a total row (``shard_no`` NULL)."""
     keyed = matching.with_dividend_no(staging)
-    updated = (matching.staged_ledger_rows(matching.ledger_hits(ledger, keyed), keyed)
+    return _summary(matching.ledger_hits(ledger, keyed), ledger, keyed)
+
+
+def _summary(paid: DataFrame, ledger: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The update summary, given the ledger rows ``paid`` that payments match."""
+    updated = (matching.staged_ledger_rows(paid, keyed)
                .groupBy(F.col("shard_no").alias("dividend_no"))
                .agg(F.count(F.lit(1)).alias("_rows")))
     per_shard = (matching.staged_dividends(keyed)
@@ -161,7 +166,7 @@ def update_summary(ledger: DataFrame, staging: DataFrame) -> DataFrame:
     rolled = (per_shard.rollup("shard_no")
               .agg(F.when(total, F.lit(TOTAL)).otherwise(F.max("outcome")).alias("outcome"),
                    F.sum("rows_updated").cast("bigint").alias("rows_updated")))
-    zero = staging.sparkSession.createDataFrame([(None, TOTAL, 0)], rolled.schema)
+    zero = keyed.sparkSession.createDataFrame([(None, TOTAL, 0)], rolled.schema)
     return (rolled.unionByName(zero).groupBy("shard_no", "outcome")
             .agg(F.sum("rows_updated").cast("bigint").alias("rows_updated")))
 
@@ -290,6 +295,10 @@ def holder_outstanding(ledger: DataFrame) -> DataFrame:
                  F.max("_last").alias("last_payment")))
 
 
+# Column of the new ledger that says which rows this run paid.
+PAID_NOW = "_paid_now"
+
+
 @dataclass
 class Reconciliation:
     """Every output of one reconciliation run, as lazy DataFrames."""
@@ -301,6 +310,7 @@ class Reconciliation:
     exceptions: DataFrame
     missing_shards: DataFrame
     source_ledger: DataFrame
+    marked_ledger: DataFrame
 
 
 def reconcile_payments(ledger: DataFrame, staging: DataFrame, method_code: int | None = DEFAULT_METHOD_CODE,
@@ -309,14 +319,16 @@ def reconcile_payments(ledger: DataFrame, staging: DataFrame, method_code: int |
     and the staged dividend numbers that have no shard. A staged number without
     a shard matches nothing; it is reported, never fatal."""
     marked = mark_matched(ledger, staging)
+    new_ledger = matching.apply_payments(ledger, staging, method_code, profile, duplicates, PAID_NOW)
     return Reconciliation(
         preview=payment_preview(ledger, staging),
-        ledger=apply_payments(ledger, staging, method_code, profile, duplicates),
+        ledger=new_ledger.drop(PAID_NOW),
         staging=marked,
         summary=update_summary(ledger, staging),
         exceptions=pending_payments(marked),
         missing_shards=check_shards(ledger, staging).where(~F.col("has_shard")),
         source_ledger=ledger,
+        marked_ledger=new_ledger,
     )
 
 
@@ -463,7 +475,7 @@ def _note_commit(spark: SparkSession, work_dir: str, commit: tuple, done: bool)
 def _publish(spark: SparkSession, work_dir: str, commit: tuple, ledger_path: str, staging_path: str) -> None:
     attempt, _, ledger_changes = commit
     if ledger_changes:
-        replace_partitions(spark.read.parquet(f"{work_dir}/{attempt}/ledger"), ledger_path, ["shard_no"])
+        replace_partitions(spark.read.parquet(f"{work_dir}/{attempt}/ledger").drop(PAID_NOW), ledger_path, ["shard_no"])
     replace_table(spark.read.parquet(f"{work_dir}/{attempt}/staging"), staging_path)
     _note_commit(spark, work_dir, commit, done=True)
 
@@ -487,10 +499,11 @@ def commit_reconciliation(run: Reconciliation, ledger_path: str, staging_path: s
     1. The preview (a workbook per payment file with Matched, Unmatched and All sheets)
        goes out first.
     2. With ``dry_run`` nothing else is written.
-    3. The new rows of the ledger shards that change, and the marked staging
-       table, are staged in a new folder under ``work_dir``; the update summary,
-       the exception report (named by register and method) and the staged
-       dividend numbers without a shard are written.
+    3. The marked staging table, and the new rows of the ledger shards that change,
+       are staged in a new folder under ``work_dir``. The update summary, the
+       exception report (named by register and method) and the staged dividend
+       numbers without a shard are taken from these copies, so payments are
+       matched once for each copy and the ledger is not read again for the reports.
     4. The staged shards replace only their own partitions of the ledger
        (partitioned by ``shard_no``); shards holding no row of a staged dividend
        number are never rewritten. Then the staged copy replaces staging.
@@ -506,30 +519,33 @@ def commit_reconciliation(run: Reconciliation, ledger_path: str, staging_path: s
                     ["staging_row"])
     if dry_run:
         return
-    marks = run.staging.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*run.staging.columns))).first()
+    attempt = uuid.uuid4().hex
+    staged = f"{work_dir}/{attempt}"
+    run.staging.write.parquet(f"{staged}/staging")
+    staging = spark.read.schema(run.staging.schema).parquet(f"{staged}/staging")
+    marks = staging.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*staging.columns))).first()
     payments = f"{marks[0]}-{marks[1]}"
     if left := _unfinished_commit(spark, work_dir):
         if left.payments != payments:
             raise UnfinishedCommitError(f"finish the commit {left.attempt} in {work_dir} first")
         _publish(spark, work_dir, tuple(left)[:3], ledger_path, staging_path)
         return
-    attempt = uuid.uuid4().hex
-    staged = f"{work_dir}/{attempt}"
-    keyed = matching.with_dividend_no(run.staging)
+    keyed = matching.with_dividend_no(staging)
     touched, _ = matching.split_by_staged_dividends(run.source_ledger, keyed)
     holding = touched.select("shard_no").distinct()
     rows = holding.limit(matching.MAX_LITERAL_SHARDS + 1).collect()
+    ledger = spark.createDataFrame([], run.marked_ledger.schema)
     if rows:
         if len(rows) <= matching.MAX_LITERAL_SHARDS:
-            changed = run.ledger.where(F.col("shard_no").isin([r["shard_no"] for r in rows]))
+            changed = run.marked_ledger.where(F.col("shard_no").isin([r["shard_no"] for r in rows]))
         else:
-            changed = run.ledger.join(holding, "shard_no", "left_semi")
+            changed = run.marked_ledger.join(holding, "shard_no", "left_semi")
         changed.write.partitionBy("shard_no").parquet(f"{staged}/ledger")
-    replace_table(run.summary, f"{report_dir}/summary")
-    replace_table(run.missing_shards, f"{report_dir}/missing_shards")
-    (run.exceptions.write.mode("overwrite").option("header", True)
+        ledger = spark.read.schema(changed.schema).parquet(f"{staged}/ledger")
+    replace_table(_summary(ledger.where(PAID_NOW), ledger, keyed), f"{report_dir}/summary")
+    replace_table(check_shards(ledger, staging).where(~F.col("has_shard")), f"{report_dir}/missing_shards")
+    (pending_payments(staging).write.mode("overwrite").option("header", True)
      .csv(f"{report_dir}/exceptions/{register}_{method_label}"))
-    run.staging.write.parquet(f"{staged}/staging")
     commit = (attempt, payments, bool(rows))
     _note_commit(spark, work_dir, commit, done=False)
     _publish(spark, work_dir, commit, ledger_path, staging_path)
