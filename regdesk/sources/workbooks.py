@@ -1,12 +1,13 @@
 """Uploaded ``.xlsx`` workbooks as a table of cells.
 
-Workbook files are listed with Spark's ``binaryFile`` source and decoded on the
-executors, one file per row, with ``mapInPandas``: an ``.xlsx`` file is a zip
-of XML parts, read here with the standard library only. The result has the
-``sheet_cells`` shape (file, sheet, row, column, text; row 0 is the header), so
-``plans.staging.import_staging`` turns it into staging rows. A workbook cannot
-be split, but many workbooks spread over many tasks, and its sheets are decoded row by
-row: a task holds the compressed file, its shared strings and one batch of rows.
+An ``.xlsx`` file is a zip of XML parts, read here with the standard library only.
+Workbook files are listed with Spark's ``binaryFile`` source, and taken apart into their
+sheets without unpacking them: a row for each sheet asked for, with its part and the
+shared strings still compressed. The sheets are then dealt out, so those of one large
+workbook are decoded side by side, and each row by row: a task holds a compressed sheet,
+the shared strings and one batch of rows. The result has the ``sheet_cells`` shape (file,
+sheet, row, column, text; row 0 is the header), so ``plans.staging.import_staging`` turns
+it into staging rows.
 ``read_workbook_rows`` takes the first row of each sheet as column names instead and
 gives typed rows.
 
@@ -20,7 +21,9 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from xml.etree import ElementTree
@@ -31,6 +34,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, StructType
 
 CELLS_SCHEMA = "file_name string, sheet_name string, row_no int, col_no int, cell_value string"
+SHEET_COLUMNS = ["workbook_name", "sheet_name", "method", "part", "strings_method", "strings"]
+SHEETS = "workbook_name string, sheet_name string, method int, part binary, strings_method int, strings binary"
+STRINGS = "xl/sharedStrings.xml"
+# Bytes of a part unpacked at once.
+PART_BUFFER = 1 << 16
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -68,50 +76,90 @@ def _sheet_parts(book: zipfile.ZipFile) -> list[tuple[str, str]]:
     return parts
 
 
-def decode_workbook(file_name: str, content: bytes, sheet: str | None = None):
-    """Yield ``(file_name, sheet_name, row_no, col_no, text)`` for every non-empty
-    cell of the first sheet, or of the sheet named ``sheet`` (``"*"``: all)."""
+def _packed(content: bytes, book: zipfile.ZipFile, part: str) -> tuple[int, bytes]:
+    """(compression method, bytes) of a part as the file holds it."""
+    info = book.getinfo(part)
+    # The name and extra field before the data have their lengths at bytes 26 to 30 of its header.
+    name, extra = struct.unpack_from("<HH", content, info.header_offset + 26)
+    start = info.header_offset + 30 + name + extra
+    return info.compress_type, content[start:start + info.compress_size]
+
+
+class _Unpacked(io.RawIOBase):
+    """A part as a stream of text, unpacked while it is read."""
+
+    def __init__(self, method: int, data: bytes) -> None:
+        if method not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+            raise ValueError(f"workbook part packed by unknown method {method}")
+        self.left, self.unpack = data, zlib.decompressobj(-15) if method else None
+        self.at = 0
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, into) -> int:
+        if self.unpack:
+            out = self.unpack.decompress(self.left, len(into))
+            self.left = self.unpack.unconsumed_tail
+        else:
+            out = self.left[self.at:self.at + len(into)]
+            self.at += len(out)
+        into[:len(out)] = out
+        return len(out)
+
+
+def _open(method: int, data: bytes) -> io.BufferedReader:
+    return io.BufferedReader(_Unpacked(method, data), PART_BUFFER)
+
+
+def split_workbook(content: bytes, sheet: str | None = None) -> Iterator[tuple]:
+    """``(sheet name, method, part, method, shared strings)`` of the first sheet, or of the
+    sheet named ``sheet`` (``"*"``: of all), as the file holds them."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
-        shared = []
-        if "xl/sharedStrings.xml" in book.namelist():
-            strings = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in strings.iter(f"{MAIN}si")]
+        strings = _packed(content, book, STRINGS) if STRINGS in book.namelist() else (0, b"")
         parts = _sheet_parts(book)
-        if sheet is None:
-            parts = parts[:1]
-        elif sheet != "*":
-            parts = [p for p in parts if p[0] == sheet]
-        for sheet_name, path in parts:
-            with book.open(path) as stream:
-                row_no, parents = -1, []
-                for event, node in ElementTree.iterparse(stream, ("start", "end")):
-                    if event == "start":
-                        parents.append(node)
-                        continue
-                    parents.pop()
-                    if node.tag != f"{MAIN}row":
-                        continue
-                    row_no = int(node.get("r")) - 1 if node.get("r") else row_no + 1
-                    col_no = -1
-                    for cell in node.iter(f"{MAIN}c"):
-                        ref = CELL_REF.fullmatch(cell.get("r") or "")
-                        col_no = column_number(ref.group(1)) if ref else col_no + 1
-                        kind = cell.get("t")
-                        value = cell.find(f"{MAIN}v")
-                        if kind == "inlineStr":
-                            holder = cell.find(f"{MAIN}is")
-                            text = _text(holder) if holder is not None else None
-                        elif value is None or value.text is None:
-                            text = None
-                        elif kind == "s":
-                            text = shared[int(value.text)]
-                        elif kind == "b":
-                            text = "TRUE" if value.text == "1" else "FALSE"
-                        else:
-                            text = value.text
-                        if text is not None:
-                            yield file_name, sheet_name, row_no, col_no, text
-                    parents[-1].clear()  # rows already read
+        for name, part in parts[:1] if sheet is None else parts:
+            if sheet in (None, "*", name):
+                yield name, *_packed(content, book, part), *strings
+
+
+def decode_sheet(method: int, part: bytes, strings_method: int, strings: bytes) -> Iterator[tuple[int, int, str]]:
+    """``(row_no, col_no, text)`` for every non-empty cell of a sheet."""
+    shared = []
+    if strings:
+        for _, node in ElementTree.iterparse(_open(strings_method, strings)):
+            if node.tag == f"{MAIN}si":
+                shared.append(_text(node))
+                node.clear()
+    row_no, parents = -1, []
+    for event, node in ElementTree.iterparse(_open(method, part), ("start", "end")):
+        if event == "start":
+            parents.append(node)
+            continue
+        parents.pop()
+        if node.tag != f"{MAIN}row":
+            continue
+        row_no = int(node.get("r")) - 1 if node.get("r") else row_no + 1
+        col_no = -1
+        for cell in node.iter(f"{MAIN}c"):
+            ref = CELL_REF.fullmatch(cell.get("r") or "")
+            col_no = column_number(ref.group(1)) if ref else col_no + 1
+            kind = cell.get("t")
+            value = cell.find(f"{MAIN}v")
+            if kind == "inlineStr":
+                holder = cell.find(f"{MAIN}is")
+                text = _text(holder) if holder is not None else None
+            elif value is None or value.text is None:
+                text = None
+            elif kind == "s":
+                text = shared[int(value.text)]
+            elif kind == "b":
+                text = "TRUE" if value.text == "1" else "FALSE"
+            else:
+                text = value.text
+            if text is not None:
+                yield row_no, col_no, text
+        parents[-1].clear()  # rows already read
 
 
 def _batches(rows: Iterable[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
@@ -120,22 +168,41 @@ def _batches(rows: Iterable[tuple], columns: list[str]) -> Iterator[pd.DataFrame
         yield pd.DataFrame(some, columns=columns)
 
 
-def read_workbook_cells(spark: SparkSession, path: str, sheet: str | None = None,
-                        glob: str = "*.xlsx") -> DataFrame:
-    """Cells of every workbook under ``path`` (a folder or glob) matching ``glob``."""
-    columns = ["file_name", "sheet_name", "row_no", "col_no", "cell_value"]
+def _sheets(spark: SparkSession, path: str, glob: str, sheet: str | None) -> DataFrame:
+    """``SHEETS`` of every workbook under ``path``, dealt out one by one.
 
-    def decode(batches):
+    The number of partitions is given, as adaptive execution would put sheets together by
+    their packed size, a small part of what they hold."""
+    def split(batches):
         for batch in batches:
             for file_path, content in zip(batch["path"], batch["content"]):
-                yield from _batches(decode_workbook(posixpath.basename(file_path), bytes(content), sheet), columns)
+                for found in split_workbook(bytes(content), sheet):
+                    yield pd.DataFrame([(posixpath.basename(file_path), *found)], columns=SHEET_COLUMNS)
+
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.mapInPandas(split, SHEETS).repartition(tasks, "workbook_name", "sheet_name")
+
+
+def _decoded(sheets: Iterator[pd.DataFrame]) -> Iterator[Iterator[tuple]]:
+    """The cells of each sheet, after the names of its workbook and of itself."""
+    for batch in sheets:
+        for workbook, name, *parts in batch.itertuples(index=False):
+            yield ((workbook, name, *cell) for cell in decode_sheet(*parts))
+
 
-    return _files(spark, path, glob).mapInPandas(decode, CELLS_SCHEMA)
+def read_workbook_cells(spark: SparkSession, path: str, sheet: str | None = None,
+                        glob: str = "*.xlsx") -> DataFrame:
+    """Cells of every workbook under ``path`` (a folder or glob) matching ``glob``: those of
+    its first sheet, or of the sheet named ``sheet`` (``"*"``: of all)."""
+    columns = ["file_name", "sheet_name", "row_no", "col_no", "cell_value"]
 
+    def decode(batches):
+        for cells in _decoded(batches):
+            yield from _batches(cells, columns)
 
-def _files(spark: SparkSession, path: str, glob: str) -> DataFrame:
-    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    return _sheets(spark, path, glob, sheet).mapInPandas(decode, CELLS_SCHEMA)
 
 
 def _named_rows(cells: Iterable[tuple], columns: list[str]) -> Iterator[tuple]:
@@ -170,11 +237,9 @@ def read_workbook_rows(spark: SparkSession, path: str, schema: StructType, sheet
     named = keys + [f"c{n}" for n in range(len(schema))]
 
     def decode(batches):
-        for batch in batches:
-            for file_path, content in zip(batch["path"], batch["content"]):
-                cells = decode_workbook(posixpath.basename(file_path), bytes(content), sheet)
-                yield from _batches(_named_rows(cells, schema.names), named)
+        for cells in _decoded(batches):
+            yield from _batches(_named_rows(cells, schema.names), named)
 
-    rows = _files(spark, path, glob).mapInPandas(
+    rows = _sheets(spark, path, glob, sheet).mapInPandas(
         decode, ", ".join(f"{c} {'int' if c == 'row_no' else 'string'}" for c in named))
     return rows.select(*keys, *(_typed(F.col(f"c{n}"), f.dataType).alias(f.name) for n, f in enumerate(schema)))

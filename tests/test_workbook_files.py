@@ -76,3 +76,14 @@ def test_a_failed_run_leaves_nothing(spark, scratch):
 def test_no_rows_write_no_workbook(spark, scratch):
     write_workbooks(spark.range(0), f"{scratch}/none", F.lit("report"))
     assert os.listdir(f"{scratch}/none") == []
+
+
+def test_sheets_of_a_workbook_are_read_by_several_tasks(spark, scratch):
+    """Four sheets of 50,000 rows in one workbook."""
+    df = spark.range(50_000).select(F.lit("one").alias("book"), "id", F.concat(F.lit("name "), "id").alias("name"))
+    write_workbooks(df, scratch, F.col("book"), {f"S{n}": F.lit(True) for n in range(4)}, ["id"], ["id", "name"])
+    rows = read_workbook_rows(spark, scratch, df.select("id", "name").schema)
+    got = rows.groupBy("sheet_name").agg(F.count("*"), F.sum("id"), F.countDistinct("name")).collect()
+    assert sorted(map(tuple, got)) == [(f"S{n}", 50_000, 50_000 * 49_999 // 2, 50_000) for n in range(4)]
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    assert read_workbook_rows(spark, scratch, df.select("id").schema, "S2").count() == 50_000
