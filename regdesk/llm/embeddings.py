@@ -20,8 +20,9 @@ from regdesk.llm.components import components
 from regdesk.llm.hashing import join_hashes
 from regdesk.session import work_folder
 
-TABLES, POINTS, NEIGHBOURS = 12, 2, 2
-SCALE = 4.0
+TABLES, POINTS, NEIGHBOURS = 16, 2, 2
+# Projections of a unit vector vary by 1 whatever its length; this is the size of a lattice step's inverse.
+SCALE = 0.7
 CELLS = "id long, t int, cell long, own boolean"
 
 
@@ -57,7 +58,7 @@ def _key(points: np.ndarray) -> np.ndarray:
 def cells(unit: np.ndarray, table: int) -> np.ndarray:
     """Cells of unit vectors in a table: the own one first, then those next to it."""
     chance = np.random.default_rng([table, unit.shape[1]])
-    project = chance.normal(size=(unit.shape[1], 8 * POINTS)) * SCALE / np.sqrt(unit.shape[1])
+    project = chance.normal(size=(unit.shape[1], 8 * POINTS)) * SCALE
     shifted = unit @ project + chance.uniform(0, 2, 8 * POINTS)
     own, near, steps = [], [], roots()
     for p in range(POINTS):

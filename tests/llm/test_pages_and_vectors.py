@@ -4,6 +4,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 
 from regdesk.llm import embeddings, pages, warc
 from regdesk.llm.components import components
@@ -99,6 +100,22 @@ def test_near_vectors(spark):
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i, _ in odd)
 
 
+@pytest.mark.parametrize("length", [64, 768])
+def test_cells_part_unrelated_vectors_and_join_close_ones(length):
+    chance = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one, other = unit(chance.normal(size=(2, 1000, length)).reshape(-1, length)).reshape(2, 1000, length)
+    other = unit(other - (other * one).sum(axis=1, keepdims=True) * one)
+    close = 0.951 * one + np.sqrt(1 - 0.951 ** 2) * other
+    found, unrelated = np.zeros(1000, bool), 0
+    for table in range(embeddings.TABLES):
+        a, b = embeddings.cells(one, table), embeddings.cells(close, table)
+        found |= (a[:, :1] == b).any(axis=1) | (b[:, :1] == a).any(axis=1)
+        unrelated += (a[:, :1, None] == a.T[None]).sum() - 1000
+    assert found.mean() >= 0.99
+    assert unrelated / (1000 * 999 / 2) < 0.0002
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
