@@ -5,7 +5,9 @@ chunks of a few megabytes. A chunk asks for its different keys once, sorted, as
 packed differences, split by key range into buckets; a bucket gathers one range of
 all chunks, so a key that every document holds costs a bucket one entry a chunk;
 the answers go back in the order asked. Work on either side is bounded by the
-chunk and bucket sizes, whatever repeats how often.
+chunk and bucket sizes, whatever repeats how often. A chunk writes to a bucket only
+if it has a key there, so there are never more rows than keys, however many chunks
+and buckets a large corpus takes.
 """
 
 from __future__ import annotations
@@ -40,11 +42,11 @@ def plan(docs: DataFrame) -> Plan:
     return Plan(max(tasks, math.ceil(size / CHUNK_BYTES)), math.ceil(math.log2(max(tasks, keys / BUCKET_KEYS))))
 
 
-def chunked(docs: DataFrame, sizes: Plan) -> DataFrame:
-    """(doc_id, text, row, chunk): ``row`` holds the other columns; rows of one doc_id share a chunk."""
+def chunked(docs: DataFrame, sizes: Plan, *by: str) -> DataFrame:
+    """(doc_id, text, row, chunk): ``row`` holds the other columns; rows equal in doc_id and ``by`` share a chunk."""
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(True).alias("none")]
     return docs.select(F.col("doc_id").cast("long"), "text", F.struct(*others).alias("row"),
-                       F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(sizes.chunks)).alias("chunk"))
+                       F.pmod(F.xxhash64(F.col("doc_id").cast("long"), *by), F.lit(sizes.chunks)).alias("chunk"))
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -63,10 +65,10 @@ def ask(chunk: int, turn: int, keys: np.ndarray, bits: int, sizes: Plan,
         extra: Callable[[slice], bytes]) -> pa.Table:
     """Rows that ask for sorted different ``keys`` of ``bits`` bits; ``extra`` packs what goes with a slice of them."""
     shift = np.uint64(bits - sizes.bucket_bits)
-    buckets = np.arange(1 << sizes.bucket_bits, dtype=np.uint64)
-    cuts = [*np.searchsorted(keys, buckets << shift).tolist(), len(keys)]
+    buckets = keys >> shift
+    cuts = [*np.flatnonzero(np.diff(buckets, prepend=~buckets[:1])).tolist(), len(keys)]
     rows = [(b, chunk, turn, pack(np.diff(keys[i:j], prepend=np.uint64(b) << shift)), extra(slice(i, j)))
-            for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+            for i, j in zip(cuts, cuts[1:]) for b in (int(buckets[i]),)]
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
     return pa.table([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)],
                     ["bucket", "chunk", "round", "keys", "extra"])

@@ -7,8 +7,6 @@ other documents say; otherwise each text would vouch for itself.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +17,7 @@ from regdesk.llm.hashing import gram_hashes, inside, join_hashes, utf8, word_has
 
 ORDER = 3
 BACKOFF = 0.4
+KEY_BITS = 64
 WORD = r"[^\x09-\x0D\x20]+"
 SCORES = "doc_id long, n_words long, log10_sum double, score double"
 
@@ -46,13 +45,13 @@ def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class _Grams:
     """N-grams of a chunk's documents: ``keys[n]`` at the words ``at[n]`` where they start."""
 
-    def __init__(self, table: pa.Table, bits: int, order: int) -> None:
+    def __init__(self, table: pa.Table, order: int) -> None:
         self.number, self.ids = table["chunk"][0].as_py(), table["doc_id"]
         words = words_of([utf8(t) for t in table["text"].to_pylist()])
         hashes, self.sizes = word_hashes(words), np.diff(words.firsts)
         self.firsts, self.doc = words.firsts, np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.at = {n: np.flatnonzero(inside(words, n)) for n in range(1, order + 1)}
-        self.keys = {n: gram_hashes(hashes, n)[at] >> np.uint64(64 - bits) for n, at in self.at.items()}
+        self.keys = {n: gram_hashes(hashes, n)[at] for n, at in self.at.items()}
 
     def elsewhere(self, n: int, totals: np.ndarray) -> np.ndarray:
         """For each word, how often the n-gram that starts there is found in other documents."""
@@ -71,27 +70,25 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
     A word scores the share of its context's occurrences that it follows; if the
     n-gram occurs in no other document, ``backoff`` times its score in a context one
     word shorter; at last its share of all words, where an unknown word counts as
-    seen once. Keys have 18 bits more than it takes to number the words, so one in
-    250,000 n-grams shares its count with another. Texts without words have a
+    seen once. N-grams are told apart by 64-bit hashes. Texts without words have a
     null score; rows of one doc_id are documents of their own.
     """
     sizes = exchange.plan(docs)
     all_words = docs.agg(F.sum(F.regexp_count("text", F.lit(WORD)))).first()[0] or 1
-    bits = min(64, math.ceil(math.log2(all_words)) + 18)
-    chunks = exchange.chunked(docs.select("doc_id", "text"), sizes).groupBy("chunk")
+    chunks = exchange.chunked(docs.select("doc_id", "text"), sizes, "text").groupBy("chunk")
 
     def count(table: pa.Table) -> pa.Table:
-        grams, asked = _Grams(table, bits, order), []
+        grams, asked = _Grams(table, order), []
         for n, own in grams.keys.items():
             keys, times = _ranked(own)
-            asked.append(exchange.ask(grams.number, n, keys, bits, sizes, lambda part: pack_counts(times[part])))
+            asked.append(exchange.ask(grams.number, n, keys, KEY_BITS, sizes, lambda part: pack_counts(times[part])))
         return pa.concat_tables(asked)
 
     def total(key: np.ndarray, asked: np.ndarray, counts: list[bytes]) -> np.ndarray:
         return np.bincount(key, np.concatenate([unpack_counts(c) for c in counts]), len(asked)).astype(np.int64)[key]
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = _Grams(table, bits, order)
+        grams = _Grams(table, order)
         seen = {n: grams.elsewhere(n, exchange.answers_of(answers, n, unpack_counts)) for n in grams.keys}
         place = np.arange(len(grams.doc)) - grams.firsts[grams.doc]
         value = np.maximum(seen[1], 1) / all_words
