@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -54,6 +55,46 @@ def test_asides_within_lines_and_unclosed_tags():
         "See this page now, please.", "Next", "Last", "end", "one", "two"]
 
 
+def texts_of(spark, *layouts):
+    """Main texts by (layout, page) of pages made up from each layout, which has a host of its own."""
+    rows = [(100 * i + k, f"http://h{i}.example.com/{k}", page.format(k)) for i, (page, n) in enumerate(layouts) for k in range(n)]
+    return {divmod(r.page_id, 100): r.text for r in pages.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_doubtful_classes_and_unclosed_markup(spark):
+    text = "<p>Text {0} of this page, and some more of it</p>"
+    got = texts_of(
+        spark,
+        ("<div class='site-header'>My site</div><div class='entry-header'><h1>Title {0}</h1></div><div class='entry'>" + text + "</div>", 20),
+        (text + "<p class='share-price'>Now at {0} crowns</p><div class='share-buttons'>Tell {0}</div>", 20),
+        ("<table><tr><td class='menu'><a href='/'>Home {0}</a><td>" + text + "</table>", 20),
+        (text + "<p>See <a title=\"x>page {0}</a> now</p>", 20))
+    for k in range(20):
+        line = f"Text {k} of this page, and some more of it"
+        assert [got[i, k] for i in range(4)] == [f"Title {k}\n{line}", f"{line}\nNow at {k} crowns", line, f"{line}\nSee page {k} now"]
+
+
+def test_small_hosts_and_optional_parts(spark):
+    words = ["amber", "birch", "cedar", "delta", "ember", "fjord"]
+    own = "".join(f"<p>{w} {{0}} stands alone</p>" for w in words)
+    notice = "<div class='info'>We move house in May.</div>"
+    got = texts_of(spark, (f"<h1>Title</h1>{notice}{own}", 2), ("<h1>Title</h1><div class='lead'>Lead</div><p>" + "same " * 50 + "</p><p>{0}</p>", 2))
+    assert [got[0, k].count("We move") for k in (0, 1)] == [0, 0] and got[0, 1].startswith("Title\namber 1")
+    assert got[1, 1].startswith("Title\nLead\nsame")  # versions of one article keep what they share
+
+    rows = [(k, "http://h.example.com/", own.format(k) + (notice if k % 3 == 0 else "") + ("<p>A common line.</p>" if k % 2 else ""))
+            for k in range(90)]
+    for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        assert "We move" not in r.text and ("A common line." in r.text) == (r.page_id % 2 == 1)
+
+
+def test_deep_pages_take_time_in_proportion():
+    begin = time.process_time()
+    assert [text for *_, text in pages.blocks("<div><p>" * 40_000 + "deep" + "</i></section>" * 40_000)] == ["deep"]
+    assert time.process_time() - begin < 10
+
+
 def test_archives_round_trip(spark):
     html = ["<p>a", "<p>é\r\n\r\nWARC/1.1\r\n", "<p>a", None, "", "x" * 3_000_000]
     table = spark.createDataFrame([(i, f"http://h/{i}" if i else None, h) for i, h in enumerate(html)],
