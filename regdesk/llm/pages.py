@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regdesk.llm.hashing import utf8
+from regdesk.session import work_folder
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -54,6 +55,8 @@ LEAST_PAGES = 10
 # A tag or word that marks more than this share of a host's own text does not tell what lies beside an article.
 PLAIN_SHARE = 0.75
 HOST_SHARES = 64
+# Templates of all hosts go to every executor up to this size; larger ones are joined by a shuffle.
+BROADCAST_BYTES = 8 << 20
 NONE: frozenset[str] = frozenset()
 
 
@@ -244,17 +247,19 @@ def _deduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _table(rows, TEMPLATE)
 
 
-def templates(pages: DataFrame) -> DataFrame:
+def templates(pages: DataFrame, folder: str) -> DataFrame:
     """For each host of ``pages`` (host, page_id, html): ``template``, the tokens of its template and
     optional parts outside of asides, and ``plain``, the tags and words that do not mark asides there.
 
     Copies of a page count as one different page, so that a text is not taken for a
-    template's because its page was stored often.
+    template's because its page was stored often. The counts of tokens are written
+    to ``folder``, so that each page is parsed once for them.
     """
-    tokens = pages.select("host", F.col("page_id").cast("long"), "html").mapInArrow(_outline, OUTLINED).groupBy(
+    pages.select("host", F.col("page_id").cast("long"), "html").mapInArrow(_outline, OUTLINED).groupBy(
         "host", "signs", "token", "container").agg(
         F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.sum("links").alias("links"),
-        F.bit_count(F.bit_or("kind")).alias("kinds"), F.bit_xor("vector").alias("vector"))
+        F.bit_count(F.bit_or("kind")).alias("kinds"), F.bit_xor("vector").alias("vector")).write.parquet(f"{folder}/tokens")
+    tokens = pages.sparkSession.read.parquet(f"{folder}/tokens")
     parts = tokens.groupBy("host", "signs").agg(
         F.sum("chars").alias("chars"), F.sum("links").alias("links"),
         F.sum(F.when(F.col("kinds") > 1, F.col("chars")).otherwise(0)).alias("again"),
@@ -298,11 +303,17 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    # Pages meet their host's template in one of several shares, so that a large host is many tasks' work.
-    found = templates(hosted).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
-    shared = hosted.withColumn("share", F.pmod(F.xxhash64("page_id"), F.lit(HOST_SHARES)).cast("int"))
-    return shared.join(found, ["host", "share"], "left").select(
-        F.col("page_id").cast("long"), "url", "html", "plain", "template").mapInArrow(extract, schema)
+    folder = work_folder(pages.sparkSession, "pages")
+    templates(hosted, folder).write.parquet(f"{folder}/templates")
+    found = pages.sparkSession.read.parquet(f"{folder}/templates")
+    size = found.agg(F.sum(F.octet_length("host") + 8 * F.size("template") + 16 * F.size("plain"))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        met = hosted.join(F.broadcast(found), "host", "left")
+    else:  # in one of several shares of each host, so that a large host is many tasks' work
+        shares = found.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))))
+        met = hosted.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_SHARES)).cast("int")).join(
+            shares, ["host", "share"], "left")
+    return met.select(F.col("page_id").cast("long"), "url", "html", "plain", "template").mapInArrow(extract, schema)
 
 
 def main_text_report(pages: DataFrame) -> DataFrame:

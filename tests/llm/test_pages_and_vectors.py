@@ -89,6 +89,13 @@ def test_small_hosts_and_optional_parts(spark):
         assert "We move" not in r.text and ("A common line." in r.text) == (r.page_id % 2 == 1)
 
 
+def test_templates_joined_by_shares(spark, monkeypatch):
+    layout = "<div class='info'>We move house in May.</div><p>{0} stands alone on its page</p>", 20
+    small = texts_of(spark, layout)
+    monkeypatch.setattr(pages, "BROADCAST_BYTES", -1)
+    assert texts_of(spark, layout) == small == {(0, k): f"{k} stands alone on its page" for k in range(20)}
+
+
 def test_deep_pages_take_time_in_proportion():
     begin = time.process_time()
     assert [text for *_, text in pages.blocks("<div><p>" * 40_000 + "deep" + "</i></section>" * 40_000)] == ["deep"]
