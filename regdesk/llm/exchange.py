@@ -25,6 +25,7 @@ CHUNK_BYTES = 4 << 20
 BUCKET_KEYS = 1 << 20
 ASKED = "bucket long, chunk long, round long, keys binary, extra binary"
 ANSWERED = "chunk long, bucket long, round long, answer binary"
+_FULL = np.array([(1 << 8 * width) - 1 for width in range(9)], np.uint64)  # the largest number of each width in bytes
 
 
 class Plan(NamedTuple):
@@ -50,15 +51,24 @@ def chunked(docs: DataFrame, sizes: Plan, *by: str) -> DataFrame:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Unsigned numbers in as many bytes each as the largest needs."""
-    width = max(1, -(-int(values.max()).bit_length() // 8)) if len(values) else 1
-    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    """Unsigned numbers in the width that takes least; those too large for it have all bits set and follow in full."""
+    size = lambda width: width * len(values) + 8 * np.count_nonzero(values >= _FULL[width])
+    width = min(range(1, 9), key=size)
+    large = values >= _FULL[width]
+    small = np.where(large, _FULL[width], values).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+    more = values[large].astype("<u8")
+    return bytes([width]) + len(more).to_bytes(4, "little") + small.tobytes() + more.tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    out = np.zeros(((len(data) - 1) // data[0], 8), np.uint8)
-    out[:, :data[0]] = np.frombuffer(data, np.uint8, offset=1).reshape(-1, data[0])
-    return out.view("<u8")[:, 0]
+    width, large = data[0], int.from_bytes(data[1:5], "little")
+    end = len(data) - 8 * large
+    out = np.zeros(((end - 5) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(data[5:end], np.uint8).reshape(-1, width)
+    values = out.view("<u8")[:, 0]
+    if large:
+        values[values == _FULL[width]] = np.frombuffer(data[end:], "<u8")
+    return values
 
 
 def ask(chunk: int, turn: int, keys: np.ndarray, bits: int, sizes: Plan,
