@@ -123,17 +123,19 @@ def test_ids_equal_those_of_the_tokenizer_file():
         assert encode(text) == plain.encode(text, add_special_tokens=False).ids
 
 
-def test_backoff_scores(docs, rows):
+def check_backoff_scores(docs, rows, order):
     texts = {doc: words(text) for doc, text, *_ in rows}
     size = sum(map(len, texts.values()))
-    grams = {doc: Counter(tuple(w[i:i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1)) for doc, w in texts.items()}
+    grams = {doc: Counter(tuple(w[i:i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1)) for doc, w in texts.items()}
     total = sum(grams.values(), Counter())
-    for r in scoring.backoff_scores(docs).collect():
+    got = scoring.backoff_scores(docs, order).collect()
+    assert len(got) == len(rows)
+    for r in got:
         w, expected = texts[r.doc_id], 0.0
         seen = lambda g: total[g] - grams[r.doc_id][g]
         for i in range(len(w)):
             value = max(seen((w[i],)), 1) / size
-            for n in range(2, min(3, i + 1) + 1):
+            for n in range(2, min(order, i + 1) + 1):
                 gram = tuple(w[i - n + 1:i + 1])
                 value = seen(gram) / max(seen(gram[:-1]), 1) if seen(gram) else 0.4 * value
             expected += math.log10(value)
@@ -141,6 +143,31 @@ def test_backoff_scores(docs, rows):
         assert (r.score is None) == (not w)
 
 
+def test_backoff_scores(docs, rows):
+    check_backoff_scores(docs, rows, 3)
+
+
+@pytest.mark.parametrize("order", [1, 2, 5])
+def test_backoff_scores_of_other_orders(docs, rows, order):
+    check_backoff_scores(docs, rows, order)
+
+
+def test_backoff_scores_shuffle_less_than_four_times_the_table(spark):
+    file = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")
+
+    def blocks():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().iterator()
+        files = []
+        while found.hasNext():
+            files.append(found.next())
+        return {f.getPath(): f.length() for f in files}
+
+    before, scores = blocks(), scoring.backoff_scores(spark.read.parquet(file))
+    assert len(scores.collect()) == 10_000
+    written = sum(size for path, size in blocks().items() if path not in before)
+    assert os.path.getsize(file) < written < 4 * os.path.getsize(file)
+
+
 def test_language_on_held_out_documents(spark):
     table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     got = language.language_report(table).where("held_out").join(table.select("doc_id", "lang"), "doc_id")
