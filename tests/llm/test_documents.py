@@ -1,11 +1,13 @@
 """Document jobs against plain versions of themselves. All texts are made up for the tests."""
 
+import glob
 import hashlib
 import math
 import os
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 import xxhash
@@ -152,9 +154,7 @@ def test_backoff_scores_of_other_orders(docs, rows, order):
     check_backoff_scores(docs, rows, order)
 
 
-def test_backoff_scores_shuffle_less_than_four_times_the_table(spark):
-    file = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")
-
+def test_backoff_scores_shuffle_less_than_four_times_the_table(spark, scratch):
     def blocks():
         found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().iterator()
         files = []
@@ -162,10 +162,16 @@ def test_backoff_scores_shuffle_less_than_four_times_the_table(spark):
             files.append(found.next())
         return {f.getPath(): f.length() for f in files}
 
-    before, scores = blocks(), scoring.backoff_scores(spark.read.parquet(file))
-    assert len(scores.collect()) == 10_000
-    written = sum(size for path, size in blocks().items() if path not in before)
-    assert os.path.getsize(file) < written < 4 * os.path.getsize(file)
+    chance = random.Random(3)
+    known = ["".join(chance.choices("etaoinshrdlu", k=chance.randint(2, 8))) for _ in range(50_000)]
+    often = list(accumulate(1 / (i + 10) for i in range(len(known))))
+    texts = [(i, " ".join(chance.choices(known, cum_weights=often, k=400))) for i in range(3_000)]
+    spark.createDataFrame(texts, "doc_id long, text string").coalesce(1).write.parquet(f"{scratch}/documents")
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/documents/*.parquet"))
+    before, scores = blocks(), scoring.backoff_scores(spark.read.parquet(f"{scratch}/documents"))
+    assert len(scores.collect()) == len(texts)
+    written = sum(length for path, length in blocks().items() if path not in before)
+    assert size < written < 4 * size
 
 
 def test_language_on_held_out_documents(spark):
