@@ -153,12 +153,19 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of, "doc_id long, ids array<int>")
 
 
+def texts_of(model: sentencepiece.SentencePieceProcessor, ids: pa.ListArray) -> list[str | None]:
+    """The text of each list of ids. Lists are cut from one numpy array: Arrow would make an object of its own for each id."""
+    cuts, numbers = ids.offsets.to_pylist(), ids.values.to_numpy()
+    return [model.decode(numbers[a:b].tolist()) if valid else None
+            for a, b, valid in zip(cuts, cuts[1:], ids.is_valid().to_pylist())]
+
+
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``text``, the normalised text that the ids stand for."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         for batch in _slices(batches, lambda b: pc.multiply(pc.list_value_length(b.column("ids")), 4)):
-            texts = [None if i is None else model.decode(i) for i in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            texts = pa.array(texts_of(model, batch.column("ids")), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
 
     return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(of, "doc_id long, ids array<int>, text string")

@@ -6,9 +6,11 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -258,6 +260,22 @@ def test_pieces_of_odd_and_no_texts(spark):
     assert pieces.decode(pieces.encode(docs.limit(0), file), file).count() == 0
 
 
+def test_decoding_costs_little_more_than_the_model():
+    model = pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).model
+    chance = random.Random(3)
+    lists = [None, [], *([chance.randrange(300, 30_000) for _ in range(chance.randint(1, 600))] for _ in range(500))]
+    ids = pa.array([[5], *lists], pa.list_(pa.int32())).slice(1)
+    alone = lambda: [None if i is None else model.decode(i) for i in lists]
+    assert pieces.texts_of(model, ids) == alone()
+
+    def seconds(job):
+        start = time.process_time()
+        job()
+        return time.process_time() - start
+
+    assert min(seconds(lambda: pieces.texts_of(model, ids)) for _ in range(5)) < 2.5 * min(seconds(alone) for _ in range(5))
+
+
 def test_every_document_is_decoded(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     texts = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).collect()}
